@@ -12,6 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabwright.functions.scalars import constant
+
 Key = Sequence[str | Column]
 Seed = int | str
 
@@ -37,6 +39,5 @@ def uniform(key: Key, seed: Seed) -> Column:
 def bootstrap_count(key: Key, seed: Seed) -> Column:
     """How often a row occurs in a bootstrap sample as large as its table: Poisson(1)."""
     chances = (math.exp(-1) / math.factorial(k) for k in range(_LARGEST_BOOTSTRAP_COUNT))
-    draw = uniform(key, seed)
-    outcomes = [F.when(draw < limit, count) for count, limit in enumerate(accumulate(chances))]
-    return F.coalesce(*outcomes, F.lit(_LARGEST_BOOTSTRAP_COUNT))
+    limits, draw = constant(list(accumulate(chances)), "array<double>"), uniform(key, seed)
+    return F.size(F.filter(limits, lambda limit: limit <= draw))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add
@@ -19,7 +20,7 @@ def quoted(name: str) -> str:
 
 def double_sql(value: float) -> str:
     """SQL text for exactly this floating-point number."""
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -27,6 +28,15 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def computed_once(**columns: Column) -> Column:
+    """Add costly columns in a way that Spark evaluates only once per row.
+
+    The optimiser copies a plain column's expression into every filter and aggregate that uses
+    it. It never does so with the output of a generator, here one that yields a single row.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
 def total(columns: Iterable[Column]) -> Column:
     """The row-wise sum of some columns; 0.0 for none."""
     return reduce(add, columns, F.lit(0.0))

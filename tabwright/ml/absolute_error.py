@@ -1,20 +1,22 @@
 """Linear regression by least absolute error, which outliers barely move.
 
-MLlib has no such loss. Each epoch here is one aggregation that weights every row by the inverse
-of its current error and returns the normal equations, a few dozen numbers, to be solved.
+MLlib has no such loss. Each epoch here is one pass that weights every row by the inverse of its
+current error and adds up the normal equations, a few dozen numbers, to be solved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.scalars import double_sql, quoted
+from tabwright.functions.randomness import Key
+from tabwright.ml.encoders import FeatureEncoder
 from tabwright.ml.linear import LinearModel
+from tabwright.ml.shards import Block, Shards, build_shards
 from tabwright.runtime import cached
 
 # Rows that the model fits more closely than this all get the same, largest weight.
@@ -36,20 +38,14 @@ class AbsoluteErrorFit(NamedTuple):
     epochs: list[Epoch]
 
 
-class _Pass(NamedTuple):
-    train_rows: int
-    train_mae: float
-    validation_mae: float | None
-    next_weights: np.ndarray
-
-
 def fit_absolute_error(
     df: DataFrame,
     label: str,
     features: Sequence[str],
+    key: Key,
     is_validation: Column | None = None,
     epochs: int = 100,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-5,
 ) -> AbsoluteErrorFit:
     """Fit ``label`` from complete rows, starting from least squares.
 
@@ -57,50 +53,48 @@ def fit_absolute_error(
     first refused step every epoch would refuse the same one, so the rest need no pass.
     """
     held_out = F.lit(False) if is_validation is None else is_validation
-    columns = [F.expr(f"double({quoted(c)}) AS x{i}") for i, c in enumerate([*features, label], 1)]
-    with cached(df.select(*columns, held_out.alias("held_out"))) as rows:
-        current = _run_pass(rows, np.zeros(len(features) + 1), reweight=False)
-        history: list[Epoch] = []
-        while current is not None and len(history) < epochs:
-            weights = current.next_weights
-            current = _run_pass(rows, weights)
-            if history and current.train_mae >= history[-1].train_mae * (1 - tolerance):
-                history += history[-1:] * (epochs - len(history))
-            else:
-                model = LinearModel(float(weights[0]), dict(zip(features, weights[1:].tolist())))
-                history.append(Epoch(model, current.train_mae, current.validation_mae))
-    return AbsoluteErrorFit(current.train_rows if current else 0, history)
-
-
-def _run_pass(rows: DataFrame, weights: np.ndarray, reweight: bool = True) -> _Pass | None:
-    """Measure ``weights`` and work out the next ones; ``None`` without training rows."""
-    size = len(weights)
-    terms = ["1D", *(f"x{i}" for i in range(1, size + 1))]
-    prediction = " + ".join(f"{term} * {double_sql(w)}" for term, w in zip(terms, weights))
-    pull = f"1 / greatest(error, {double_sql(_SMALLEST_ERROR)})" if reweight else "1D"
-    upper = np.triu_indices(size, m=size + 1)
-    products = ", ".join(f"sum(pull * {terms[i]} * {terms[j]})" for i, j in zip(*upper))
-    train_rows, train_mae, validation_mae, sums = (
-        rows.selectExpr("*", f"abs({terms[-1]} - ({prediction})) AS error")
-        .selectExpr("*", f"if(held_out, 0D, {pull}) AS pull")
-        .selectExpr(
-            "count_if(NOT held_out)",
-            "avg(error) FILTER (WHERE NOT held_out)",
-            "avg(error) FILTER (WHERE held_out)",
-            f"array({products})",
-        )
-        .first()
+    rows = df.withColumn("split", F.when(held_out, "validation").otherwise("train"))
+    encoded = FeatureEncoder.unscaled(features).transform(rows)
+    shards, history = build_shards(encoded, label, key, precision=np.float64), []
+    if shards.train_rows == 0:
+        return AbsoluteErrorFit(0, history)
+
+    with cached(shards.blocks):
+        *_, weights = _run_pass(shards, None)
+        while len(history) < epochs:
+            model = LinearModel(float(weights[0]), dict(zip(features, weights[1:].tolist())))
+            train_mae, validation_mae, weights = _run_pass(shards, weights)
+            if history and train_mae >= history[-1].train_mae * (1 - tolerance):
+                break
+            history.append(Epoch(model, train_mae, validation_mae))
+    return AbsoluteErrorFit(shards.train_rows, history + history[-1:] * (epochs - len(history)))
+
+
+def _run_pass(shards: Shards, weights: np.ndarray | None) -> tuple[float, float | None, np.ndarray]:
+    """The training and validation error of ``weights``, and the weights that follow from them."""
+    size = shards.width + 1
+
+    def sums_of_shard(_: int, blocks: Iterator[Block]) -> np.ndarray:
+        sums = np.zeros(2 + size * (size + 1))
+        for x, y, is_validation in blocks:
+            rows = np.column_stack([np.ones(len(y)), x, y])
+            errors = np.ones(len(y)) if weights is None else np.abs(rows[:, :-1] @ weights - y)
+            pulls = ~is_validation / np.maximum(errors, _SMALLEST_ERROR)
+            equations = (rows[:, :-1].T * pulls) @ rows
+            sums += [errors[~is_validation].sum(), errors[is_validation].sum(), *equations.flat]
+        return sums
+
+    train_error, validation_error, *equations = shards.add_up(sums_of_shard).tolist()
+    return (
+        train_error / shards.train_rows,
+        validation_error / shards.validation_rows if shards.validation_rows else None,
+        _solve(np.reshape(equations, (size, size + 1))),
     )
-    if train_rows == 0:
-        return None
-    system = np.zeros((size, size + 1))
-    system[upper] = sums
-    gram = system[:, :size] + np.triu(system[:, :size], 1).T
-    return _Pass(train_rows, train_mae, validation_mae, _solve(gram, system[:, size]))
 
 
-def _solve(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _solve(equations: np.ndarray) -> np.ndarray:
     """Solve normal equations whose features differ in scale or depend on each other."""
+    gram, target = equations[:, :-1], equations[:, -1]
     scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
     solution, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), target / scale, rcond=1e-14)
     return solution / scale

@@ -122,6 +122,11 @@ class FeatureEncoder(FittedStage):
             slots=slots,
         )
 
+    @classmethod
+    def unscaled(cls, columns: Sequence[str]) -> FeatureEncoder:
+        """An encoder that passes numeric columns on in their own units."""
+        return cls.of(dict.fromkeys(columns, (0.0, 1.0)))
+
     @property
     def roles(self) -> FeatureRoles:
         return FeatureRoles(*(tuple(dict(self.state[part])) for part in ("scales", "vocabularies")))

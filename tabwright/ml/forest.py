@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.probability import argmax, class_log_loss, normalized
 from tabwright.functions.randomness import DEFAULT_SEED, bootstrap_count
-from tabwright.ml.stages import nominal
-from tabwright.ml.trees import VECTOR, ClassOutcome, FeatureVector
+from tabwright.functions.scalars import computed_once
+from tabwright.ml.stages import VECTOR, FeatureVector, nominal
+from tabwright.ml.trees import ClassOutcome
 from tabwright.operators.metrics import accuracy
 from tabwright.runtime import parallel_map
 
@@ -43,7 +44,7 @@ def out_of_bag_curve(
         estimator = _forest(
             f"tree_{tree}", numTrees=1, bootstrap=False, maxDepth=max_depth, seed=seed + tree
         )
-        bag = labelled.withColumn("copies", bag_count(tree))
+        bag = labelled.select("*", computed_once(copies=bag_count(tree))).where("copies > 0")
         return estimator.setWeightCol("copies").fit(bag)
 
     models = parallel_map(rows.sparkSession, grow, range(trees))

@@ -1,21 +1,24 @@
 """Linear models kept as a table of weights and applied as plain column expressions.
 
 Weights are in the features' own units and name their categories, so the table is the model
-and its encoding at once. Scoring needs no join, no shuffle and no Python.
+and its encoding at once. Scoring needs neither a join nor a shuffle.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
 from tabwright.functions.probability import sigmoid
 from tabwright.functions.scalars import constant, double_sql, flag, quoted, total
+from tabwright.ml.stages import as_lists, as_matrix
 from tabwright.runtime import collect_bounded, small_frame
 from tabwright.sources.schemas import MODEL_WEIGHTS
 from tabwright.sources.tables import read_source, write_table
@@ -98,6 +101,23 @@ class LinearModel:
         return f"coalesce(double({value}), 0D) * {double_sql(self.slopes[feature])}"
 
 
+def class_scores(models: Sequence[LinearModel], numbers: Sequence[str]) -> Column:
+    """An array with each class's score from numeric features.
+
+    Written out, the hundreds of terms would be more code than the JVM compiles, so this is one
+    matrix product per batch of rows instead.
+    """
+    slopes = np.array([[model.slopes.get(name, 0.0) for name in numbers] for model in models])
+    intercepts = np.array([model.intercept for model in models])
+
+    @F.arrow_udf("array<double>")
+    def linear_class_scores(rows: pa.Array) -> pa.Array:
+        x = np.nan_to_num(as_matrix(rows, slopes.shape[1]))
+        return as_lists(intercepts + np.einsum("rf,cf->rc", x, slopes))
+
+    return linear_class_scores(F.expr(f"array({', '.join(map(quoted, numbers))})"))
+
+
 def load_class_models(spark: SparkSession, source: str, name: str) -> list[LinearModel]:
     """The model called ``name`` in a weight table, as one linear score per class index."""
     weights = read_source(spark, source, MODEL_WEIGHTS).where(F.col("model_name") == name)

@@ -81,11 +81,11 @@ def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
 def _describe(pixels: np.ndarray) -> np.ndarray:
     if min(pixels.shape[:2]) < _GRID:
         pixels = pixels.repeat(_GRID, axis=0).repeat(_GRID, axis=1)
-    cells = [
-        cell.mean(axis=(0, 1)) / 255
-        for band in np.array_split(pixels, _GRID)
-        for cell in np.array_split(band, _GRID, axis=1)
-    ]
+    cells = pixels / 255
+    for axis in (0, 1):
+        edges = np.arange(_GRID + 1) * pixels.shape[axis] // _GRID
+        cells = np.add.reduceat(cells, edges[:-1]) / np.diff(edges)[:, None, None]
+        cells = cells.swapaxes(0, 1)
     colours = (pixels // (256 // _COLOUR_LEVELS)).reshape(-1, 3) @ _COLOUR_LEVELS ** np.arange(3)
     histogram = np.bincount(colours, minlength=_COLOUR_LEVELS**3) / len(colours)
-    return np.concatenate([*cells, np.sqrt(histogram)])
+    return np.concatenate([cells.ravel(), np.sqrt(histogram)])

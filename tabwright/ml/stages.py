@@ -2,40 +2,83 @@
 
 from __future__ import annotations
 
+import importlib
 from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tabwright.runtime import parallel_map
+from tabwright.storage import read_document, write_document
 
-class FittedStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A transformer whose whole state is JSON, so that it saves and loads like MLlib's own."""
+VECTOR = "_vector"
 
-    fitted = Param(Params._dummy(), "fitted", "what the stage learned from the training rows")
+_STAGE_PACKAGES = ("pyspark.ml.", "tabwright.ml.")
+
+
+class FittedStage(Transformer):
+    """A transformer whose whole state, what it learned from the training rows, is JSON."""
 
     def __init__(self, **state: Any):
         super().__init__()
-        self._set(fitted=state)
+        self.state = state
+
+
+class FeatureVector(FittedStage):
+    """Turns the array ``features`` into the vector that MLlib's models read."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(VECTOR, array_to_vector("features"))
+
+
+def save_pipeline(stages: Sequence[Transformer], path: str) -> None:
+    """Store encoders and model together, in place of an earlier run's.
+
+    MLlib's stages save themselves, side by side. ``model.json`` lists all stages and holds the
+    state of this library's own. It is void while they are written, so that a run that stops
+    halfway cannot leave a mix of two models.
+    """
+    spark, listing = SparkSession.active(), f"{path}/model.json"
+
+    def save(number: int) -> dict[str, Any]:
+        stage = stages[number]
+        entry = {"module": type(stage).__module__, "class": type(stage).__name__}
+        if isinstance(stage, FittedStage):
+            return {**entry, "state": stage.state}
+        stage.write().overwrite().save(f"{path}/stages/{number}")
+        return entry
+
+    write_document(spark, listing, None)
+    write_document(spark, listing, parallel_map(spark, save, range(len(stages))))
+
 
-    @property
-    def state(self) -> dict[str, Any]:
-        return self.getOrDefault(self.fitted)
+def load_pipeline(path: str) -> PipelineModel:
+    """A model stored by :func:`save_pipeline`, ready to score tables and streams."""
+    spark = SparkSession.active()
+    entries = read_document(spark, f"{path}/model.json")
+    if entries is None:
+        raise FileNotFoundError(f"{path} holds no completely saved model.")
 
+    def load(number: int) -> Transformer:
+        entry = entries[number]
+        if not entry["module"].startswith(_STAGE_PACKAGES):
+            raise ValueError(f"{entry['module']} is not a source of model stages.")
+        kind = getattr(importlib.import_module(entry["module"]), entry["class"])
+        if issubclass(kind, FittedStage):
+            return kind(**entry["state"])
+        return kind.load(f"{path}/stages/{number}")
 
-def save_model(stages: Sequence[Transformer], path: str) -> None:
-    """Store encoders and model together, in place of an earlier run's."""
-    PipelineModel(list(stages)).write().overwrite().save(path)
+    return PipelineModel(parallel_map(spark, load, range(len(entries))))
 
 
 def save_and_reload(stages: Sequence[Transformer], path: str) -> PipelineModel:
     """Store a model and return the stored copy, so that a job reports on what it ships."""
-    save_model(stages, path)
-    return PipelineModel.load(path)
+    save_pipeline(stages, path)
+    return load_pipeline(path)
 
 
 def nominal(index: Column, name: str, levels: int) -> Column:

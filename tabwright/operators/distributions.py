@@ -6,13 +6,12 @@ Null, NaN and infinite values are left out column by column.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tabwright.functions.scalars import double_sql, finite, quoted
 from tabwright.operators.quantiles import column_name, value_frequencies
@@ -26,63 +25,38 @@ _GRID_MARGIN = 3
 _KERNEL_REACH = 12
 
 
-@dataclass(frozen=True)
-class _EqualWidthBins:
-    """Bins between a column's extremes. Each holds its lower edge, and the last one both."""
-
-    column: str
-    low: float
-    high: float
-    count: int
-
-    def edge(self, index: int) -> float:
-        if index == self.count:
-            return float(self.high)
-        return self.low + index * (self.high - self.low) / self.count
-
-    def index_sql(self) -> str:
-        value, last = quoted(self.column), self.count - 1
-        if self.low == self.high:
-            index = str(last)
-        elif isinstance(self.low, int):
-            fits = (self.high - self.low) * self.count < 2**63
-            distance = f"(CAST({value} AS {'bigint' if fits else 'decimal(20)'}) - ({self.low}))"
-            index = f"least({distance} * {self.count} div {self.high - self.low}, {last})"
-        else:
-            edges = (double_sql(self.edge(i)) for i in range(1, self.count))
-            index = " + ".join(["0", *(f"int({value} >= {edge})" for edge in edges)])
-        return f"if({value} IS NULL, null, int({index}))"
-
-
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """Per column, the ``row_count`` of each equal-width ``bin``, empty ones included."""
+    """Per column, the ``row_count`` of each equal-width ``bin``, empty ones included.
+
+    A bin holds its lower edge, and the last one also the maximum.
+    """
     values = _finite_values(df, columns)
-    grids = _fit_bins(values, bins)
-    cells = [f"{i * bins} + {grid.index_sql()}" for i, grid in enumerate(grids)]
+    spans = _spans(values)
+    edges = [np.linspace(low, high, bins + 1).tolist() for low, high in spans.values()]
     layout = small_frame(
         df.sparkSession,
         [
-            (i * bins + index, grid.column, index, grid.edge(index), grid.edge(index + 1))
-            for i, grid in enumerate(grids)
+            (i * bins + index, name, index, *edges[i][index : index + 2])
+            for i, name in enumerate(spans)
             for index in range(bins)
         ],
         "cell int, feature string, bin int, lower_edge double, upper_edge double",
     )
-    counted = layout.join(_count_cells(values, cells), "cell", "left")
+    cells = [f"{i * bins} + {quoted(name)}" for i, name in enumerate(spans)]
+    counted = layout.join(_count_cells(_binned(values, spans, bins), cells), "cell", "left")
     return counted.fillna(0, "row_count").drop("cell")
 
 
 def pair_counts(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """For every two columns, the ``row_count`` of each occupied square of their bin grid."""
     values = _finite_values(df, columns)
-    grids = _fit_bins(values, bins)
-    binned = values.select([F.expr(grid.index_sql()).alias(grid.column) for grid in grids])
-    pairs = list(combinations(binned.columns, 2))
+    spans = _spans(values)
+    pairs = list(combinations(spans, 2))
     cells = [
         f"{i * bins * bins} + {quoted(a)} * {bins} + {quoted(b)}" for i, (a, b) in enumerate(pairs)
     ]
     pair = F.expr(f"int(cell div {bins * bins})")
-    return _count_cells(binned, cells).select(
+    return _count_cells(_binned(values, spans, bins), cells).select(
         column_name([a for a, _ in pairs], pair).alias("feature_a"),
         column_name([b for _, b in pairs], pair).alias("feature_b"),
         F.expr(f"int(cell div {bins} % {bins})").alias("bin_a"),
@@ -128,19 +102,25 @@ def densities(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataF
 
 
 def _finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    whole = {field.name for field in df.schema if isinstance(field.dataType, IntegralType)}
-    return df.select([quoted(c) if c in whole else finite(c).alias(c) for c in columns])
+    return df.select([finite(name).alias(name) for name in columns])
 
 
-def _fit_bins(values: DataFrame, bins: int) -> list[_EqualWidthBins]:
-    """The bins of those columns that have any value."""
+def _spans(values: DataFrame) -> dict[str, tuple[float, float]]:
+    """The extremes of those columns that have any value."""
     names = values.columns
     extremes = values.selectExpr(*[f"struct(min({c}), max({c}))" for c in map(quoted, names)])
-    return [
-        _EqualWidthBins(name, low, high, bins)
-        for name, (low, high) in zip(names, extremes.first())
-        if low is not None
-    ]
+    return {n: (low, high) for n, (low, high) in zip(names, extremes.first()) if low is not None}
+
+
+def _binned(values: DataFrame, spans: Mapping[str, tuple[float, float]], bins: int) -> DataFrame:
+    """Each value as the number of its bin. Multiplying first keeps whole numbers exact."""
+    numbers = []
+    for name, (low, high) in spans.items():
+        value, width = quoted(name), double_sql(high - low or 1)
+        place = f"floor({bins} * ({value} - {double_sql(low)}) / {width})"
+        is_last = f"{value} = {double_sql(high)} OR {place} >= {bins}"
+        numbers.append(F.expr(f"int(if({is_last}, {bins - 1}, {place}))").alias(name))
+    return values.select(numbers)
 
 
 def _fit_kernels(values: DataFrame, points: int) -> DataFrame:
@@ -162,4 +142,4 @@ def _fit_kernels(values: DataFrame, points: int) -> DataFrame:
 def _count_cells(df: DataFrame, cells: Sequence[str]) -> DataFrame:
     """Count the non-null results of several integer expressions in one aggregation."""
     listed = df.selectExpr(f"explode(CAST(array({', '.join(cells)}) AS array<int>)) AS cell")
-    return listed.dropna().groupBy("cell").agg(F.count("*").alias("row_count"))
+    return listed.where("cell IS NOT NULL").groupBy("cell").agg(F.count("*").alias("row_count"))

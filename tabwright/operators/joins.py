@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from tabwright.functions.scalars import quoted, total
-from tabwright.runtime import materialize, small_frame
+from tabwright.runtime import materialize, shuffle_partitions, small_frame
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 200_000
 MAX_HOT_KEYS = 10_000
 
@@ -33,9 +33,12 @@ def lookup_join(
     never shuffled; otherwise the two meet in a :func:`salted_join`.
     """
     lookup = materialize(lookup)
-    if _measured_bytes(lookup) <= broadcast_bytes:
+    size = _measured_bytes(lookup)
+    if size <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    # If a task's share of the lookup fits in memory, hashing it spares sorting the facts.
+    fits_tasks = size / shuffle_partitions(facts.sparkSession) <= broadcast_bytes
+    return salted_join(facts, lookup, keys, how, hint="shuffle_hash" if fits_tasks else "merge")
 
 
 def salted_join(
@@ -44,6 +47,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    hint: str | None = None,
 ) -> DataFrame:
     """An inner or left join that deals the rows of frequent keys out to several tasks.
 
@@ -55,20 +59,18 @@ def salted_join(
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     keys = list(keys)
     hot = _hot_keys(facts, keys, rows_per_slice)
-    if hot is None:
-        return facts.join(lookup, keys, how)
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-        joined = side.join(F.broadcast(hot), same_key, "left")
-        return joined.select(*side.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
-
-    dealt = with_slices(facts).withColumn("_slice", F.spark_partition_id() % F.col("_slices"))
-    repeated = with_slices(lookup).withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    )
-    joined = dealt.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+    if hot is not None:
+        slices = F.coalesce("_slices", F.lit(1))
+        facts = _with_slice(facts, hot, keys, F.spark_partition_id() % slices)
+        lookup = _with_slice(lookup, hot, keys, F.explode(F.sequence(F.lit(0), slices - 1)))
+        keys.append("_slice")
+    return facts.join(lookup.hint(hint) if hint else lookup, keys, how).drop("_slice")
+
+
+def _with_slice(side: DataFrame, hot: DataFrame, keys: list[str], number: Column) -> DataFrame:
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    marked = side.join(F.broadcast(hot), same_key, "left")
+    return marked.select(*side.columns, number.alias("_slice"))
 
 
 def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame | None:

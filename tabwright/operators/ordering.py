@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.randomness import Key, Seed, seeded_hash
-from tabwright.runtime import collect_bounded, materialize, small_frame
+from tabwright.runtime import collect_bounded, materialize, shuffle_partitions, small_frame
 
 Order = Sequence[str | Column]
 
 MAX_BLOCKS = 2_000_000
 
-_RANDOM_BLOCKS_PER_TASK = 8
+_RANDOM_BLOCKS_PER_TASK = 64
+_MOST_BLOCK_BITS = 15
 
 
 class Numbered(NamedTuple):
@@ -40,9 +41,7 @@ def number_as_stored(df: DataFrame, block: Column) -> Numbered:
     """Number rows by ``block`` and then as they come. A block is one run in one partition."""
     marked = materialize(df.withColumns({"_block": block, "_id": F.monotonically_increasing_id()}))
     runs = marked.groupBy("_block").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-    shifted, size = _with_block_shift(marked, runs)
-    position = F.col("_id") + F.col("_shift")
-    return Numbered(shifted.select(*df.columns, position.alias("position")), size)
+    return _line_up_blocks(marked, runs)
 
 
 def number_at_random(df: DataFrame, key: Key, seed: Seed, strata: Sequence[str] = ()) -> Numbered:
@@ -50,19 +49,14 @@ def number_at_random(df: DataFrame, key: Key, seed: Seed, strata: Sequence[str]
 
     The leading bits of a row's draw name its block, so blocks are even without a sorting pass.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (tasks * _RANDOM_BLOCKS_PER_TASK).bit_length()
+    tasks = shuffle_partitions(df.sparkSession)
+    bits = min((tasks * _RANDOM_BLOCKS_PER_TASK).bit_length(), _MOST_BLOCK_BITS)
     draw = seeded_hash([*strata, *key], seed)
-    block = F.struct(*strata, F.shiftright(draw, 64 - bits).alias("_bits"))
-    drawn = df.withColumn("_block", block)
-    sizes = df.groupBy(*strata, block["_bits"].alias("_bits")).agg(F.count("*").alias("_rows"))
-    runs = sizes.select(
-        F.struct(*strata, "_bits").alias("_block"), "_rows", F.lit(1).alias("_first")
-    )
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(draw, *key))
-    shifted, size = _with_block_shift(drawn.withColumn("_id", in_block), runs)
-    position = F.col("_id") + F.col("_shift")
-    return Numbered(shifted.select(*df.columns, position.alias("position")), size)
+    stratum = F.shiftleft(F.shiftright(seeded_hash(strata, seed), bits + 1), bits)
+    drawn = df.withColumns({"_draw": draw, "_block": stratum + F.shiftright(draw, 64 - bits)})
+    runs = drawn.groupBy("_block").agg(F.count("*").alias("_rows"), F.lit(1).alias("_first"))
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy("_draw", *key))
+    return _line_up_blocks(drawn.withColumn("_id", in_block).drop("_draw"), runs)
 
 
 def running_totals(
@@ -102,8 +96,8 @@ def _split_groups(blocks: DataFrame, amounts: Sequence[str]) -> DataFrame:
     ).where(F.col("_pieces") > 1)
 
 
-def _with_block_shift(df: DataFrame, runs: DataFrame) -> tuple[DataFrame, int]:
-    """Add the ``_shift`` that moves each block's ids to follow those of the blocks before it."""
+def _line_up_blocks(df: DataFrame, runs: DataFrame) -> Numbered:
+    """Shift each block's consecutive ``_id`` values to follow those of the blocks before it."""
     blocks = collect_bounded(runs.orderBy("_block"), MAX_BLOCKS, "blocks")
     starts = list(accumulate((block["_rows"] for block in blocks), initial=0))
     shifts = [
@@ -111,4 +105,6 @@ def _with_block_shift(df: DataFrame, runs: DataFrame) -> tuple[DataFrame, int]:
         for block, start in zip(blocks, starts)
     ]
     schema = f"_block {runs.schema['_block'].dataType.simpleString()}, _shift bigint"
-    return df.join(F.broadcast(small_frame(df.sparkSession, shifts, schema)), "_block"), starts[-1]
+    shifted = df.join(F.broadcast(small_frame(df.sparkSession, shifts, schema)), "_block")
+    rows = shifted.withColumn("position", F.col("_id") + F.col("_shift"))
+    return Numbered(rows.drop("_block", "_id", "_shift"), starts[-1])

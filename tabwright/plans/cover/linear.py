@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.probability import argmax, class_log_loss, softmax
-from tabwright.ml.linear import LinearModel, load_class_models
+from tabwright.ml.linear import LinearModel, class_scores, load_class_models
 from tabwright.operators.metrics import accuracy
 from tabwright.plans.cover.cells import KEY, LABEL
 from tabwright.sources.requests import positional_instances
@@ -22,8 +22,7 @@ MODEL_NAME = "cover"
 
 def classify(cells: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Add the ``probabilities`` of all cover types and the best-scoring one as ``prediction``."""
-    scored = cells.withColumn("scores", F.array(*[model.score(cells.schema) for model in models]))
-    scores = F.col("scores")
+    scored, scores = cells.withColumn("scores", class_scores(models, COVER_FEATURES)), F.col("scores")
     return scored.withColumns({"probabilities": softmax(scores), "prediction": argmax(scores)})
 
 

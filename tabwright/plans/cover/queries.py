@@ -12,6 +12,7 @@ from tabwright.operators.metrics import confusion_matrix
 from tabwright.operators.profile import box_stats, describe_approx
 from tabwright.operators.splits import TRAIN_VALIDATION_CUTS, shuffle_and_split
 from tabwright.plans.cover import boosting, cells, linear
+from tabwright.runtime import spread
 from tabwright.sources.schemas import COVER_FEATURES, TERRAIN_MEASURES
 from tabwright.sources.tables import load_table, table_path, table_paths
 from tabwright.storage import run_folder
@@ -25,7 +26,7 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cover_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every column, with approximate quartiles."""
-    return describe_approx(_cells(spark, data_dir), [*COVER_FEATURES, cells.LABEL])
+    return describe_approx(spread(_cells(spark, data_dir)), [*COVER_FEATURES, cells.LABEL])
 
 
 def cover_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

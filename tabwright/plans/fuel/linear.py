@@ -23,7 +23,7 @@ MODEL_NAME = "fuel"
 
 def robust_coefficients(cars: DataFrame) -> DataFrame:
     """The weights, in each feature's own units, that predict mpg with least absolute error."""
-    train_rows, epochs = fit_absolute_error(cars, LABEL, FEATURES)
+    train_rows, epochs = fit_absolute_error(cars, LABEL, FEATURES, KEY)
     rows = [
         (feature, coefficient, train_rows, last.train_mae)
         for last in epochs[-1:]
@@ -36,7 +36,7 @@ def robust_coefficients(cars: DataFrame) -> DataFrame:
 def learning_curve(cars: DataFrame, feature: str = "horsepower", epochs: int = 100) -> DataFrame:
     """A one-feature model and its errors after each epoch; the last fifth of cars validates."""
     rows = split_tail(cars.select(*KEY, feature, LABEL), KEY)
-    fit = fit_absolute_error(rows, LABEL, [feature], F.col("is_validation"), epochs)
+    fit = fit_absolute_error(rows, LABEL, [feature], KEY, F.col("is_validation"), epochs)
     curve = [
         (number, model.intercept, model.slopes[feature], train_mae, validation_mae)
         for number, (model, train_mae, validation_mae) in enumerate(fit.epochs)

@@ -31,7 +31,7 @@ from tabwright.storage import write_document
 
 NETWORK = NetworkSpec((64, 64), "mse", "rmsprop", epochs=1000, patience=10)
 WIDE_NETWORK = NetworkSpec((128, 128), "mse", "rmsprop", learning_rate=0.01, batch_size=16, epochs=5)
-ROBUST_NETWORK = NetworkSpec((64, 64), "mae", epochs=100, patience=10)
+ROBUST_NETWORK = NetworkSpec((64, 64), "mae", epochs=100, patience=5, min_gain=0.002)
 
 _ROBUST_LINE = replace(ROBUST_NETWORK, hidden=(), learning_rate=0.1)
 _HORSEPOWER_ONLY = (FEATURES.index("horsepower"),)
@@ -97,7 +97,7 @@ def response_curves(cars: DataFrame, highest: int = 250) -> DataFrame:
     shards = build_shards(encoder.transform(cars).withColumn("split", F.lit("train")), LABEL, KEY)
     epochs, (trained,) = side_by_side(
         spark,
-        lambda: fit_absolute_error(cars, LABEL, ["horsepower"]).epochs,
+        lambda: fit_absolute_error(cars, LABEL, ["horsepower"], KEY).epochs,
         lambda: train_networks(shards, [ROBUST_NETWORK]),
     )
     line = epochs[-1].model if epochs else LinearModel()

@@ -11,18 +11,17 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.probability import class_log_loss
 from tabwright.functions.randomness import DEFAULT_SEED
 from tabwright.ml.labels import LABEL_INDEX, LabelIndex
 from tabwright.ml.pixels import colour_features
-from tabwright.ml.stages import nominal, save_and_reload
-from tabwright.ml.trees import VECTOR, FeatureVector
+from tabwright.ml.stages import VECTOR, FeatureVector, nominal, save_and_reload
 from tabwright.operators.metrics import accuracy, confusion_matrix, metric_column, split_metrics
 from tabwright.operators.splits import TRAIN_VALIDATION_CUTS, in_split, split_exactly
-from tabwright.runtime import materialize, parallel_map, side_by_side
+from tabwright.runtime import materialize, parallel_map, side_by_side, spread
 from tabwright.sources.images import (
     OK,
     base64_text,
@@ -109,7 +108,7 @@ def _read(
 
 def _import_photos(entries: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Each file is reduced to its features where it lies, so no image is ever shuffled."""
-    described = files.select(
+    described = spread(files).select(
         "uri",
         F.xxhash64("file_bytes").alias("digest"),
         colour_features(F.col("file_bytes")).alias("features"),
@@ -137,5 +136,5 @@ def _best_classifier(
     return min(candidates, key=lambda candidate: candidate[0])[1]
 
 
-def _mean_log_loss():
+def _mean_log_loss() -> Column:
     return F.avg(class_log_loss(F.col(LABEL_INDEX), vector_to_array("probability")))

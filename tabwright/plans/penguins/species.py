@@ -13,6 +13,7 @@ from tabwright.ml.stages import save_and_reload
 from tabwright.ml.trees import prepare_rows
 from tabwright.operators.metrics import accuracy, metric_column, split_metrics
 from tabwright.operators.splits import in_split, split_at_random
+from tabwright.runtime import spread
 from tabwright.sources.schemas import PENGUIN_MEASURES, PENGUIN_RECORDS
 from tabwright.sources.tables import read_source, write_tables
 from tabwright.storage import write_document
@@ -36,7 +37,7 @@ def train_species_forest(
     """Train a forest on about 70% of the birds, save it with its species, and score them all."""
     records, species = _read(spark, source)
     names = species.names()
-    birds = split_at_random(species.attach(records), KEY, {"test": 0.3}, "train", seed)
+    birds = split_at_random(species.attach(spread(records)), KEY, {"test": 0.3}, "train", seed)
     encoder, train = _training_rows(in_split(birds, "train"))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=names)
     stages = [encoder, *fit_forest(train, len(names), trees, seed=seed), naming]

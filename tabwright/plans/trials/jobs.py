@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.histories import Goal, best_values, release_decisions
-from tabwright.runtime import side_by_side
+from tabwright.runtime import side_by_side, spread
 from tabwright.sources.metric_histories import (
     history_documents,
     history_rows,
@@ -23,12 +23,16 @@ ACCURACY = Goal("accuracy", higher_is_better=True)
 RISING_METRICS = ("accuracy", "auc")
 
 
+def read_logs(spark: SparkSession, source: str) -> DataFrame:
+    return spread(read_source(spark, source, TRIAL_LOGS))
+
+
 def normalize_histories(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Rewrite each trial's history as clean JSON, and return its rows as read back.
 
     Logs whose history is unreadable go to ``folder/quarantine``.
     """
-    logs = read_source(spark, source, TRIAL_LOGS)
+    logs = read_logs(spark, source)
     documents, unreadable = history_documents(history_rows(logs)), unreadable_histories(logs)
     stored, _ = side_by_side(
         spark,
@@ -45,7 +49,7 @@ def gate_releases(
 
     Stores the ``best_values`` of all metrics and the ``decisions``, which are returned.
     """
-    logs, metric = read_source(spark, source, TRIAL_LOGS), F.col("metric")
+    logs, metric = read_logs(spark, source), F.col("metric")
     rises = F.when(metric == goal.metric, goal.higher_is_better).otherwise(
         metric.isin(*RISING_METRICS)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.operators.histories import pruning_points, stopping_points, study_winners
 from tabwright.plans.trials import jobs
 from tabwright.sources.metric_histories import history_rows
-from tabwright.sources.tables import load_table, table_path
+from tabwright.sources.tables import table_path
 from tabwright.storage import run_folder
 
 PATIENCE = 5
@@ -28,20 +28,20 @@ def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where early stopping ends each trial, and which round to keep."""
-    history = history_rows(load_table(spark, data_dir, "trial_logs"))
+    history = history_rows(_logs(spark, data_dir))
     stops = stopping_points(history, jobs.LOSS, PATIENCE)
     return stops.withColumnRenamed("best_value", "best_loss")
 
 
 def pruned_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the round at which each trial falls behind the median of its study."""
-    logs = load_table(spark, data_dir, "trial_logs")
+    logs = _logs(spark, data_dir)
     return pruning_points(history_rows(logs, keep=["trial_id", "study_id"]), jobs.LOSS)
 
 
 def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the trial with the highest final accuracy, and its settings, in every study."""
-    logs = load_table(spark, data_dir, "trial_logs")
+    logs = _logs(spark, data_dir)
     return study_winners(logs.drop("history_json"), history_rows(logs), jobs.ACCURACY).selectExpr(
         "study_id",
         "trial_count",
@@ -49,3 +49,7 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
         "winner.final_value AS final_accuracy",
         "winner.params_json",
     )
+
+
+def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.read_logs(spark, table_path(data_dir, "trial_logs"))

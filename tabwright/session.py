@@ -6,7 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method beyond this size, which very wide projections exceed.
+SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
+    **SMALL_METHODS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.scalars import computed_once
 from tabwright.sources.tables import write_tables
 
 # Nine digits always fit an int.
 _DIGITS = "[0-9]{1,9}"
 _SPACED_NUMBERS = {"int": _DIGITS, "double": rf"-?{_DIGITS}(?:\.[0-9]*)?"}
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 class ParsedLines(NamedTuple):
@@ -54,7 +54,7 @@ def parse_integer_csv(lines: DataFrame, names: tuple[str, ...], header_start: st
 
     Empty lines and headers are skipped wherever they stand, with or without a byte order mark.
     """
-    content = F.regexp_replace("line_text", rf"\A{_BYTE_ORDER_MARK}", "")
+    content = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
     number = f"(?:-?{_DIGITS})?"
     return _parse(
         lines.where((content != "") & ~content.startswith(header_start)),
@@ -75,8 +75,7 @@ def _parse(
     clean: Callable[[Column], Column],
 ) -> ParsedLines:
     is_valid = content.rlike(rf"\A{separator.join(patterns)}\z")
-    # Spark moves no filter below a generator, so later filters reuse the split line.
-    split_once = F.explode(F.array(F.split(content, separator))).alias("_fields")
+    split_once = computed_once(_fields=F.split(content, separator))
     fields = F.col("_fields")
     values = [clean(fields[i]).cast(kind).alias(n) for i, (n, kind) in enumerate(types.items())]
     reason = F.coalesce(

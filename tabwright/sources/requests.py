@@ -6,7 +6,7 @@ cannot be read still gives a row, with a ``reason``; for good rows that column i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tabwright.functions.json_values import (
     unwrapped,
     with_parsed_json,
 )
-from tabwright.functions.scalars import quoted
+from tabwright.functions.scalars import computed_once, constant, quoted
 
 
 def readable(instances: DataFrame) -> DataFrame:
@@ -34,19 +34,18 @@ def named_instances(
     With ``unwrap_lists``, a one-element list stands for its element.
     """
 
-    def member(name: str) -> Column:
-        value = F.col("members")[name]
-        return unwrapped(value) if unwrap_lists else value
+    def typed(names: Sequence[str], read: Callable[[Column], Column]) -> Column:
+        values = F.transform(constant(list(names), "array<string>"), lambda n: F.col("members")[n])
+        return F.transform(F.transform(values, unwrapped) if unwrap_lists else values, read)
 
-    objects = _elements(requests).withColumn("members", json_object(F.col("element")))
-    kept = [*_envelope(requests), "instance_index"]
-    reason = _or_reason(F.col("members").isNull(), "instance is not an object")
-    return objects.select(*kept, reason, *[member(n).alias(n) for n in (*numbers, *texts)]).select(
-        *kept,
-        "reason",
-        *[json_number(F.col(name)).alias(name) for name in numbers],
-        *[json_text(F.col(name)).alias(name) for name in texts],
+    objects = (
+        _elements(requests)
+        .withColumn("members", json_object(F.col("element")))
+        .withColumns({"numbers": typed(numbers, json_number), "texts": typed(texts, json_text)})
     )
+    reason = _or_reason(F.col("members").isNull(), "instance is not an object")
+    values = [*_by_position("numbers", numbers), *_by_position("texts", texts)]
+    return objects.select(*_envelope(requests), "instance_index", reason, *values)
 
 
 def positional_instances(requests: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -56,12 +55,13 @@ def positional_instances(requests: DataFrame, numbers: Sequence[str]) -> DataFra
     )
     fits = (F.size("numbers") == len(numbers)) & F.forall("numbers", lambda n: n.isNotNull())
     reason = _or_reason(~fits.eqNullSafe(True), f"instance is not {len(numbers)} numbers")
-    return lists.select(*_envelope(requests), "instance_index", reason, *_by_position(numbers))
+    values = _by_position("numbers", numbers)
+    return lists.select(*_envelope(requests), "instance_index", reason, *values)
 
 
 def flat_instances(requests: DataFrame, numbers: Sequence[str], text: str) -> DataFrame:
     """A row per request whose whole list is one instance: exactly these numbers, then a text."""
-    values = _instance_lists(requests).withColumns(
+    lists = _instance_lists(requests).withColumns(
         {
             "numbers": F.transform(F.slice("elements", 1, len(numbers)), json_number),
             text: json_text(F.get("elements", len(numbers))),
@@ -73,8 +73,8 @@ def flat_instances(requests: DataFrame, numbers: Sequence[str], text: str) -> Da
         & F.col(text).isNotNull()
     )
     reason = _or_reason(~fits.eqNullSafe(True), f"list is not {len(numbers)} numbers and a text")
-    index = F.lit(0).alias("instance_index")
-    return values.select(*_envelope(requests), index, reason, *_by_position(numbers), text)
+    values = [*_by_position("numbers", numbers), text]
+    return lists.select(*_envelope(requests), F.lit(0).alias("instance_index"), reason, *values)
 
 
 def instance_values(requests: DataFrame) -> DataFrame:
@@ -120,9 +120,7 @@ def _instance_lists(requests: DataFrame) -> DataFrame:
         .when(F.col("elements").isNull(), "body has no list of instances")
         .when(F.size("elements") == 0, "list of instances is empty")
     )
-    # Spark moves no filter below a generator, so each body is parsed once.
-    parsed_once = F.inline(F.array(F.struct("elements", reason.alias("reason"))))
-    return listed.select(*requests.columns, parsed_once)
+    return listed.select(*requests.columns, computed_once(elements=F.col("elements"), reason=reason))
 
 
 def _elements(requests: DataFrame) -> DataFrame:
@@ -138,8 +136,8 @@ def _or_reason(fails: Column, reason: str) -> Column:
     return F.coalesce("reason", F.when(fails, reason)).alias("reason")
 
 
-def _by_position(names: Sequence[str]) -> list[Column]:
-    return [F.expr(f"get(numbers, {i}) AS {quoted(name)}") for i, name in enumerate(names)]
+def _by_position(array: str, names: Sequence[str]) -> list[Column]:
+    return [F.expr(f"get({array}, {i}) AS {quoted(name)}") for i, name in enumerate(names)]
 
 
 def _fields(instance: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -68,7 +69,7 @@ class Namespace:
         else:
             statement = f"CREATE NAMESPACE IF NOT EXISTS {self._name} LOCATION :location"
             spark.sql(statement, args={"location": location})
-        self._location = spark.catalog.getDatabase(name).locationUri
+        self._location = unquote(spark.catalog.getDatabase(name).locationUri)
 
     def replace_table(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as ``table`` and return what was stored.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.randomness import DEFAULT_SEED
@@ -23,6 +24,8 @@ class Answers(NamedTuple):
 
 def distinct_requests(log: DataFrame, forget_after: str | None = None) -> DataFrame:
     """The log is delivered at least once; keep each request once, in a table or a stream."""
+    if log.isStreaming:
+        log = log.where(_first_among_neighbours("request_id"))
     if forget_after:
         watermarked = log.withWatermark("logged_at", forget_after)
         return watermarked.dropDuplicatesWithinWatermark(["request_id"])
@@ -85,3 +88,17 @@ def log_request_sample(
     kept = distinct_requests(sample_rows(log, ["request_id"], rate, seed), options.forget_after)
     entries = kept.select("request_id", "endpoint", "received_at", "body")
     return append_to_table(entries, folder, "log", options)
+
+
+def _first_among_neighbours(key: str) -> Column:
+    """True unless the key already occurred among the few thousand rows read along with it.
+
+    Spark thins out duplicates before the shuffle only for tables. Without this, a request that a
+    client repeats without end would send all its copies in a stream to one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.to_pandas().duplicated())
+
+    return is_first.asNondeterministic()(key)

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabwright.runtime import default_settings
 from tabwright.storage import is_file
 
 # State on disk, saved as changes, so that neither memory nor the time per batch grows with it.
-# A session's own choice of these settings is respected.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,14 +51,8 @@ def run_stream(
     """Run a stream until it ends, keeping its progress in ``folder``."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+    with default_settings(spark, STATE_DEFAULTS):
         query = writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
