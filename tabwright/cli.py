@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tabwright.plans.churn.jobs import build_churn_tables, score_churn_users, train_churn_model
 from tabwright.plans.churn.monitor import monitor_churn_requests, profile_churn_requests
 from tabwright.plans.churn.streams import serve_churn_requests, track_users
-from tabwright.plans.cover.boosting import train_cover_model
+from tabwright.plans.cover.boosting import serve_cover_trees, train_cover_model
 from tabwright.plans.cover.cells import bin_cover_features
 from tabwright.plans.cover.linear import serve_cover_requests
 from tabwright.plans.fuel import networks as fuel_networks
@@ -35,7 +35,7 @@ from tabwright.plans.tumour.linear import serve_tumour_requests
 from tabwright.plans.wholesale import boosting as wholesale_boosting
 from tabwright.plans.wholesale.records import ingest_wholesale_records
 from tabwright.session import build_session
-from tabwright.sources.tables import write_table
+from tabwright.sources.tables import run_sql, write_table
 from tabwright.streaming.requests import Answers, log_request_sample
 
 JOBS: tuple[Callable[..., Any], ...] = (
@@ -61,13 +61,16 @@ JOBS: tuple[Callable[..., Any], ...] = (
     fuel_networks.train_fuel_network,
     fuel_networks.train_max_scaled_network,
     fuel_networks.compare_fuel_models,
+    fuel_networks.serve_fuel_network,
     serve_fuel_requests,
     bin_cover_features,
     train_cover_model,
+    serve_cover_trees,
     serve_cover_requests,
     tumour_boosting.release_tumour_model,
     tumour_boosting.train_from_paired_files,
     tumour_boosting.search_tumour_model,
+    tumour_boosting.serve_tumour_trees,
     serve_tumour_requests,
     species.index_species,
     species.train_species_forest,
@@ -82,6 +85,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     gate_releases,
     unpack_requests,
     log_request_sample,
+    run_sql,
 )
 
 

@@ -11,7 +11,7 @@ from tabwright.ml.linear import INTERCEPT, LinearModel, load_model
 from tabwright.operators.distributions import histograms
 from tabwright.operators.splits import split_tail
 from tabwright.plans.fuel.preparation import read_scales
-from tabwright.plans.fuel.records import FEATURES, KEY, LABEL, MEASURES, with_region_flags
+from tabwright.plans.fuel.records import FEATURES, KEY, LABEL, MEASURES, REGIONS, with_region_flags
 from tabwright.runtime import materialize, small_frame
 from tabwright.sources.requests import flat_instances
 from tabwright.streaming.requests import Answers, answer_instances, request_stream
@@ -53,8 +53,9 @@ def residual_histogram(cars: DataFrame, model: LinearModel, bins: int = 25) -> D
 
 def car_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
     """The cars in fuel requests, each a flat list of six measures and a region name."""
-    requests = request_stream(spark, source, ENDPOINT, options)
-    return with_region_flags(flat_instances(requests, MEASURES, "region"))
+    cars = flat_instances(request_stream(spark, source, ENDPOINT, options), MEASURES, "region")
+    codes = {region: code for code, region in REGIONS.items()}
+    return with_region_flags(cars.withColumn("origin", recode(F.col("region"), codes)))
 
 
 def serve_fuel_requests(

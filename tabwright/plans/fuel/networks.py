@@ -13,9 +13,10 @@ from tabwright.ml.encoders import FeatureEncoder, FeatureRoles, Scaling, fit_enc
 from tabwright.ml.linear import LinearModel
 from tabwright.ml.network import NetworkSpec, history_table, train_networks
 from tabwright.ml.shards import build_shards
-from tabwright.ml.stages import save_and_reload
+from tabwright.ml.stages import load_pipeline, save_and_reload
 from tabwright.operators.metrics import compare_regressors, metric_column, split_metrics
 from tabwright.operators.splits import in_split, share, split_exactly
+from tabwright.plans.fuel.linear import car_stream
 from tabwright.plans.fuel.preparation import prepare_cars
 from tabwright.plans.fuel.records import (
     FEATURES,
@@ -28,6 +29,8 @@ from tabwright.plans.fuel.records import (
 from tabwright.runtime import materialize, side_by_side
 from tabwright.sources.tables import write_table
 from tabwright.storage import write_document
+from tabwright.streaming.requests import Answers, answer_instances
+from tabwright.streaming.runner import StreamOptions
 
 NETWORK = NetworkSpec((64, 64), "mse", "rmsprop", epochs=1000, patience=10)
 WIDE_NETWORK = NetworkSpec((128, 128), "mse", "rmsprop", learning_rate=0.01, batch_size=16, epochs=5)
@@ -111,6 +114,24 @@ def response_curves(cars: DataFrame, highest: int = 250) -> DataFrame:
     return long.select("model_name", "horsepower", "predicted_mpg")
 
 
+def serve_fuel_network(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    folder: str,
+    options: StreamOptions = StreamOptions(),
+) -> Answers:
+    """Answer fuel requests with a saved network, which carries its training statistics."""
+    network = load_pipeline(model)
+    return answer_instances(
+        car_stream(spark, source, options),
+        lambda cars: network.transform(cars).withColumnRenamed("prediction", "predicted_mpg"),
+        ["predicted_mpg"],
+        folder,
+        options,
+    )
+
+
 def _train_and_save(
     cars: DataFrame, encoder: FeatureEncoder, spec: NetworkSpec, folder: str
 ) -> PipelineModel:

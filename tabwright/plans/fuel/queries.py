@@ -111,6 +111,14 @@ def fuel_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.predictions.drop("instance_index")
 
 
+def fuel_network_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the regression network, then stream the fuel requests through the saved copy."""
+    source, folder = _job_paths(spark, data_dir)
+    networks.train_fuel_network(spark, source, folder)
+    requests = table_path(data_dir, "scoring_requests")
+    return networks.serve_fuel_network(spark, requests, f"{folder}/model", folder).predictions
+
+
 def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "fuel_lines"), run_folder(spark, "fuel")
 

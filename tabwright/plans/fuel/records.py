@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.scalars import indicators, recode
+from tabwright.functions.scalars import indicators
 from tabwright.operators.correlation import correlation_matrix
 from tabwright.operators.distributions import densities, histograms
 from tabwright.operators.profile import box_stats, describe
@@ -42,14 +42,14 @@ def ingest_fuel_records(spark: SparkSession, source: str, folder: str) -> DataFr
 
 
 def with_region_flags(cars: DataFrame) -> DataFrame:
-    """Add a 0/1 column for each known ``region`` name. Training and serving share this step."""
-    columns = {region: region.lower() for region in REGIONS.values()}
-    return cars.withColumns(indicators(F.col("region"), columns))
+    """Add a 0/1 column for each known ``origin``. Training and serving share this step."""
+    columns = {code: region.lower() for code, region in REGIONS.items()}
+    return cars.withColumns(indicators(F.col("origin"), columns))
 
 
 def complete_cars(records: DataFrame) -> DataFrame:
     """The records without gaps, with all model features."""
-    return with_region_flags(records.dropna().withColumn("region", recode(F.col("origin"), REGIONS)))
+    return with_region_flags(records.dropna())
 
 
 def explore_fuel_records(spark: SparkSession, source: str, folder: str) -> DataFrame:

@@ -74,6 +74,14 @@ def tumour_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.serve_tumour_requests(spark, *sources, folder).predictions
 
 
+def tumour_trees_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the boosted trees, then stream the tumour requests through the saved copy."""
+    source, requests = table_paths(data_dir, "tumour_samples", "scoring_requests")
+    folder = run_folder(spark, "tumour_release")
+    boosting.release_tumour_model(spark, source, folder)
+    return boosting.serve_tumour_trees(spark, requests, f"{folder}/model", folder).predictions
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "tumour_samples")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tabwright.functions.scalars import quoted
 from tabwright.runtime import parallel_map
 from tabwright.sources.schemas import TABLES
 from tabwright.sources.text_files import read_csv, read_text_lines
+from tabwright.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,6 +47,19 @@ def read_source(spark: SparkSession, source: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(source)
 
 
+def run_sql(
+    spark: SparkSession, sql: str, data_dir: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run Spark SQL over the known tables of a data folder, each a view under its name.
+
+    ``parameters`` fill markers like ``:first_day`` as values, never as SQL text.
+    """
+    for name in TABLES:
+        if exists(spark, table_path(data_dir, name)):
+            load_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(sql, args=dict(parameters or {}))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet in place of an earlier run's output, and return what was stored."""
     df.write.mode("overwrite").parquet(path)

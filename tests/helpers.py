@@ -12,7 +12,7 @@ from tabwright.sources.schemas import TABLES
 from tabwright.sources.tables import table_path
 
 
-def run_sql(sql, data_dir):
+def run_duckdb(sql, data_dir):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -24,7 +24,7 @@ def run_sql(sql, data_dir):
 
 
 def assert_matches_sql(df, sql, data_dir):
-    assert_same_table(df.toArrow(), run_sql(sql, data_dir))
+    assert_same_table(df.toArrow(), run_duckdb(sql, data_dir))
 
 
 def assert_same_rows(actual, expected):

@@ -3,12 +3,12 @@ import pytest
 
 from tabwright.plans.fuel import expected_sql, queries
 from tabwright.plans.fuel.records import FEATURES
-from tests.helpers import run_sql
+from tests.helpers import run_duckdb
 
 
 @pytest.fixture(scope="module")
 def cars(data_dir):
-    records = run_sql(expected_sql.FUEL_RECORDS, data_dir).to_pandas().dropna()
+    records = run_duckdb(expected_sql.FUEL_RECORDS, data_dir).to_pandas().dropna()
     flags = {name: (records.origin == code) * 1 for code, name in enumerate(FEATURES[-3:], start=1)}
     return records.assign(**flags, intercept=1).set_index("line_id").sort_index()
 
@@ -96,3 +96,11 @@ def test_response_curves_follow_the_cars(spark, data_dir, cars, median_error):
     inside = cars[cars.horsepower.between(0, 250)]
     errors = curves.loc[inside.horsepower.round()].sub(inside.mpg.to_numpy(), axis=0)
     assert errors.abs().mean().max() < 0.7 * median_error
+
+
+def test_the_served_network_agrees_with_the_released_linear_model(spark, data_dir):
+    answers = queries.fuel_network_scoring_stream(spark, data_dir).toPandas()
+    released = run_duckdb(expected_sql.FUEL_REQUEST_SCORES, data_dir).to_pandas()
+    both = answers.merge(released, on="request_id")
+    assert len(both) == len(answers) == len(released)
+    assert (both.predicted_mpg_x - both.predicted_mpg_y).abs().median() < 3

@@ -6,7 +6,7 @@ import pytest
 from tabwright.plans.purchase import expected_sql, logistic, networks, queries, shop, visits
 from tabwright.sources.schemas import WEB_SESSIONS
 from tabwright.sources.tables import table_path
-from tests.helpers import area_under_curve, assert_binary_scores, plan_of, rows_of, run_sql
+from tests.helpers import area_under_curve, assert_binary_scores, plan_of, rows_of, run_duckdb
 
 
 def session(visitor, day="20170101", first=1, transactions=None, pageviews=1, codes=("0",), products=None):
@@ -20,7 +20,7 @@ def sessions(spark, *rows):
 
 @pytest.fixture(scope="module")
 def features(data_dir):
-    return run_sql(expected_sql.SESSION_FEATURES, data_dir).to_pandas()
+    return run_duckdb(expected_sql.SESSION_FEATURES, data_dir).to_pandas()
 
 
 def test_only_a_real_purchase_on_a_return_visit_sets_the_label(spark):
@@ -74,7 +74,7 @@ def test_scans_read_only_the_nested_fields_they_need(spark, tiny_dir):
 
 def test_the_baseline_model_is_at_the_least_log_loss(spark, data_dir):
     report = queries.purchase_baseline_model_job(spark, data_dir).first()
-    rows = run_sql(expected_sql.FIRST_VISIT_FEATURES, data_dir).to_pandas().assign(one=1)
+    rows = run_duckdb(expected_sql.FIRST_VISIT_FEATURES, data_dir).to_pandas().assign(one=1)
     columns, weights = ["one", "bounces", "time_on_site"], np.array(report[2:5])
     train, later = rows[rows.period == "train"], rows[rows.period == "eval"]
     x = train[columns].to_numpy()
@@ -127,7 +127,7 @@ def test_network_attributions_add_up_and_vanish_at_the_baseline(spark, tiny_dir)
     attributions = np.stack(explained.attributions)
     change = explained.logit - explained.baseline_logit
     np.testing.assert_allclose(attributions.sum(axis=1), change, atol=1e-9)
-    train = run_sql(expected_sql.SESSION_FEATURES, tiny_dir).to_pandas().query("period == 'train'")
+    train = run_duckdb(expected_sql.SESSION_FEATURES, tiny_dir).to_pandas().query("period == 'train'")
     for place, name in enumerate(visits.FEATURES.names):
         typical = train[name].median() if name in visits.FEATURES.numeric else train[name].mode()[0]
         assert not attributions[explained[name] == typical, place].any()
@@ -136,7 +136,7 @@ def test_network_attributions_add_up_and_vanish_at_the_baseline(spark, tiny_dir)
 
 def test_the_saved_network_answers_every_readable_instance(spark, tiny_dir):
     answers = queries.purchase_network_scoring_stream(spark, tiny_dir).toPandas()
-    assert len(answers) == run_sql(expected_sql.PURCHASE_REQUEST_SCORES, tiny_dir).num_rows
+    assert len(answers) == run_duckdb(expected_sql.PURCHASE_REQUEST_SCORES, tiny_dir).num_rows
     assert_binary_scores(answers)
 
 

@@ -1,5 +1,5 @@
 from tabwright.sources.schemas import NAMED_FILE_LINES
-from tabwright.sources.tables import Namespace, read_source
+from tabwright.sources.tables import Namespace, load_table, read_source, run_sql
 from tabwright.storage import run_name
 from tests.helpers import rows_of
 
@@ -28,3 +28,10 @@ def test_tables_are_replaced_even_over_the_files_of_a_stopped_run(spark, tmp_pat
         namespace.replace_view("latest", "numbers")
         assert spark.table(f"{name}.latest").count() == size
     assert spark.read.parquet(f"{tmp_path}/a space/numbers").count() == 2
+
+
+def test_sql_parameters_are_values_and_never_text(spark, tiny_dir):
+    sql = "WITH late AS (SELECT * FROM web_sessions WHERE visit_date > :day) SELECT * FROM late"
+    late = load_table(spark, tiny_dir, "web_sessions").where("visit_date > '20170101'")
+    assert run_sql(spark, sql, tiny_dir, {"day": "20170101"}).count() == late.count()
+    assert run_sql(spark, sql, tiny_dir, {"day": "9' OR '1' = '1"}).isEmpty()
