@@ -35,7 +35,7 @@ from tabwright.plans.tumour.linear import serve_tumour_requests
 from tabwright.plans.wholesale import boosting as wholesale_boosting
 from tabwright.plans.wholesale.records import ingest_wholesale_records
 from tabwright.session import build_session
-from tabwright.sources.tables import run_sql, write_table
+from tabwright.sources.tables import run_sql
 from tabwright.streaming.requests import Answers, log_request_sample
 
 JOBS: tuple[Callable[..., Any], ...] = (
@@ -92,11 +92,15 @@ JOBS: tuple[Callable[..., Any], ...] = (
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and store its result or show the first rows of it."""
     arguments = vars(build_parser().parse_args(argv))
-    job, result_path = arguments.pop("job"), arguments.pop("save_result")
+    job = arguments.pop("job")
+    result_path = arguments.pop("save_result")
     result = job(build_session(job.__name__), **arguments)
     table = result.predictions if isinstance(result, Answers) else result
     if isinstance(table, DataFrame):
-        (write_table(table, result_path) if result_path else table).show()
+        if result_path:
+            table.write.parquet(result_path)
+        else:
+            table.show()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -108,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=about)
         command.set_defaults(job=job)
         _add_options(command, job)
-        command.add_argument("--save-result", metavar="PATH", help="store the result as Parquet")
+        command.add_argument("--save-result", metavar="PATH", help="a new folder for the result")
     return parser
 
 

@@ -39,5 +39,6 @@ def uniform(key: Key, seed: Seed) -> Column:
 def bootstrap_count(key: Key, seed: Seed) -> Column:
     """How often a row occurs in a bootstrap sample as large as its table: Poisson(1)."""
     chances = (math.exp(-1) / math.factorial(k) for k in range(_LARGEST_BOOTSTRAP_COUNT))
-    limits, draw = constant(list(accumulate(chances)), "array<double>"), uniform(key, seed)
+    limits = constant(list(accumulate(chances)), "array<double>")
+    draw = uniform(key, seed)
     return F.size(F.filter(limits, lambda limit: limit <= draw))

@@ -55,7 +55,8 @@ def fit_absolute_error(
     held_out = F.lit(False) if is_validation is None else is_validation
     rows = df.withColumn("split", F.when(held_out, "validation").otherwise("train"))
     encoded = FeatureEncoder.unscaled(features).transform(rows)
-    shards, history = build_shards(encoded, label, key, precision=np.float64), []
+    shards = build_shards(encoded, label, key, precision=np.float64)
+    history = []
     if shards.train_rows == 0:
         return AbsoluteErrorFit(0, history)
 

@@ -114,7 +114,9 @@ class FeatureEncoder(FittedStage):
     """
 
     @classmethod
-    def of(cls, scales: Scales, vocabularies: Vocabularies | None = None, slots: int = 0):
+    def of(
+        cls, scales: Scales, vocabularies: Vocabularies | None = None, slots: int = 0
+    ) -> FeatureEncoder:
         """An encoder from known scales and vocabularies, with ``slots`` entries per category."""
         return cls(
             scales=list(scales.items()),

@@ -13,7 +13,7 @@ def linear_terms(rows: str, model: str, numbers: Sequence[str], texts: Sequence[
     )
     return f"""
     SELECT rid, c.feature,
-           coalesce(sum(if(category IS NULL, weight * x, weight * (category = word)::INT)), 0) AS term
+           coalesce(sum(weight * if(category IS NULL, x, (category = word)::INT)), 0) AS term
     FROM ({cells}) c(rid, feature, x, word)
     LEFT JOIN model_weights w ON w.feature = c.feature AND model_name = '{model}'
     GROUP BY ALL

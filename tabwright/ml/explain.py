@@ -18,7 +18,7 @@ from tabwright.ml.linear import LinearModel
 from tabwright.ml.network import Network
 from tabwright.ml.stages import as_lists, as_matrix
 from tabwright.operators.metrics import LOGIT_DECIMALS
-from tabwright.operators.quantiles import column_medians
+from tabwright.operators.quantiles import column_medians, column_name
 from tabwright.runtime import side_by_side, small_frame
 
 # Rows pick their feature orders from a seeded pool of this size.
@@ -47,7 +47,9 @@ class LinearExplainer:
     centres: Mapping[str, float]
 
     @classmethod
-    def fit(cls, model: LinearModel, background: DataFrame, features: Sequence[str]):
+    def fit(
+        cls, model: LinearModel, background: DataFrame, features: Sequence[str]
+    ) -> LinearExplainer:
         """Centre on training rows or a :func:`typical_row`; on zero if there are no rows."""
         means = background.agg(*[F.avg(model.term(name, background.schema)) for name in features])
         return cls(model, {name: mean or 0.0 for name, mean in zip(features, means.first())})
@@ -74,11 +76,12 @@ class LinearExplainer:
 
     def importance(self, df: DataFrame) -> DataFrame:
         """Each feature's mean absolute attribution over ``df``, and its ``share`` of them all."""
-        sizes = {name: F.avg(F.abs(value)) for name, value in self.attributions(df.schema).items()}
-        means = df.agg(F.create_map(*[c for n, s in sizes.items() for c in (F.lit(n), s)]).alias("m"))
-        whole = F.aggregate(F.map_values("m"), F.lit(0.0), lambda a, b: a + b)
+        sizes = [F.avg(F.abs(value)) for value in self.attributions(df.schema).values()]
+        whole = F.aggregate("sizes", F.lit(0.0), lambda so_far, size: so_far + size)
         return (
-            means.select(whole.alias("whole"), F.explode("m").alias("feature", "importance"))
+            df.agg(F.array(*sizes).alias("sizes"))
+            .select(whole.alias("whole"), F.posexplode("sizes").alias("index", "importance"))
+            .withColumn("feature", column_name(list(self.centres), F.col("index")))
             .where(F.col("importance").isNotNull())
             .select("feature", "importance", F.try_divide("importance", "whole").alias("share"))
         )
@@ -148,7 +151,8 @@ def sampled_shapley(
     def shapley_values(vectors: pa.Array, draws: pa.Array) -> pa.Array:
         x = as_matrix(vectors, len(baseline))
         pool = np.random.default_rng(0).random((_ORDER_POOL, features)).argsort(axis=1)
-        sums, start = np.zeros((len(x), features)), predict(np.tile(baseline, (len(x), 1)))
+        sums = np.zeros((len(x), features))
+        start = predict(np.tile(baseline, (len(x), 1)))
         for path in range(paths):
             turns = pool[(draws.to_numpy() + path // 2) % _ORDER_POOL]
             turns = features - 1 - turns if path % 2 else turns

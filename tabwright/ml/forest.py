@@ -70,10 +70,11 @@ def out_of_bag_curve(
         .withColumn("chances", F.when(F.array_max(tally) > 0, normalized(tally)))
     )
     chances = F.col("chances")
+    loss = F.when(chances.isNotNull(), class_log_loss(F.col("label"), chances))
     return by_size.groupBy("num_trees").agg(
         F.count(chances).alias("oob_rows"),
         accuracy("label", argmax(chances)).alias("accuracy"),
-        F.avg(F.when(chances.isNotNull(), class_log_loss(F.col("label"), chances))).alias("log_loss"),
+        F.avg(loss).alias("log_loss"),
     )
 
 

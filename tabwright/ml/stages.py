@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tabwright.runtime import parallel_map
-from tabwright.storage import read_document, write_document
+from tabwright.storage import claim_output, read_document, write_document
 
 VECTOR = "_vector"
 
@@ -49,7 +49,7 @@ def save_pipeline(stages: Sequence[Transformer], path: str) -> None:
         entry = {"module": type(stage).__module__, "class": type(stage).__name__}
         if isinstance(stage, FittedStage):
             return {**entry, "state": stage.state}
-        stage.write().overwrite().save(f"{path}/stages/{number}")
+        stage.write().overwrite().save(claim_output(spark, f"{path}/stages/{number}"))
         return entry
 
     write_document(spark, listing, None)

@@ -75,7 +75,8 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if origin is None:
             # Sums are taken around a typical value, so that large offsets cost no precision.
             origin = np.array([np.median(v[k]) if k.any() else 0.0 for v, k in zip(values, known)])
-        x, mask = np.where(known, values - origin[:, None], 0.0), known.astype(float)
+        x = np.where(known, values - origin[:, None], 0.0)
+        mask = known.astype(float)
         sums = sums + np.array([mask @ mask.T, x @ mask.T, (x * x) @ mask.T, x @ x.T])
     if origin is None:
         return

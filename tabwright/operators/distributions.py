@@ -133,7 +133,8 @@ def _fit_kernels(values: DataFrame, points: int) -> DataFrame:
     for name, (size, std, low, high) in zip(names, figures.first()):
         if low != high:
             bandwidth = std * size**-0.2
-            start, end = low - _GRID_MARGIN * bandwidth, high + _GRID_MARGIN * bandwidth
+            start = low - _GRID_MARGIN * bandwidth
+            end = high + _GRID_MARGIN * bandwidth
             kernels.append((name, size, bandwidth, start, (end - start) / (points - 1)))
     schema = "feature string, size bigint, bandwidth double, start double, step double"
     return small_frame(values.sparkSession, kernels, schema)

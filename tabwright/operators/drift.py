@@ -180,7 +180,8 @@ def _distances(pairs: DataFrame, totals: DataFrame, bins: TrainingBins) -> DataF
     ``pairs`` holds the ``own`` and the ``other`` count by bin. It may omit bins that only the
     other side has; ``left_out`` in ``totals`` is then the largest of those counts.
     """
-    p, q = F.col("own") / F.col("own_total"), F.try_divide("other", "other_total")
+    p = F.col("own") / F.col("own_total")
+    q = F.try_divide("other", "other_total")
     gap = F.greatest(F.max(F.abs(p - q)), F.try_divide("left_out", "other_total"))
     terms = [F.when(s > 0, s * F.log2(F.try_divide(2 * s, p + q))).otherwise(0.0) for s in (p, q)]
     omitted = F.try_divide(F.col("other_total") - F.sum("other"), "other_total")

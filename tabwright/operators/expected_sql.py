@@ -58,7 +58,8 @@ def histograms(rows: str, columns: Sequence[str], bins: int = 10) -> str:
     return f"""
     WITH binned AS ({binned(rows, columns, bins)}),
     layout AS (
-        SELECT *, unnest(range({bins}))::INT AS bin FROM (SELECT DISTINCT feature, lo, hi FROM binned)
+        SELECT *, unnest(range({bins}))::INT AS bin
+        FROM (SELECT DISTINCT feature, lo, hi FROM binned)
     )
     SELECT feature, bin, lo + bin * (hi - lo) / {bins} AS lower_edge,
            lo + (bin + 1) * (hi - lo) / {bins} AS upper_edge, count(v) AS row_count

@@ -82,7 +82,8 @@ def confusion_matrix(scored: DataFrame, label: str, prediction: str, classes: in
 
 def compare_classifiers(df: DataFrame, label: str, logits: Mapping[str, Column]) -> DataFrame:
     """Area under the ROC curve, its grade, accuracy and log loss of each named logit."""
-    scored, logit = _stack_scores(df, label, logits), F.col("score")
+    scored = _stack_scores(df, label, logits)
+    logit = F.col("score")
     areas = roc_auc(scored, label, F.round(logit, LOGIT_DECIMALS), ["model_name"])
     averages = scored.groupBy("model_name").agg(
         F.count("*").alias("eval_rows"),

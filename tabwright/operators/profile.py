@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import quoted
@@ -22,7 +22,8 @@ from tabwright.runtime import small_frame
 WHISKER_REACH = 1.5
 
 # Keeps the rank error of an approximate quartile to a few ten-thousandths.
-_QUANTILE_SKETCH_SIZE = 8192
+_SKETCH_SIZE = 8192
+_SKETCH_GROUPS = 512
 
 
 def missing_values(df: DataFrame) -> DataFrame:
@@ -80,15 +81,37 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A summary with exact moments and sketched quartiles, which shuffles no values."""
+    """A summary with exact moments and sketched quartiles, which shuffles no values.
+
+    Sketches are large, so those of the scan's tasks are merged in groups first.
+    """
     values = numbered_values(df, columns).where(F.col("value").isNotNull())
-    summaries = values.groupBy("index").agg(
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    parts = (
+        values.withColumn("part", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("index", "part")
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    rows, column = F.col("rows"), Window.partitionBy("index")
+    overall = F.sum(rows * F.col("mean")).over(column) / F.sum(rows).over(column)
+    spread = F.sum(rows * (F.col("variance") + (F.col("mean") - F.col("overall")) ** 2))
+    summaries = (
+        parts.withColumn("overall", overall)
+        .groupBy("index")
+        .agg(
+            F.sum(rows).alias("value_count"),
+            F.max("overall").alias("mean"),
+            F.sqrt(F.try_divide(spread, F.sum(rows) - 1)).alias("std"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+        )
     )
     names = small_frame(df.sparkSession, enumerate(columns), "index int, column_name string")
     return names.join(summaries, "index", "left").select(

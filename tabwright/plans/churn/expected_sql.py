@@ -5,14 +5,16 @@ from tabwright.operators.expected_sql import summary
 from tabwright.plans.churn.users import COUNTED_EVENTS, SERVED_FEATURES
 from tabwright.plans.requests.expected_sql import ELEMENT_MEMBERS, IS_NUMBER, REQUEST_ELEMENTS
 
-_NUMBERS, _TEXTS = SERVED_FEATURES.numeric, SERVED_FEATURES.categorical
+_NUMBERS = SERVED_FEATURES.numeric
+_TEXTS = SERVED_FEATURES.categorical
 _ENGAGEMENTS = """
 SELECT * FROM app_events
 WHERE event_name = 'user_engagement' AND user_pseudo_id IS NOT NULL AND event_timestamp IS NOT NULL
 """
 
 EVENT_LOG_OVERVIEW = """
-SELECT count(DISTINCT user_pseudo_id) AS count_distinct_users, count(event_timestamp) AS count_events
+SELECT count(DISTINCT user_pseudo_id) AS count_distinct_users,
+       count(event_timestamp) AS count_events
 FROM app_events
 """
 
@@ -65,7 +67,8 @@ WHERE event_timestamp <= ts_24hr_after_first_engagement GROUP BY user_pseudo_id
 """
 
 CHURN_TRAINING_SET = f"""
-SELECT d.*, b.* EXCLUDE (user_pseudo_id), user_first_engagement, month, julianday, dayofweek, churned
+SELECT d.*, b.* EXCLUDE (user_pseudo_id),
+       user_first_engagement, month, julianday, dayofweek, churned
 FROM ({USER_LIFECYCLE})
 JOIN ({USER_DEMOGRAPHICS}) d USING (user_pseudo_id)
 JOIN ({FIRST_DAY_BEHAVIOR}) b USING (user_pseudo_id)

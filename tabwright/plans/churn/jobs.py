@@ -33,7 +33,8 @@ def build_churn_tables(
 
     Each of ``CHURN_TABLES`` is replaced and also offered as the view ``<table>_view``.
     """
-    events, target = read_source(spark, source, APP_EVENTS), Namespace(spark, namespace, location)
+    events = read_source(spark, source, APP_EVENTS)
+    target = Namespace(spark, namespace, location)
     profiles = materialize(users.user_profiles(events, rules))
     lifecycle, demographics, behavior = side_by_side(
         spark,
@@ -71,7 +72,8 @@ def train_churn_model(
     export = f"{model_folder}/weights"
     fit_logistic(training, LABEL, roles, penalty).save(spark, export, MODEL_NAME)
 
-    model, target = load_model(spark, export, MODEL_NAME), Namespace(spark, namespace, location)
+    model = load_model(spark, export, MODEL_NAME)
+    target = Namespace(spark, namespace, location)
     scored = model.classify(training, PREDICTION)
     predictions, *_ = side_by_side(
         spark,

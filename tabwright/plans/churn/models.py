@@ -10,7 +10,7 @@ from tabwright.ml.explain import LinearExplainer, explain_probability, typical_r
 from tabwright.ml.linear import LinearModel
 from tabwright.operators.quantiles import column_name
 from tabwright.plans.churn.users import LABEL, SERVED_FEATURES, USER
-from tabwright.runtime import materialize
+from tabwright.runtime import materialize, spread
 
 MODEL_NAME = "churn"
 PREDICTION = "predicted_churned"
@@ -28,7 +28,7 @@ def probability_attributions(
     """Per user and feature, how it moves their churn probability away from a typical user's."""
     users, features = materialize(users), SERVED_FEATURES.names
     explainer = LinearExplainer.fit(model, typical_row(users, SERVED_FEATURES), features)
-    explained = explain_probability(users, explainer, paths, seed)
+    explained = explain_probability(spread(users), explainer, paths, seed)
     return explained.select("*", F.posexplode("attributions").alias("index", "attribution")).select(
         USER,
         column_name(features, F.col("index")).alias("feature"),

@@ -121,11 +121,14 @@ class _StoredBaseline:
     """The training side of all checks. It is computed on the first run and kept for restarts."""
 
     def __init__(self, spark: SparkSession, events: str, folder: str, settings: MonitorSettings):
-        self._spark, self._events, self._settings = spark, events, settings
+        self._spark = spark
+        self._events = events
+        self._settings = settings
         self._folder, self._training_rows = f"{folder}/baseline", None
 
     def bins(self) -> TrainingBins:
-        path, counts = f"{self._folder}/bins.json", f"{self._folder}/bin_counts"
+        path = f"{self._folder}/bins.json"
+        counts = f"{self._folder}/bin_counts"
         layout = [list(self._settings.features), self._settings.interval_seconds]
         stored = read_document(self._spark, path)
         if stored is None:
@@ -167,7 +170,9 @@ class _Monitor:
         bins: TrainingBins,
         attributions: TrainingAttributions,
     ):
-        self._spark, self._folder, self._settings = spark, folder, settings
+        self._spark = spark
+        self._folder = folder
+        self._settings = settings
         self._bins, self._attributions = bins, attributions
         checks = [*WINDOW_KEYS, "check_name"]
         self.counts = _count_table(spark, folder)
@@ -201,7 +206,9 @@ class _Monitor:
         )
 
     def _all_checks(self) -> DataFrame:
-        counts, sums, windows = self.counts.read(), self.sums.read(), self._settings.windows
+        counts = self.counts.read()
+        sums = self.sums.read()
+        windows = self._settings.windows
         checks = {
             "feature_skew": drift.feature_skew(counts, self._bins),
             "feature_drift": drift.feature_drift(counts, self._bins, windows),

@@ -78,7 +78,8 @@ def churn_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and export the logistic churn model, and return its score for every user."""
-    source, folder = table_path(data_dir, "app_events"), run_folder(spark, "churn_model")
+    source = table_path(data_dir, "app_events")
+    folder = run_folder(spark, "churn_model")
     predictions = jobs.train_churn_model(
         spark, source, run_name("churn"), f"{folder}/model", f"{folder}/tables"
     )

@@ -80,7 +80,8 @@ def user_profiles(events: DataFrame, rules: ChurnRules = RULES) -> DataFrame:
         F.max(time).alias("user_last_engagement"),
         latest_values(time, {name: F.col(path) for name, path in ATTRIBUTES.items()}).alias("last"),
     )
-    first, last = F.col("user_first_engagement"), F.col("user_last_engagement")
+    first = F.col("user_first_engagement")
+    last = F.col("user_last_engagement")
     return users.select(
         USER,
         first,
@@ -119,7 +120,8 @@ def early_behavior(events: DataFrame, users: DataFrame, rules: ChurnRules = RULE
 
     Events from before the first engagement count too.
     """
-    name, limit = F.col("event_name"), "ts_24hr_after_first_engagement"
+    name = F.col("event_name")
+    limit = "ts_24hr_after_first_engagement"
     counted = _attributable(events).where(name.isin(rules.engagement, *rules.counted_events))
     bounded = lookup_join(
         counted.select(USER, "event_timestamp", name), users.select(USER, limit), [USER]

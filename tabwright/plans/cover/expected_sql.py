@@ -39,7 +39,7 @@ _SCORED = _classified(_LABELLED, "id, cover_type")
 
 COVER_CONFUSION_MATRIX = f"""
 SELECT a::INT AS actual, p::INT AS predicted, count(id) AS row_count
-FROM range(8) s(a) CROSS JOIN range(8) t(p)
+FROM (SELECT cell // 8 AS a, cell % 8 AS p FROM range(64) t(cell))
 LEFT JOIN ({_SCORED}) ON cover_type = a AND prediction = p GROUP BY ALL
 """
 

@@ -22,7 +22,8 @@ MODEL_NAME = "cover"
 
 def classify(cells: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Add the ``probabilities`` of all cover types and the best-scoring one as ``prediction``."""
-    scored, scores = cells.withColumn("scores", class_scores(models, COVER_FEATURES)), F.col("scores")
+    scored = cells.withColumn("scores", class_scores(models, COVER_FEATURES))
+    scores = F.col("scores")
     return scored.withColumns({"probabilities": softmax(scores), "prediction": argmax(scores)})
 
 

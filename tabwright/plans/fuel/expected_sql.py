@@ -63,7 +63,9 @@ FUEL_REGRESSION_ERRORS = " UNION ALL ".join(
 )
 
 _RESIDUALS = f"SELECT logit - mpg AS error FROM ({linear_scores(_CARS, 'fuel_linear', MEASURES)})"
-FUEL_RESIDUAL_HISTOGRAM = f"SELECT * EXCLUDE (feature) FROM ({histograms(_RESIDUALS, ['error'], 25)})"
+FUEL_RESIDUAL_HISTOGRAM = f"""
+SELECT * EXCLUDE (feature) FROM ({histograms(_RESIDUALS, ["error"], 25)})
+"""
 
 _REQUEST_MEASURES = ", ".join(
     f"max(try_cast(element AS DOUBLE)) FILTER (instance_index = {place}) AS {name}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.scalars import recode
 from tabwright.ml.absolute_error import fit_absolute_error
 from tabwright.ml.encoders import scaled
 from tabwright.ml.linear import INTERCEPT, LinearModel, load_model
@@ -67,7 +68,8 @@ def serve_fuel_requests(
     options: StreamOptions = StreamOptions(),
 ) -> Answers:
     """Answer fuel requests: standardise with the stored training statistics, then score."""
-    scales, model = read_scales(spark, statistics), load_model(spark, weights, MODEL_NAME)
+    scales = read_scales(spark, statistics)
+    model = load_model(spark, weights, MODEL_NAME)
 
     def score(cars: DataFrame) -> DataFrame:
         standardized = cars.withColumns(scaled(scales))

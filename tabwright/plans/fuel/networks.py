@@ -33,7 +33,9 @@ from tabwright.streaming.requests import Answers, answer_instances
 from tabwright.streaming.runner import StreamOptions
 
 NETWORK = NetworkSpec((64, 64), "mse", "rmsprop", epochs=1000, patience=10)
-WIDE_NETWORK = NetworkSpec((128, 128), "mse", "rmsprop", learning_rate=0.01, batch_size=16, epochs=5)
+WIDE_NETWORK = NetworkSpec(
+    (128, 128), "mse", "rmsprop", learning_rate=0.01, batch_size=16, epochs=5
+)
 ROBUST_NETWORK = NetworkSpec((64, 64), "mae", epochs=100, patience=5, min_gain=0.002)
 
 _ROBUST_LINE = replace(ROBUST_NETWORK, hidden=(), learning_rate=0.1)
@@ -95,7 +97,8 @@ def compare_fuel_models(spark: SparkSession, source: str, folder: str) -> DataFr
 
 def response_curves(cars: DataFrame, highest: int = 250) -> DataFrame:
     """What a linear and a neural model of horsepower alone predict from 0 to ``highest``."""
-    spark, cars = cars.sparkSession, materialize(cars.select(*KEY, "horsepower", LABEL))
+    spark = cars.sparkSession
+    cars = materialize(cars.select(*KEY, "horsepower", LABEL))
     encoder = fit_encoder(cars, FeatureRoles(numeric=("horsepower",)))
     shards = build_shards(encoder.transform(cars).withColumn("split", F.lit("train")), LABEL, KEY)
     epochs, (trained,) = side_by_side(

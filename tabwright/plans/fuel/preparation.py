@@ -54,7 +54,8 @@ def prepare_cars(
     from there, so training sees exactly what serving will.
     """
     complete = complete_cars(ingest_fuel_records(spark, source, folder))
-    cars, path = split_exactly(complete, KEY, _CUTS, "test", seed), f"{folder}/statistics"
+    cars = split_exactly(complete, KEY, _CUTS, "test", seed)
+    path = f"{folder}/statistics"
     write_statistics(in_split(cars, "train", "validation"), path)
     return PreparedCars(cars, read_scales(spark, path))
 

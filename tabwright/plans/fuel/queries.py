@@ -91,7 +91,8 @@ def fuel_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the released linear models by mean absolute and mean squared error."""
-    cars, names = _cars(spark, data_dir), ("fuel_horsepower", "fuel_linear")
+    cars = _cars(spark, data_dir)
+    names = ("fuel_horsepower", "fuel_linear")
     predictions = {name: _model(spark, data_dir, name).score(cars.schema) for name in names}
     return compare_regressors(cars, records.LABEL, predictions)
 

@@ -54,7 +54,8 @@ def complete_cars(records: DataFrame) -> DataFrame:
 
 def explore_fuel_records(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Profile the car tests, store all the figures, and return the summary of each column."""
-    records, columns = ingest_fuel_records(spark, source, folder), list(FIELDS)
+    records = ingest_fuel_records(spark, source, folder)
+    columns = list(FIELDS)
     figures = {
         "summary": lambda: describe(records, columns),
         "correlations": lambda: correlation_matrix(records, columns),

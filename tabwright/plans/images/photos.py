@@ -45,7 +45,8 @@ def write_image_requests(
     The other lines go to ``folder/report``. Returns both, as read back.
     """
     entries, stored = _read(spark, manifest, files, uri_prefix)
-    fetched, is_ok = fetch_images(entries, stored), F.col("status") == OK
+    fetched = fetch_images(entries, stored)
+    is_ok = F.col("status") == OK
     instances = F.array(F.struct(base64_text(F.col("file_bytes")).alias("content")))
     bodies = fetched.where(is_ok).withColumn("instances", instances).drop("file_bytes")
     requests, report = side_by_side(
@@ -114,7 +115,8 @@ def _import_photos(entries: DataFrame, files: DataFrame, folder: str) -> DataFra
         colour_features(F.col("file_bytes")).alias("features"),
     )
     fetched = materialize(fetch_images(entries, described))
-    is_usable, status = F.col("features").isNotNull(), F.col("status")
+    is_usable = F.col("features").isNotNull()
+    status = F.col("status")
     reason = F.when(status == OK, UNREADABLE).otherwise(status).alias("reason")
     write_table(fetched.where(~is_usable).select("line_id", "uri", reason), f"{folder}/skipped")
     return fetched.where(is_usable).withColumn("label", F.lower(F.trim("label")))
@@ -124,7 +126,8 @@ def _best_classifier(
     rows: DataFrame, classes: int, penalties: Sequence[float]
 ) -> LogisticRegressionModel:
     target = nominal(F.col(LABEL_INDEX), "target", max(classes, 2))
-    train, validation = in_split(rows, "train").select(VECTOR, target), in_split(rows, "validation")
+    train = in_split(rows, "train").select(VECTOR, target)
+    validation = in_split(rows, "validation")
 
     def try_penalty(penalty: float) -> tuple[float, LogisticRegressionModel]:
         model = LogisticRegression(

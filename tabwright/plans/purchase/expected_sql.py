@@ -16,7 +16,8 @@ FROM web_sessions
 
 TOP_PRODUCTS = """
 WITH entries AS (
-    SELECT unnest(hit.product, recursive := true) FROM (SELECT unnest(hits) AS hit FROM web_sessions)
+    SELECT unnest(hit.product, recursive := true)
+    FROM (SELECT unnest(hits) AS hit FROM web_sessions)
 ), sales AS (
     SELECT v2productname, v2productcategory, sum(productquantity)::BIGINT AS units_sold,
            round(sum(localproductrevenue)::DECIMAL(30, 0) * 0.000001, 2)::DOUBLE AS revenue
@@ -28,12 +29,14 @@ FROM sales ORDER BY place LIMIT 5
 
 RETURN_BUYER_LABELS = """
 SELECT fullvisitorid,
-       max(if(totals.transactions > 0 AND totals.newvisits IS NULL, 1, 0)) AS will_buy_on_return_visit
+       max(if(totals.transactions > 0 AND totals.newvisits IS NULL, 1, 0))
+           AS will_buy_on_return_visit
 FROM web_sessions GROUP BY fullvisitorid
 """
 
 RETURN_BUYER_COUNTS = f"""
-SELECT will_buy_on_return_visit, count(*) AS total_visitors FROM ({RETURN_BUYER_LABELS}) GROUP BY ALL
+SELECT will_buy_on_return_visit, count(*) AS total_visitors
+FROM ({RETURN_BUYER_LABELS}) GROUP BY ALL
 """
 
 _FIRST_VISITS = f"""
@@ -62,7 +65,10 @@ SELECT fullvisitorid || '-' || visitid AS unique_session_id, period, will_buy_on
        bounces, time_on_site, coalesce(totals.pageviews, 0) AS pageviews,
        trafficsource.source, trafficsource.medium, channelgrouping, device.devicecategory,
        coalesce(geonetwork.country, '') AS country
-FROM (SELECT * EXCLUDE (hits), unnest(hits).ecommerceaction.action_type AS code FROM ({_FIRST_VISITS}))
+FROM (
+    SELECT * EXCLUDE (hits), unnest(hits).ecommerceaction.action_type AS code
+    FROM ({_FIRST_VISITS})
+)
 WHERE period IS NOT NULL
 GROUP BY 1, 2, 3, 5, 6, totals.pageviews, 8, 9, 10, 11, 12
 """
@@ -70,7 +76,9 @@ GROUP BY 1, 2, 3, 5, 6, totals.pageviews, 8, 9, 10, 11, 12
 SESSION_HISTOGRAMS = histograms(SESSION_FEATURES, _NUMBERS)
 SESSION_BOX_STATS = box_stats(SESSION_FEATURES, _NUMBERS)
 
-_VISITS = f"visits AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ({SESSION_FEATURES}))"
+_VISITS = f"""
+visits AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ({SESSION_FEATURES}))
+"""
 
 SESSION_VOCABULARIES = f"""
 WITH counts AS (
@@ -81,7 +89,8 @@ WITH counts AS (
     ) GROUP BY ALL
     UNION ALL SELECT unnest({list(_TEXTS)}), NULL, 0
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY feature ORDER BY category IS NULL, n DESC, category) AS r,
+    SELECT *,
+           row_number() OVER (PARTITION BY feature ORDER BY category IS NULL, n DESC, category) r,
            r <= 4 AND category IS NOT NULL AS kept
     FROM counts
 )
@@ -108,7 +117,9 @@ SELECT unique_session_id, period, will_buy_on_return_visit, {" || ".join(_ENTRIE
 FROM (SELECT *, {_SLOTS} FROM ({SESSION_FEATURES}))
 """
 
-_EVALUATED = f"SELECT *, will_buy_on_return_visit AS y FROM ({SESSION_FEATURES}) WHERE period = 'eval'"
+_EVALUATED = f"""
+SELECT *, will_buy_on_return_visit AS y FROM ({SESSION_FEATURES}) WHERE period = 'eval'
+"""
 PURCHASE_MODEL_EVALUATION = " UNION ALL ".join(
     f"""(
     WITH scored AS MATERIALIZED ({linear_scores(_EVALUATED, model, _NUMBERS, _TEXTS)}),
@@ -131,7 +142,8 @@ PURCHASE_MODEL_EVALUATION = " UNION ALL ".join(
 PURCHASE_EXPLANATIONS = f"""
 WITH {_VISITS},
 terms AS (
-    SELECT *, coalesce(avg(term) FILTER (period = 'train') OVER (PARTITION BY feature), 0) AS centre,
+    SELECT *,
+           coalesce(avg(term) FILTER (period = 'train') OVER (PARTITION BY feature), 0) AS centre,
            round(abs(term - centre), 9) AS size
     FROM ({linear_terms("visits", "purchase", _NUMBERS, _TEXTS)}) JOIN visits USING (rid)
 )

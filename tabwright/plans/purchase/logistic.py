@@ -21,12 +21,11 @@ from tabwright.plans.purchase.visits import (
     in_period,
     session_features,
 )
-from tabwright.runtime import materialize, side_by_side, small_frame
+from tabwright.runtime import materialize, small_frame
 from tabwright.sources.requests import named_instances
 from tabwright.sources.schemas import WEB_SESSIONS, typed
 from tabwright.sources.tables import read_source, write_table, write_tables
 from tabwright.sources.text_files import read_csv, write_csv, write_json_lines
-from tabwright.storage import contains
 from tabwright.streaming.requests import Answers, answer_instances, request_stream
 from tabwright.streaming.runner import StreamOptions
 
@@ -51,14 +50,19 @@ def train_baseline_model(
     """
     visits = first_visit_features(read_source(spark, source, WEB_SESSIONS), periods)
     counts = materialize(visits.groupBy("period", LABEL, *BASIC_FEATURES.names).count())
-    sizes = {(p, label): n for p, label, n in counts.groupBy("period", LABEL).sum("count").collect()}
-    train_rows, eval_rows = (sum(sizes.get((p, y), 0) for y in (0, 1)) for p in ("train", "eval"))
+    sizes = {"train": {}, "eval": {}, "score": {}}
+    for period, label, rows in counts.groupBy("period", LABEL).sum("count").collect():
+        sizes[period][label] = rows
+    train_rows = sum(sizes["train"].values())
+    eval_rows = sum(sizes["eval"].values())
 
     path = f"{folder}/weights"
     fitted = fit_logistic(in_period(counts, "train"), LABEL, BASIC_FEATURES, weight="count")
     fitted.save(spark, path, BASIC_MODEL_NAME)
-    model, figures = load_model(spark, path, BASIC_MODEL_NAME), [None] * 4
-    if ("train", 0) in sizes and ("train", 1) in sizes:
+    model = load_model(spark, path, BASIC_MODEL_NAME)
+
+    figures = [None] * 4
+    if len(sizes["train"]) == 2:
         later = in_period(counts, "eval")
         area = roc_auc(later, LABEL, model.score(later.schema), weight="count").first().roc_auc
         figures = [model.intercept, *(model.slopes[n] for n in BASIC_FEATURES.names), area]
@@ -80,8 +84,10 @@ def train_propensity_model(
     fit_logistic(in_period(visits, "train"), LABEL, FEATURES, penalty).save(spark, path, MODEL_NAME)
 
     model = load_model(spark, path, MODEL_NAME)
-    scored, logits = model.classify(visits), {MODEL_NAME: F.col("logit")}
-    evaluated, newest = in_period(scored, "eval"), in_period(scored, "score")
+    scored = model.classify(visits)
+    logits = {MODEL_NAME: F.col("logit")}
+    evaluated = in_period(scored, "eval")
+    newest = in_period(scored, "score")
     outputs = {
         "evaluation": lambda: compare_classifiers(evaluated, LABEL, logits),
         "score_quality": lambda: compare_classifiers(newest, LABEL, logits),
@@ -116,19 +122,17 @@ def export_visits_to_score(
     """
     visits = materialize(session_features(read_source(spark, source, WEB_SESSIONS), periods))
     unlabelled = in_period(visits, "score").select(SESSION, *FEATURES.names)
-    side_by_side(
-        spark,
-        lambda: write_csv(unlabelled, f"{folder}/visits", header=False),
-        lambda: write_table(typical_row(in_period(visits, "train"), FEATURES), f"{folder}/baseline"),
-    )
+    write_csv(unlabelled, f"{folder}/visits", header=False)
+    write_table(typical_row(in_period(visits, "train"), FEATURES), f"{folder}/baseline")
 
 
 def predict_visit_files(
     spark: SparkSession, weights: str, source: str, baseline: str, target: str
 ) -> DataFrame:
-    """Score headerless CSV files of visits, and write JSON Lines with exact Shapley values."""
-    if any(contains(spark, target, path) for path in (weights, source, baseline)):
-        raise ValueError(f"The predictions would replace their own input in {target}.")
+    """Score headerless CSV files of visits, and write JSON Lines with exact Shapley values.
+
+    They go to ``target/predictions``, in place of an earlier run's.
+    """
     model = load_model(spark, weights, MODEL_NAME)
     visits = read_csv(spark, source, UNLABELLED_VISITS, header=False)
     typical = read_source(spark, baseline, _TYPICAL_VISIT)
@@ -140,7 +144,7 @@ def predict_visit_files(
         F.lit(explainer.baseline_score).alias("baseline_logit"),
         F.array(*explainer.attributions(visits.schema).values()).alias("attributions"),
     )
-    return write_json_lines(explained, target)
+    return write_json_lines(explained, f"{target}/predictions")
 
 
 def visit_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
@@ -157,6 +161,7 @@ def serve_purchase_requests(
     options: StreamOptions = StreamOptions(),
 ) -> Answers:
     """Answer purchase requests with a stored logistic model."""
-    model, visits = load_model(spark, weights, MODEL_NAME), visit_stream(spark, source, options)
+    model = load_model(spark, weights, MODEL_NAME)
+    visits = visit_stream(spark, source, options)
     outputs = ["logit", "probability", "prediction"]
     return answer_instances(visits, model.classify, outputs, folder, options)

@@ -111,9 +111,8 @@ def purchase_batch_prediction_job(spark: SparkSession, data_dir: str) -> DataFra
     source, weights = table_paths(data_dir, "web_sessions", "model_weights")
     folder = run_folder(spark, "purchase_batch")
     logistic.export_visits_to_score(spark, source, folder)
-    return logistic.predict_visit_files(
-        spark, weights, f"{folder}/visits", f"{folder}/baseline", f"{folder}/predictions"
-    )
+    files, baseline = f"{folder}/visits", f"{folder}/baseline"
+    return logistic.predict_visit_files(spark, weights, files, baseline, folder)
 
 
 def purchase_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +130,15 @@ def purchase_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_network_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a short search over the network's learning rate, width and batch size."""
-    source, folder = table_path(data_dir, "web_sessions"), run_folder(spark, "purchase_search")
+    source = table_path(data_dir, "web_sessions")
+    folder = run_folder(spark, "purchase_search")
     return networks.search_purchase_network(spark, source, folder, budget=SEARCH_BUDGET)
 
 
 def purchase_network_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the network and explain each scored visit by sampled Shapley values."""
-    source, folder = table_path(data_dir, "web_sessions"), run_folder(spark, "purchase_network")
+    source = table_path(data_dir, "web_sessions")
+    folder = run_folder(spark, "purchase_network")
     networks.train_purchase_network(spark, source, folder)
     return networks.explain_purchase_network(spark, source, f"{folder}/model", folder)
 

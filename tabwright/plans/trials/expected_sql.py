@@ -2,7 +2,8 @@
 
 METRIC_HISTORY_ROWS = """
 WITH documents AS (
-    SELECT trial_id, if(json_valid(history_json), history_json, NULL)::JSON AS history FROM trial_logs
+    SELECT trial_id, if(json_valid(history_json), history_json, NULL)::JSON AS history
+    FROM trial_logs
 ), metrics AS (
     SELECT trial_id, m.key AS metric, m.value AS by_round
     FROM documents, json_each(history) m WHERE json_type(history) = 'OBJECT'
@@ -12,7 +13,8 @@ WITH documents AS (
     FROM metrics, json_each(by_round) e WHERE json_type(by_round) = 'OBJECT'
     QUALIFY e.id = max(e.id) OVER (PARTITION BY trial_id, metric, e.key)
 )
-SELECT trial_id, metric, try_cast(key AS INT) AS round_index, try_cast(value AS DOUBLE) AS metric_value
+SELECT trial_id, metric, try_cast(key AS INT) AS round_index,
+       try_cast(value AS DOUBLE) AS metric_value
 FROM entries
 WHERE type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND regexp_full_match(key, '0|[1-9][0-9]{0,8}')
 """
@@ -49,9 +51,11 @@ FROM stops JOIN judged USING (trial_id) WHERE round_index <= stop_round GROUP BY
 """
 
 PRUNED_TRIALS = f"""
-SELECT trial_id, study_id, bool_or(behind) AS pruned, min(round_index) FILTER (behind) AS pruned_round
+SELECT trial_id, study_id, bool_or(behind) AS pruned,
+       min(round_index) FILTER (behind) AS pruned_round
 FROM (
-    SELECT *, metric_value > median(metric_value) OVER (PARTITION BY study_id, round_index) AS behind
+    SELECT *,
+           metric_value > median(metric_value) OVER (PARTITION BY study_id, round_index) AS behind
     FROM ({_LOSSES}) JOIN trial_logs USING (trial_id)
 ) GROUP BY ALL
 """

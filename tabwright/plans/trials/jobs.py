@@ -33,7 +33,8 @@ def normalize_histories(spark: SparkSession, source: str, folder: str) -> DataFr
     Logs whose history is unreadable go to ``folder/quarantine``.
     """
     logs = read_logs(spark, source)
-    documents, unreadable = history_documents(history_rows(logs)), unreadable_histories(logs)
+    documents = history_documents(history_rows(logs))
+    unreadable = unreadable_histories(logs)
     stored, _ = side_by_side(
         spark,
         lambda: write_json_lines(documents, f"{folder}/histories"),

@@ -34,7 +34,7 @@ UNION ALL SELECT 0, NULL, 0, 0
 
 TUMOUR_CONFUSION_MATRIX = f"""
 SELECT a::INT AS actual, p::INT AS predicted, count(sample_id) AS row_count
-FROM range(2) s(a) CROSS JOIN range(2) t(p)
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(a, p)
 LEFT JOIN ({_SCORED}) ON diagnosis = a AND (logit > 0)::INT = p GROUP BY ALL
 """
 

@@ -64,7 +64,8 @@ def serve_tumour_requests(
     options: StreamOptions = StreamOptions(),
 ) -> Answers:
     """Answer tumour requests with one diagnosis per instance."""
-    model, samples = load_model(spark, weights, MODEL_NAME), sample_stream(spark, source, options)
+    model = load_model(spark, weights, MODEL_NAME)
+    samples = sample_stream(spark, source, options)
     return answer_instances(samples, model.classify, ["probability", "prediction"], folder, options)
 
 

@@ -44,7 +44,8 @@ def tumour_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumour_cross_validated_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a short cross-validated search over the settings of leaf-limited trees."""
-    source, folder = table_path(data_dir, "tumour_samples"), run_folder(spark, "tumour_search")
+    source = table_path(data_dir, "tumour_samples")
+    folder = run_folder(spark, "tumour_search")
     return boosting.search_tumour_model(
         spark, source, folder, budget=SEARCH_BUDGET, rounds=SEARCH_ROUNDS
     )

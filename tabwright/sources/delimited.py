@@ -40,8 +40,7 @@ def parse_spaced_numbers(
     content = F.trim(F.substring_index("line_text", comment, 1))
     patterns = [f"(?:{re.escape(unknown)}|{_SPACED_NUMBERS[kind]})" for kind in types.values()]
     return _parse(
-        lines.where(content != ""),
-        content,
+        _with_content(lines, content),
         separator=" +",
         types=types,
         patterns=patterns,
@@ -57,8 +56,7 @@ def parse_integer_csv(lines: DataFrame, names: tuple[str, ...], header_start: st
     content = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
     number = f"(?:-?{_DIGITS})?"
     return _parse(
-        lines.where((content != "") & ~content.startswith(header_start)),
-        content,
+        _with_content(lines, content).where(~F.col("_content").startswith(header_start)),
         separator=",",
         types=dict.fromkeys(names, "int"),
         patterns=[f'(?:"{number}"|{number})'] * len(names),
@@ -66,16 +64,19 @@ def parse_integer_csv(lines: DataFrame, names: tuple[str, ...], header_start: st
     )
 
 
+def _with_content(lines: DataFrame, content: Column) -> DataFrame:
+    return lines.select("*", computed_once(_content=content)).where(F.col("_content") != "")
+
+
 def _parse(
     lines: DataFrame,
-    content: Column,
     separator: str,
     types: Mapping[str, str],
     patterns: list[str],
     clean: Callable[[Column], Column],
 ) -> ParsedLines:
-    is_valid = content.rlike(rf"\A{separator.join(patterns)}\z")
-    split_once = computed_once(_fields=F.split(content, separator))
+    is_valid = F.col("_content").rlike(rf"\A{separator.join(patterns)}\z")
+    split_once = computed_once(_fields=F.split("_content", separator))
     fields = F.col("_fields")
     values = [clean(fields[i]).cast(kind).alias(n) for i, (n, kind) in enumerate(types.items())]
     reason = F.coalesce(
@@ -87,6 +88,5 @@ def _parse(
         ],
     )
     valid, invalid = (lines.where(keep).select("*", split_once) for keep in (is_valid, ~is_valid))
-    return ParsedLines(
-        valid.select("line_id", *values), invalid.select(*lines.columns, reason.alias("reason"))
-    )
+    quarantine = invalid.withColumn("reason", reason).drop("_content", "_fields")
+    return ParsedLines(valid.select("line_id", *values), quarantine)

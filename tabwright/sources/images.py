@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tabwright.operators.joins import salted_join
 from tabwright.storage import qualified
 
-OK, MALFORMED, MISSING_FILE = "ok", "malformed", "missing_file"
+OK = "ok"
+MALFORMED = "malformed"
+MISSING_FILE = "missing_file"
 
 # Joined rows carry whole files, so an often listed address is split up early.
 _LINES_PER_SLICE = 5_000

@@ -120,7 +120,8 @@ def _instance_lists(requests: DataFrame) -> DataFrame:
         .when(F.col("elements").isNull(), "body has no list of instances")
         .when(F.size("elements") == 0, "list of instances is empty")
     )
-    return listed.select(*requests.columns, computed_once(elements=F.col("elements"), reason=reason))
+    parsed = computed_once(elements=F.col("elements"), reason=reason)
+    return listed.select(*requests.columns, parsed)
 
 
 def _elements(requests: DataFrame) -> DataFrame:

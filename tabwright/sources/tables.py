@@ -13,7 +13,7 @@ from tabwright.functions.scalars import quoted
 from tabwright.runtime import parallel_map
 from tabwright.sources.schemas import TABLES
 from tabwright.sources.text_files import read_csv, read_text_lines
-from tabwright.storage import exists
+from tabwright.storage import claim_output, exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,7 +62,7 @@ def run_sql(
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet in place of an earlier run's output, and return what was stored."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(claim_output(df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -91,8 +91,8 @@ class Namespace:
 
         The explicit path lets a rerun take over files that a stopped run never registered.
         """
-        writer = df.write.mode("overwrite").option("path", f"{self._location}/{table}")
-        writer.saveAsTable(self._qualified(table), format="parquet")
+        path = claim_output(self._spark, f"{self._location}/{table}")
+        df.write.saveAsTable(self._qualified(table), "parquet", "overwrite", path=path)
         return self._spark.table(self._qualified(table))
 
     def replace_view(self, view: str, table: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tabwright.operators.ordering import Numbered, Order, number_as_stored
 from tabwright.runtime import materialize, parallel_map
+from tabwright.storage import claim_output
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
@@ -19,7 +20,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     Null is an empty field, the empty string is ``""``, and no white space is trimmed.
     """
     df.write.mode("overwrite").csv(
-        path,
+        claim_output(df.sparkSession, path),
         header=header,
         escape='"',
         ignoreLeadingWhiteSpace=False,
@@ -45,7 +46,7 @@ def read_csv(
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
     """Store one JSON object per row, with nulls spelled out, and return what was stored."""
-    df.write.mode("overwrite").json(path, ignoreNullFields=False)
+    df.write.mode("overwrite").json(claim_output(df.sparkSession, path), ignoreNullFields=False)
     return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")
 
 

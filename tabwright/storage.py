@@ -53,9 +53,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` itself or lies somewhere below it."""
-    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as an output of this library, which a later run may replace, and return it.
+
+    A path that already holds anything else is refused, so that a mistyped folder cannot cost
+    anyone their files. The mark is a hidden file beside the output.
+    """
+    file_system, location = _locate(spark, path)
+    parent, _, name = qualified(spark, path).rpartition("/")
+    _, mark = _locate(spark, f"{parent}/.{name}.tabwright")
+    if not file_system.exists(mark):
+        if file_system.exists(location) and len(file_system.listStatus(location)) > 0:
+            raise FileExistsError(f"{path} was not written by this library and is left alone.")
+        file_system.create(mark, True).close()
+    return path
 
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.runtime import small_frame
+from tabwright.sources.tables import write_table
 from tabwright.storage import finished_outputs
 
 # Part of the stored layout: batches whose number this divides hold the whole table.
@@ -49,7 +50,7 @@ class KeyedTable:
             if earlier := self._batches_to_read(batch_id):
                 versions = self._newest(self._versions(earlier).unionByName(versions))
             versions = versions.where(~F.col("_removed"))
-        versions.write.mode("overwrite").parquet(f"{self.folder}/{batch_id}")
+        write_table(versions, f"{self.folder}/{batch_id}")
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Add a batch's amounts to the stored ones, key by key."""

@@ -60,7 +60,8 @@ def test_calendar_parts_are_in_utc(spark, moment, parts):
 
 
 def test_probabilities_stay_finite_for_huge_scores(spark):
-    assert evaluate(spark, *[probability.sigmoid(F.lit(x)) for x in (-1e6, 0.0, 1e6)]) == (0, 0.5, 1)
+    chances = [probability.sigmoid(F.lit(logit)) for logit in (-1e6, 0.0, 1e6)]
+    assert evaluate(spark, *chances) == (0, 0.5, 1)
     assert evaluate(spark, probability.softmax(F.lit([1e6, 1e6, -1e6]))) == ([0.5, 0.5, 0.0],)
     (loss,) = evaluate(spark, probability.logit_log_loss(F.lit(0), F.lit(1e6)))
     assert loss == pytest.approx(-math.log(1e-15))
@@ -72,7 +73,9 @@ def test_argmax_takes_the_first_of_equal_values(spark):
 
 def test_draws_are_uniform_and_independent_between_seeds(spark):
     a, b = (randomness.uniform(["id"], seed) for seed in (1, 2))
-    low, high, mean, link = spark.range(50_000).agg(F.min(a), F.max(a), F.avg(a), F.corr(a, b)).first()
+    low, high, mean, link = spark.range(50_000).agg(
+        F.min(a), F.max(a), F.avg(a), F.corr(a, b)
+    ).first()
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert mean == pytest.approx(0.5, abs=0.01)
     assert link == pytest.approx(0, abs=0.02)
@@ -84,7 +87,9 @@ def test_the_place_of_a_null_changes_the_hash(spark):
 
 
 def test_bootstrap_counts_follow_a_poisson_law(spark):
-    counts = dict(spark.range(50_000).groupBy(randomness.bootstrap_count(["id"], 3)).count().collect())
+    counts = dict(
+        spark.range(50_000).groupBy(randomness.bootstrap_count(["id"], 3)).count().collect()
+    )
     for k in range(4):
         assert counts[k] / 50_000 == pytest.approx(math.exp(-1) / math.factorial(k), abs=0.01)
 

@@ -51,7 +51,8 @@ def plan_of(df):
 
 
 def area_under_curve(labels, scores):
-    ranks, positive = pd.Series(np.asarray(scores)).rank(), np.asarray(labels) == 1
+    ranks = pd.Series(np.asarray(scores)).rank()
+    positive = np.asarray(labels) == 1
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 

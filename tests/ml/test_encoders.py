@@ -1,9 +1,15 @@
 import math
 
-import numpy as np
 import pytest
 
-from tabwright.ml.encoders import FeatureRoles, Scaling, bin_encoder, fit_encoder, fit_scales, scaled
+from tabwright.ml.encoders import (
+    FeatureRoles,
+    Scaling,
+    bin_encoder,
+    fit_encoder,
+    fit_scales,
+    scaled,
+)
 from tabwright.ml.labels import LabelIndex
 from tabwright.ml.stages import load_pipeline, save_and_reload
 from tabwright.storage import write_document
@@ -47,11 +53,15 @@ def test_a_reloaded_encoder_puts_rare_null_and_unseen_values_into_slot_zero(spar
 def test_stored_cuts_bin_values_beyond_the_training_range(spark, tmp_path):
     model = save_and_reload([bin_encoder({"x": [1, 4, 9], "flat": [7]})], str(tmp_path))
     df = spark.createDataFrame([(-5, 0), (3, 7), (4, 7), (99, 99)], "x int, flat int")
-    assert rows_of(model.transform(df).select("x_bin", "flat_bin")) == [(0, 0), (0, 0), (1, 0), (2, 0)]
+    assert rows_of(model.transform(df).select("x_bin", "flat_bin")) == [
+        (0, 0), (0, 0), (1, 0), (2, 0)
+    ]
 
 
 def test_labels_are_numbered_by_first_appearance(spark):
-    df = spark.createDataFrame([(5, "a"), (2, "b"), (1, None), (3, "B"), (9, "b")], "id long, y string")
+    df = spark.createDataFrame(
+        [(5, "a"), (2, "b"), (1, None), (3, "B"), (9, "b")], "id long, y string"
+    )
     index = LabelIndex.fit(df, "y", order="id")
     assert index.names() == ["b", "B", "a"]
     assert rows_of(index.attach(df).select("id", "label_index")) == [(2, 0), (3, 1), (5, 2), (9, 0)]

@@ -21,15 +21,20 @@ def test_the_typical_row_ignores_nulls_and_breaks_ties_by_text(spark):
 
 def test_linear_attributions_are_centred_and_ties_go_by_name(spark):
     df = spark.createDataFrame([(1, "a"), (3, None)], FEATURES)
-    explainer = LinearExplainer.fit(LinearModel(1.0, {"x": 1.0}, {"word": {"a": 2.0}}), df, df.columns)
+    explainer = LinearExplainer.fit(
+        LinearModel(1.0, {"x": 1.0}, {"word": {"a": 2.0}}), df, df.columns
+    )
     assert explainer.baseline_score == 4
-    top = df.select(explainer.strongest(df.schema, 2).alias("top")).select("top.feature", "top.attribution")
+    top = df.select(explainer.strongest(df.schema, 2).alias("top")).select(
+        "top.feature", "top.attribution"
+    )
     assert top.collect() == [(["word", "x"], [1, -1]), (["word", "x"], [-1, 1])]
     assert rows_of(explainer.importance(df)) == [("word", 1, 0.5), ("x", 1, 0.5)]
 
 
 def test_sampled_values_approach_the_exact_ones(spark):
-    baseline, owners = np.array([0.5, 1.0, 0.0, -1.0, 0.0]), np.array([0, 1, 1, 2, 3])
+    baseline = np.array([0.5, 1.0, 0.0, -1.0, 0.0])
+    owners = np.array([0, 1, 1, 2, 3])
 
     def predict(x):
         return np.tanh(x[:, 0] * x[:, 2] + x[:, 3]) + x[:, 1] * x[:, 4]

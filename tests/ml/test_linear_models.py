@@ -44,7 +44,8 @@ def test_serving_without_a_trained_feature_is_refused():
 
 def test_logistic_regression_recovers_planted_weights_in_raw_units(spark):
     random = np.random.default_rng(0)
-    x, word = 1e12 + random.normal(0, 1000, 20_000), random.choice(["a", "b", None], 20_000)
+    x = 1e12 + random.normal(0, 1000, 20_000)
+    word = random.choice(["a", "b", None], 20_000)
     logit = 0.001 * (x - 1e12) + 1.0 * (word == "a") - 0.5 * (word == "b")
     label = (random.logistic(size=20_000) < logit).astype(int)
     df = spark.createDataFrame(pd.DataFrame({"x": x, "word": word, "label": label}))
@@ -92,7 +93,9 @@ def test_an_outside_model_is_loaded_once_per_task_and_sees_only_finite_rows(spar
         return model["factor"] * np.asarray_chkfinite(rows)[:, 0]
 
     odd = F.get(F.lit([None, math.nan, math.inf]), F.col("id").cast("int"))
-    df = spark.range(0, 60_000, numPartitions=2).withColumn("x", F.when(F.col("id") < 3, odd).otherwise(1.0))
+    df = spark.range(0, 60_000, numPartitions=2).withColumn(
+        "x", F.when(F.col("id") < 3, odd).otherwise(1.0)
+    )
     scored = score_with_saved_model(df, ["x"], f"{tmp_path}/model.json", load, predict)
     assert dict(scored.groupBy("score").count().collect()) == {3.0: 59_997, None: 3}
     assert loads.value == 2

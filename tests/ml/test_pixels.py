@@ -11,15 +11,19 @@ from tabwright.ml.pixels import FEATURE_COUNT, colour_features, decode_png
 def encode_png(pixels, colour_type, palette=b""):
     """A PNG whose lines go through the five filters in turn, written byte by byte."""
     height, width, channels = pixels.shape
-    padded, raw = np.pad(pixels.astype(int), [(1, 0), (1, 0), (0, 0)]), bytearray()
+    padded = np.pad(pixels.astype(int), [(1, 0), (1, 0), (0, 0)])
+    raw = bytearray()
     for y in range(height):
         raw.append(y % 5)
         for x, channel in np.ndindex(width, channels):
             (corner, up), (left, own) = padded[y : y + 2, x : x + 2, channel]
             paeth = min((left, up, corner), key=lambda near: abs(left + up - corner - near))
             raw.append((own - [0, left, up, (left + up) // 2, paeth][y % 5]) % 256)
-    packed, header = zlib.compress(raw), struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0)
-    chunks = [b"IHDR" + header, b"PLTE" + palette, b"IDAT" + packed[:9], b"IDAT" + packed[9:], b"IEND"]
+    packed = zlib.compress(raw)
+    header = struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0)
+    chunks = [
+        b"IHDR" + header, b"PLTE" + palette, b"IDAT" + packed[:9], b"IDAT" + packed[9:], b"IEND"
+    ]
     framed = [struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks]
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
@@ -42,7 +46,8 @@ def test_palettes_decode():
 
 
 def test_broken_files_have_no_features_and_any_size_has_equally_many(spark):
-    red, whole = encode_png(np.array([[[255, 0, 0]]]), 2), encode_png(noise(20, 31, 3), 2)
+    red = encode_png(np.array([[[255, 0, 0]]]), 2)
+    whole = encode_png(noise(20, 31, 3), 2)
     # Made up for the test: empty, foreign and cut-off files.
     files = [red, whole, None, b"", b"GIF89a", whole[:20], whole[:400]]
     df = spark.createDataFrame([(data,) for data in files], "data binary")

@@ -1,7 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators.aggregates import approx_distinct_counts, latest_values, top_k, value_counts
+from tabwright.operators.aggregates import (
+    approx_distinct_counts,
+    latest_values,
+    top_k,
+    value_counts,
+)
 from tests.helpers import plan_of
 
 

@@ -67,7 +67,9 @@ def test_a_large_training_bin_that_a_window_lacks_sets_the_distance(spark):
     training = spark.createDataFrame([(word, 1.0) for word in "aaaabbbbcd"], FEATURES)
     bins = TrainingBins.fit(training, ["word", "number"])
     counts = drift.bin_counts(instances(spark, {0: [(w, None) for w in "acd"]}), HOURS, bins)
-    assert by_hour_and_feature(drift.feature_skew(counts, bins)) == {(0, "word"): 0.4, (0, "number"): 1}
+    assert by_hour_and_feature(drift.feature_skew(counts, bins)) == {
+        (0, "word"): 0.4, (0, "number"): 1
+    }
 
 
 def test_without_training_rows_there_is_no_skew(spark):

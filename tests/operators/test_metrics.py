@@ -58,7 +58,8 @@ def test_the_confusion_matrix_lists_empty_cells(spark):
 
 
 def test_regression_errors(spark):
-    df, predictions = scored(spark, [1, 2], [2, -1]), {"a": F.col("score"), "b": F.lit(1.0)}
+    df = scored(spark, [1, 2], [2, -1])
+    predictions = {"a": F.col("score"), "b": F.lit(1.0)}
     errors = metrics.compare_regressors(df, "label", predictions)
     assert rows_of(errors) == [("a", 2, 2.0, 5.0), ("b", 2, 0.5, 0.5)]
     without_rows = metrics.compare_regressors(df.limit(0), "label", predictions)

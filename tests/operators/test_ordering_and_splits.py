@@ -28,9 +28,8 @@ def test_running_totals_equal_a_plain_window(spark, groups):
     group = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 3 == 0, F.col("id") % 50)
     df = spark.range(3000).select("id", group.alias("group"), (F.col("id") % 5).alias("x"))
     whole = Window.partitionBy(*groups)
-    expected = df.withColumns(
-        {"x_through": F.sum("x").over(whole.orderBy(F.desc("id"))), "x_total": F.sum("x").over(whole)}
-    )
+    through = F.sum("x").over(whole.orderBy(F.desc("id")))
+    expected = df.withColumns({"x_through": through, "x_total": F.sum("x").over(whole)})
     totals = running_totals(df, [F.desc("id")], ["x"], groups)
     assert_same_rows(totals, expected)
     assert "SinglePartition" not in plan_of(totals)
@@ -47,7 +46,8 @@ def test_running_totals_equal_a_plain_window(spark, groups):
 )
 def test_both_exact_splits_agree_and_have_the_stated_sizes(spark, size, expected):
     arguments = (spark.range(size), ["id"], splits.TRAIN_VALIDATION_CUTS, "test")
-    shuffled, in_place = splits.shuffle_and_split(*arguments), splits.split_exactly(*arguments)
+    shuffled = splits.shuffle_and_split(*arguments)
+    in_place = splits.split_exactly(*arguments)
     assert sizes(in_place) == expected
     assert rows_of(in_place) == rows_of(shuffled.drop("position"))
     assert sorted(row.position for row in shuffled.collect()) == list(range(size))

@@ -17,7 +17,8 @@ SIZE = 400
 @pytest.fixture(scope="module")
 def frame():
     random = np.random.default_rng(5)
-    skewed, gaps = random.exponential(size=SIZE), random.random(SIZE) < 0.3
+    skewed = random.exponential(size=SIZE)
+    gaps = random.random(SIZE) < 0.3
     return pd.DataFrame(
         {
             "skewed": skewed,
@@ -52,7 +53,12 @@ def test_an_empty_table_still_lists_its_columns(df):
 
 @pytest.mark.parametrize(
     "operator",
-    [distributions.histograms, distributions.pair_counts, distributions.densities, profile.box_stats],
+    [
+        distributions.histograms,
+        distributions.pair_counts,
+        distributions.densities,
+        profile.box_stats,
+    ],
 )
 def test_an_empty_table_has_no_distribution(df, operator):
     assert operator(df.limit(0), ["tied", "skewed"]).collect() == []
@@ -62,7 +68,9 @@ def test_sketched_quartiles_are_within_a_thousandth_by_rank(spark):
     size = 500_000
     row = profile.describe_approx(spark.range(size), ["id"]).first()
     assert (row.value_count, row.min_value, row.max_value) == (size, 0, size - 1)
-    assert [row.q25, row.q50, row.q75] == pytest.approx([125_000, 250_000, 375_000], abs=size / 1000)
+    assert [row.q25, row.q50, row.q75] == pytest.approx(
+        [125_000, 250_000, 375_000], abs=size / 1000
+    )
 
 
 def test_nan_is_missing_but_infinity_and_empty_text_are_not(spark):

@@ -12,7 +12,13 @@ from tabwright.runtime import default_settings
 from tabwright.sources.schemas import APP_EVENTS
 from tabwright.sources.tables import load_table, table_path
 from tabwright.storage import run_name
-from tests.helpers import area_under_curve, assert_binary_scores, assert_matches_sql, plan_of, rows_of
+from tests.helpers import (
+    area_under_curve,
+    assert_binary_scores,
+    assert_matches_sql,
+    plan_of,
+    rows_of,
+)
 
 ENGAGED = "user_engagement"
 
@@ -24,7 +30,9 @@ def log(spark, *events):
 def test_labels_exactly_on_the_limits(spark):
     stays = {"a": 0, "b": 10 * MINUTE, "c": 10 * MINUTE + 1, "d": DAY - 1, "e": DAY}
     engagements = [(user, 5 + time, ENGAGED) for user, stay in stays.items() for time in (0, stay)]
-    events = log(spark, *engagements, ("f", 5, "post_score"), (None, 5, ENGAGED), ("g", None, ENGAGED))
+    events = log(
+        spark, *engagements, ("f", 5, "post_score"), (None, 5, ENGAGED), ("g", None, ENGAGED)
+    )
     labels = users.user_profiles(events).select(users.USER, "bounced", "churned")
     assert rows_of(labels) == [("a", 1, 1), ("b", 1, 1), ("c", 0, 1), ("d", 0, 1), ("e", 0, 0)]
     assert rows_of(users.training_set(events).select(users.USER)) == [("c",), ("d",), ("e",)]
@@ -32,7 +40,9 @@ def test_labels_exactly_on_the_limits(spark):
 
 def test_events_count_from_any_time_until_exactly_a_day_after_the_first_engagement(spark):
     scores = [("a", time, "post_score") for time in (-9 * DAY, DAY, DAY, DAY + 1, None)]
-    row = users.training_set(log(spark, ("a", 0, ENGAGED), ("a", 2 * DAY, ENGAGED), *scores)).first()
+    row = users.training_set(
+        log(spark, ("a", 0, ENGAGED), ("a", 2 * DAY, ENGAGED), *scores)
+    ).first()
     assert (row.cnt_post_score, row.cnt_user_engagement, row.cnt_ad_reward) == (3, 1, 0)
 
 
@@ -49,7 +59,8 @@ def test_lifecycles_read_three_columns_of_engagements_only(spark, tiny_dir):
 
 
 def test_the_sample_draws_identical_rows_independently_and_repeatably(spark, damaged_dir):
-    events, sample = load_table(spark, damaged_dir, "app_events"), queries.event_sample(spark, damaged_dir)
+    events = load_table(spark, damaged_dir, "app_events")
+    sample = queries.event_sample(spark, damaged_dir)
     assert sample.exceptAll(events).isEmpty()
     assert sample.count() == pytest.approx(events.count() / 100, rel=0.4)
     assert 5 < max(row["count"] for row in sample.groupBy(sample.columns).count().collect()) < 40
@@ -82,22 +93,29 @@ def test_the_trained_model_ranks_and_is_calibrated(spark, data_dir):
 
 
 def test_an_exported_model_can_be_served(spark, tiny_dir, tmp_path):
-    namespace, source = run_name("test"), table_path(tiny_dir, "app_events")
-    jobs.train_churn_model(spark, source, namespace, str(tmp_path), leave_out=["user_first_engagement"])
+    namespace = run_name("test")
+    source = table_path(tiny_dir, "app_events")
+    jobs.train_churn_model(
+        spark, source, namespace, str(tmp_path), leave_out=["user_first_engagement"]
+    )
     assert spark.table(f"{namespace}.evaluation").first().roc_auc > 0.5
     assert spark.table(f"{namespace}.feature_importance").count() == 17
-    requests, weights = table_path(tiny_dir, "scoring_requests"), f"{tmp_path}/weights"
+    requests = table_path(tiny_dir, "scoring_requests")
+    weights = f"{tmp_path}/weights"
     answers = streams.serve_churn_requests(spark, requests, weights, f"{tmp_path}/serving")
     assert 0.05 < answers.predictions.toPandas().probability.mean() < 0.95
 
 
 def test_sampled_attributions_add_up_and_lie_near_the_exact_ones(spark, tiny_dir):
-    features, size = users.SERVED_FEATURES.names, len(users.SERVED_FEATURES.names)
+    features = users.SERVED_FEATURES.names
+    size = len(users.SERVED_FEATURES.names)
     training = queries.churn_training_set(spark, tiny_dir)
     model = load_model(spark, table_path(tiny_dir, "model_weights"), "churn")
     explainer = LinearExplainer.fit(model, typical_row(training, users.SERVED_FEATURES), features)
     changes = training.select(users.USER, *explainer.attributions(training.schema).values())
-    sampled = queries.churn_sampled_shapley(spark, tiny_dir).toPandas().set_index([users.USER, "feature"])
+    sampled = queries.churn_sampled_shapley(spark, tiny_dir).toPandas().set_index(
+        [users.USER, "feature"]
+    )
 
     coalitions = np.array(list(product((0, 1), repeat=size)))
     by_size = np.array([factorial(k) * factorial(size - 1 - k) for k in range(size)] + [0])
@@ -105,9 +123,12 @@ def test_sampled_attributions_add_up_and_lie_near_the_exact_ones(spark, tiny_dir
     weights = np.where(coalitions, by_size[members - 1], -by_size[members]) / factorial(size)
     errors = []
     for user, *change in changes.collect():
-        rows, change = sampled.loc[user].loc[list(features)], np.array(change)
+        rows = sampled.loc[user].loc[list(features)]
+        change = np.array(change)
         exact = 1 / (1 + np.exp(-explainer.baseline_score - coalitions @ change)) @ weights
         errors.append(np.abs(rows.attribution - exact).mean())
-        np.testing.assert_allclose(rows.probability - rows.baseline_probability, rows.attribution.sum(), atol=1e-12)
+        np.testing.assert_allclose(
+            rows.probability - rows.baseline_probability, rows.attribution.sum(), atol=1e-12
+        )
         assert (np.abs(rows.attribution - change / 8) <= np.abs(change) / 8 + 1e-12).all()
     assert np.mean(errors) < 0.001

@@ -29,11 +29,14 @@ def least_absolute_error(x, y):
 
 
 def test_training_features_are_standardised_by_the_training_rows(spark, data_dir, cars):
-    prepared = queries.fuel_training_features(spark, data_dir).toPandas().set_index("line_id").sort_index()
+    prepared = queries.fuel_training_features(spark, data_dir).toPandas()
+    prepared = prepared.set_index("line_id").sort_index()
     raw = cars[list(FEATURES)]
     train = raw[prepared.split == "train"]
     assert len(train) == round(0.8 * len(cars)) and set(prepared.split) == {"train", "test"}
-    np.testing.assert_allclose(prepared[list(FEATURES)], (raw - train.mean()) / train.std(), atol=1e-9)
+    np.testing.assert_allclose(
+        prepared[list(FEATURES)], (raw - train.mean()) / train.std(), atol=1e-9
+    )
     assert prepared.mpg.equals(cars.mpg)
 
 
@@ -48,7 +51,8 @@ def test_the_network_beats_the_median_by_far(spark, data_dir, cars, median_error
 
 def test_the_wide_network_follows_mpg(spark, data_dir, cars):
     scores = queries.max_scaled_network_job(spark, data_dir).toPandas()
-    train, test = scores[scores.split == "train"], scores[scores.split == "test"]
+    train = scores[scores.split == "train"]
+    test = scores[scores.split == "test"]
     assert (len(train), len(scores)) == (len(cars) * 8 // 10, len(cars))
     np.testing.assert_allclose(scores.train_mse, ((train.predicted_mpg - train.mpg) ** 2).mean())
     assert test.predicted_mpg.corr(test.mpg) > 0.85
@@ -73,7 +77,8 @@ def test_the_robust_fit_is_near_the_least_possible_error(spark, data_dir, cars):
 
 def test_the_learning_curve_reports_exact_errors(spark, data_dir, cars):
     curve = queries.fuel_learning_curve(spark, data_dir).toPandas()
-    train, validation = cars.iloc[: len(cars) * 8 // 10], cars.iloc[len(cars) * 8 // 10 :]
+    train = cars.iloc[: len(cars) * 8 // 10]
+    validation = cars.iloc[len(cars) * 8 // 10 :]
     assert curve.epoch.tolist() == list(range(100))
     for epoch in curve.itertuples():
         for rows, reported in ((train, epoch.train_mae), (validation, epoch.validation_mae)):

@@ -8,7 +8,9 @@ from tests.tables import read_table
 def test_requests_from_a_text_manifest_and_a_folder_of_files(spark, tmp_path):
     # Made up for the test: bytes that are no image, and manifest lines with mistakes.
     contents = bytes(range(256)) * 2
-    lines = ["x://a/b c.png,rose", "", "test,x://a/b c.png, rose", "x://a/B c.png,rose", "u,", "a,b,c,d"]
+    lines = [
+        "x://a/b c.png,rose", "", "test,x://a/b c.png, rose", "x://a/B c.png,rose", "u,", "a,b,c,d"
+    ]
     (tmp_path / "files" / "a").mkdir(parents=True)
     (tmp_path / "files" / "a" / "b c.png").write_bytes(contents)
     (tmp_path / "manifest.csv").write_text("\n".join(lines))

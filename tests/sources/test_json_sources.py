@@ -47,7 +47,9 @@ def test_named_values_must_have_the_right_name_and_type(spark):
 
 
 def test_a_bad_list_does_not_affect_its_neighbours(spark):
-    df = bodies(spark, '{"instances": [[1, "2"], [1], [1, 2], [1, null], [1, true], {}, [1, 2, 3]]}')
+    df = bodies(
+        spark, '{"instances": [[1, "2"], [1], [1, 2], [1, null], [1, true], {}, [1, 2, 3]]}'
+    )
     parsed = requests.positional_instances(df, ["x", "y"])
     assert rows_of(requests.readable(parsed)) == [(0, 2, 1.0, 2.0)]
     assert parsed.count() == 7
@@ -86,8 +88,9 @@ def test_each_body_is_parsed_once(spark):
 
 def test_histories_keep_only_numbers_under_plain_rounds_and_survive_rewriting(spark):
     texts = [
-        '{"loss": {"10": 0.1, "9": 2, "01": 3, "-1": 4, "x": 5, "1": null, "2": "6", "1234567890": 7},'
-        ' "listed": [1], "a": {"0": 1}, "a": {"1": 1e-300, "3": 1, "3": 0.30000000000000004}}',
+        '{"loss": {"10": 0.1, "9": 2, "01": 3, "-1": 4, "x": 5, "1": null, "2": "6",'
+        ' "1234567890": 7}, "listed": [1],'
+        ' "a": {"0": 1}, "a": {"1": 1e-300, "3": 1, "3": 0.30000000000000004}}',
         '{"loss": {"0": 1',
         "[1]",
         None,
@@ -95,9 +98,13 @@ def test_histories_keep_only_numbers_under_plain_rounds_and_survive_rewriting(sp
     ]
     logs = spark.createDataFrame(list(enumerate(texts)), "trial_id long, history_json string")
     rows = metric_histories.history_rows(logs)
-    expected = [(0, "a", 1, 1e-300), (0, "a", 3, 0.1 + 0.2), (0, "loss", 9, 2), (0, "loss", 10, 0.1)]
+    expected = [
+        (0, "a", 1, 1e-300), (0, "a", 3, 0.1 + 0.2), (0, "loss", 9, 2), (0, "loss", 10, 0.1)
+    ]
     assert rows_of(rows) == expected
-    assert rows_of(metric_histories.history_rows(metric_histories.history_documents(rows))) == expected
+    assert rows_of(
+        metric_histories.history_rows(metric_histories.history_documents(rows))
+    ) == expected
     assert rows_of(metric_histories.unreadable_histories(logs).drop("history_json")) == [
         (1, "history is not valid JSON"),
         (2, "history is not an object"),

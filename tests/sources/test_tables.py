@@ -1,5 +1,7 @@
+import pytest
+
 from tabwright.sources.schemas import NAMED_FILE_LINES
-from tabwright.sources.tables import Namespace, load_table, read_source, run_sql
+from tabwright.sources.tables import Namespace, load_table, read_source, run_sql, write_table
 from tabwright.storage import run_name
 from tests.helpers import rows_of
 
@@ -19,8 +21,17 @@ def test_sources_may_be_catalog_tables_csv_or_text(spark, tmp_path):
     assert lines == [(1, "a.csv", "n"), (2, "a.csv", ""), (3, "a.csv", "7")]
 
 
+def test_only_the_librarys_own_outputs_are_ever_replaced(spark, tmp_path):
+    write_table(spark.range(3), f"{tmp_path}/ours")
+    assert write_table(spark.range(2), f"{tmp_path}/ours").count() == 2
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(2), f"{tmp_path}/theirs")
+    assert spark.read.parquet(f"{tmp_path}/theirs").count() == 3
+
+
 def test_tables_are_replaced_even_over_the_files_of_a_stopped_run(spark, tmp_path):
-    spark.range(99).write.parquet(f"{tmp_path}/a space/numbers")
+    write_table(spark.range(99), f"{tmp_path}/a space/numbers")
     name = run_name("test")
     for size in (3, 2):
         namespace = Namespace(spark, name, f"{tmp_path}/a space")

@@ -21,7 +21,8 @@ from tests.tables import deliveries
 
 
 def test_requests_are_answered_once_whatever_the_batches(spark, data_dir, tmp_path):
-    inbox, weights = f"{tmp_path}/inbox", table_path(data_dir, "model_weights")
+    inbox = f"{tmp_path}/inbox"
+    weights = table_path(data_dir, "model_weights")
     for _ in deliveries(data_dir, "scoring_requests", inbox, 3):
         answers = serve_churn_requests(spark, inbox, weights, f"{tmp_path}/out")
     assert_matches_sql(answers.predictions, churn_sql.CHURN_REQUEST_SCORES, data_dir)
@@ -34,14 +35,17 @@ def test_requests_are_answered_once_whatever_the_batches(spark, data_dir, tmp_pa
 
 
 def test_users_stay_current_in_any_arrival_order(spark, tiny_dir, tmp_path):
-    inbox, options = f"{tmp_path}/inbox", StreamOptions(files_per_batch=1)
+    inbox = f"{tmp_path}/inbox"
+    options = StreamOptions(files_per_batch=1)
     for number in deliveries(tiny_dir, "app_events", inbox, 4):
         if number % 2:
             users = track_users(spark, inbox, f"{tmp_path}/out", options=options)
     assert_matches_sql(users, churn_sql.CURRENT_USERS, tiny_dir)
 
 
-def test_alerts_survive_a_crash_and_are_withdrawn_by_late_rows(spark, data_dir, tmp_path, monkeypatch):
+def test_alerts_survive_a_crash_and_are_withdrawn_by_late_rows(
+    spark, data_dir, tmp_path, monkeypatch
+):
     inbox, upsert = f"{tmp_path}/inbox", KeyedTable.upsert
     paths = [inbox, *table_paths(data_dir, "app_events", "model_weights"), f"{tmp_path}/out"]
     settings = monitor.MonitorSettings(default_threshold=0.1)
@@ -70,9 +74,15 @@ def test_alerts_survive_a_crash_and_are_withdrawn_by_late_rows(spark, data_dir,
 
 def test_thresholds_can_differ_by_check_and_feature(spark):
     settings = monitor.MonitorSettings(thresholds={"feature_skew": {"a": 0.5}})
-    df = small_frame(spark, [("a", 0.5), ("b", 0.5), ("c", None)], "feature string, distance double")
-    alerts = [settings.with_alerts(df, check).collect() for check in ("feature_skew", "feature_drift")]
-    assert [[row.alert for row in rows] for rows in alerts] == [[False, True, False], [True, True, False]]
+    df = small_frame(
+        spark, [("a", 0.5), ("b", 0.5), ("c", None)], "feature string, distance double"
+    )
+    alerts = [
+        settings.with_alerts(df, check).collect() for check in ("feature_skew", "feature_drift")
+    ]
+    assert [[row.alert for row in rows] for rows in alerts] == [
+        [False, True, False], [True, True, False]
+    ]
 
 
 def test_the_same_requests_are_sampled_whatever_the_batches(spark, data_dir, tmp_path):
@@ -85,7 +95,8 @@ def test_the_same_requests_are_sampled_whatever_the_batches(spark, data_dir, tmp
 
 
 def test_a_bounded_memory_drops_copies_and_entries_beyond_it(spark, tmp_path):
-    inbox, options = f"{tmp_path}/inbox", StreamOptions(forget_after="2 days")
+    inbox = f"{tmp_path}/inbox"
+    options = StreamOptions(forget_after="2 days")
     os.makedirs(inbox)
     for number, days in enumerate([[10], [20], [1, 19, 20]]):
         rows = [(day, "x", *[datetime(2024, 3, day, tzinfo=UTC)] * 2, None) for day in days]

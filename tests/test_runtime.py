@@ -24,7 +24,8 @@ def test_a_large_table_is_never_collected(spark):
 
 
 def test_defaults_yield_to_the_session_and_are_taken_back(spark):
-    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    chosen = "spark.sql.shuffle.partitions"
+    left_open = "spark.sql.files.maxRecordsPerFile"
     with runtime.default_settings(spark, {chosen: "99", left_open: "99"}):
         assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("4", "99")
     assert spark.conf.get(left_open, None) is None
@@ -33,11 +34,7 @@ def test_defaults_yield_to_the_session_and_are_taken_back(spark):
 def test_parallel_steps_inherit_job_properties_and_pass_on_failures(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "tests")
-    assert runtime.parallel_map(spark, context.getLocalProperty, ["owner", "other"]) == ["tests", None]
+    seen = runtime.parallel_map(spark, context.getLocalProperty, ["owner", "other"])
+    assert seen == ["tests", None]
     with pytest.raises(ZeroDivisionError):
         runtime.side_by_side(spark, lambda: 1, lambda: 1 / 0)
-
-
-def test_a_folder_contains_itself_but_not_its_namesakes(spark):
-    assert storage.contains(spark, "/data/out", "file:/data/out/")
-    assert not storage.contains(spark, "/data/out", "/data/outer")
