@@ -24,7 +24,7 @@ from tabwright.plans.cover.linear import serve_cover_requests
 from tabwright.plans.fuel import networks as fuel_networks
 from tabwright.plans.fuel.linear import serve_fuel_requests
 from tabwright.plans.fuel.records import explore_fuel_records, ingest_fuel_records
-from tabwright.plans.images.photos import train_image_classifier, write_image_requests
+from tabwright.plans.images import photos
 from tabwright.plans.penguins import species
 from tabwright.plans.purchase import logistic as purchase_logistic
 from tabwright.plans.purchase import networks as purchase_networks
@@ -79,8 +79,9 @@ JOBS: tuple[Callable[..., Any], ...] = (
     wholesale_boosting.train_channel_model,
     wholesale_boosting.search_channel_model_at_random,
     wholesale_boosting.search_channel_model_adaptively,
-    write_image_requests,
-    train_image_classifier,
+    photos.write_image_requests,
+    photos.train_image_classifier,
+    photos.label_image_requests,
     normalize_histories,
     gate_releases,
     unpack_requests,
@@ -132,7 +133,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
 
 def _json_over(default: Any) -> Callable[[str], Any]:
     def json_value(text: str) -> Any:
-        return _changed(default, json.loads(text))
+        try:
+            return _changed(default, json.loads(text))
+        except (TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
 
     return json_value
 

@@ -21,11 +21,7 @@ _BYTES_PER_FIELD = 16
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Attach a computed table with one row per key to the many rows of ``facts``.
 
@@ -34,11 +30,12 @@ def lookup_join(
     """
     lookup = materialize(lookup)
     size = _measured_bytes(lookup)
-    if size <= broadcast_bytes:
+    if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
     # If a task's share of the lookup fits in memory, hashing it spares sorting the facts.
-    fits_tasks = size / shuffle_partitions(facts.sparkSession) <= broadcast_bytes
-    return salted_join(facts, lookup, keys, how, hint="shuffle_hash" if fits_tasks else "merge")
+    fits_tasks = size / shuffle_partitions(facts.sparkSession) <= BROADCAST_BYTES
+    hint = "shuffle_hash" if fits_tasks else "merge"
+    return salted_join(facts, lookup, keys, how, ROWS_PER_SLICE, hint)
 
 
 def salted_join(

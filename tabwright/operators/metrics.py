@@ -115,18 +115,6 @@ def compare_regressors(df: DataFrame, label: str, predictions: Mapping[str, Colu
     return _for_every_model(errors, predictions)
 
 
-def split_metrics(scored: DataFrame, **aggregates: Column) -> dict[str, dict[str, float]]:
-    """The number of ``rows`` and the given aggregates, for each ``split`` that occurs."""
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    figures = scored.groupBy("split").agg(F.struct(F.count("*").alias("rows"), *named))
-    return {split: row.asDict() for split, row in figures.collect()}
-
-
-def metric_column(metrics: Mapping[str, Mapping[str, float]], split: str, name: str) -> Column:
-    """One figure of :func:`split_metrics` as a constant column; null for an empty split."""
-    return F.lit(metrics.get(split, {}).get(name)).cast("double").alias(f"{split}_{name}")
-
-
 def _score_levels(
     scored: DataFrame, label: str, score: Column, groups: Sequence[str], weight: str | None = None
 ) -> DataFrame:

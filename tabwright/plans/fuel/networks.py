@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +11,10 @@ from tabwright.ml.absolute_error import fit_absolute_error
 from tabwright.ml.encoders import FeatureEncoder, FeatureRoles, Scaling, fit_encoder, fit_scales
 from tabwright.ml.linear import LinearModel
 from tabwright.ml.network import NetworkSpec, history_table, train_networks
+from tabwright.ml.reports import Report, store_report
 from tabwright.ml.shards import build_shards
 from tabwright.ml.stages import load_pipeline, save_and_reload
-from tabwright.operators.metrics import compare_regressors, metric_column, split_metrics
+from tabwright.operators.metrics import compare_regressors
 from tabwright.operators.splits import in_split, share, split_exactly
 from tabwright.plans.fuel.linear import car_stream
 from tabwright.plans.fuel.preparation import prepare_cars
@@ -53,8 +53,7 @@ def train_fuel_network(
 ) -> DataFrame:
     """From raw text, train a network with early stopping and save it beside its statistics."""
     cars, scales = prepare_cars(spark, source, folder, spec.seed)
-    model = _train_and_save(cars, FeatureEncoder.of(scales), spec, folder)
-    return _predictions(model, cars)
+    return _train_and_report(cars, FeatureEncoder.of(scales), spec, folder).predictions
 
 
 def train_max_scaled_network(
@@ -65,11 +64,8 @@ def train_max_scaled_network(
     cars = split_exactly(complete, KEY, {"train": share(0.8)}, "test", spec.seed)
     scales = fit_scales(in_split(cars, "train"), [*MEASURES, "origin"], Scaling.MAXIMUM)
     write_document(spark, f"{folder}/maxima.json", {name: top for name, (_, top) in scales.items()})
-
-    scored = _predictions(_train_and_save(cars, FeatureEncoder.of(scales), spec, folder), cars)
-    metrics = split_metrics(scored, mse=F.avg((F.col("predicted_mpg") - F.col(LABEL)) ** 2))
-    write_document(spark, f"{folder}/metrics.json", metrics)
-    return scored.select("*", metric_column(metrics, "train", "mse"))
+    report = _train_and_report(cars, FeatureEncoder.of(scales), spec, folder)
+    return report.with_metric("train", "mse")
 
 
 def compare_fuel_models(spark: SparkSession, source: str, folder: str) -> DataFrame:
@@ -135,13 +131,11 @@ def serve_fuel_network(
     )
 
 
-def _train_and_save(
+def _train_and_report(
     cars: DataFrame, encoder: FeatureEncoder, spec: NetworkSpec, folder: str
-) -> PipelineModel:
+) -> Report:
     (trained,) = train_networks(build_shards(encoder.transform(cars), LABEL, KEY), [spec])
-    return trained.store(encoder, folder)
-
-
-def _predictions(model: PipelineModel, cars: DataFrame) -> DataFrame:
-    predicted = F.col("prediction").alias("predicted_mpg")
-    return model.transform(cars).select(*KEY, LABEL, "split", predicted)
+    scored = trained.store(encoder, folder).transform(cars)
+    predictions = scored.select(*KEY, LABEL, "split", F.col("prediction").alias("predicted_mpg"))
+    error = F.col("predicted_mpg") - F.col(LABEL)
+    return store_report(predictions, folder, mae=F.avg(F.abs(error)), mse=F.avg(error * error))

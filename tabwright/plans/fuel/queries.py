@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.ml.linear import LinearModel, load_model
@@ -16,6 +18,8 @@ from tabwright.sources.tables import load_table, table_path, table_paths
 from tabwright.storage import run_folder
 
 PLOTTED_COLUMNS = ("mpg", "cylinders", "displacement", "weight")
+# On large tables tiny gains keep early stopping going for hundreds of epochs.
+SHORT_TRAINING = replace(networks.NETWORK, epochs=100)
 
 
 def fuel_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def fuel_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the regression network, and return its prediction for every car."""
-    return networks.train_fuel_network(spark, *_job_paths(spark, data_dir))
+    return networks.train_fuel_network(spark, *_job_paths(spark, data_dir), SHORT_TRAINING)
 
 
 def max_scaled_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +119,7 @@ def fuel_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_network_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the regression network, then stream the fuel requests through the saved copy."""
     source, folder = _job_paths(spark, data_dir)
-    networks.train_fuel_network(spark, source, folder)
+    networks.train_fuel_network(spark, source, folder, SHORT_TRAINING)
     requests = table_path(data_dir, "scoring_requests")
     return networks.serve_fuel_network(spark, requests, f"{folder}/model", folder).predictions
 

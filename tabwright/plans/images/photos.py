@@ -18,8 +18,9 @@ from tabwright.functions.probability import class_log_loss
 from tabwright.functions.randomness import DEFAULT_SEED
 from tabwright.ml.labels import LABEL_INDEX, LabelIndex
 from tabwright.ml.pixels import colour_features
-from tabwright.ml.stages import VECTOR, FeatureVector, nominal, save_and_reload
-from tabwright.operators.metrics import accuracy, confusion_matrix, metric_column, split_metrics
+from tabwright.ml.reports import store_report
+from tabwright.ml.stages import VECTOR, FeatureVector, load_pipeline, nominal, save_and_reload
+from tabwright.operators.metrics import accuracy, confusion_matrix
 from tabwright.operators.splits import TRAIN_VALIDATION_CUTS, in_split, split_exactly
 from tabwright.runtime import materialize, parallel_map, side_by_side, spread
 from tabwright.sources.images import (
@@ -32,10 +33,11 @@ from tabwright.sources.images import (
 from tabwright.sources.schemas import IMAGE_FILES, TEXT_LINES
 from tabwright.sources.tables import read_source, write_table
 from tabwright.sources.text_files import write_json_lines
-from tabwright.storage import write_document
 
 UNREADABLE = "unreadable_image"
 
+_REQUEST_LINES = "line_id bigint, instances array<struct<content: string>>"
+
 
 def write_image_requests(
     spark: SparkSession, manifest: str, files: str, folder: str, uri_prefix: str | None = None
@@ -82,19 +84,33 @@ def train_image_classifier(
     naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=names)
     model = save_and_reload([FeatureVector(), classifier, naming], f"{folder}/model")
 
-    scored = model.transform(rows).withColumn("prediction", F.col("prediction").cast("int"))
-    metrics = split_metrics(scored, accuracy=accuracy(LABEL_INDEX), log_loss=_mean_log_loss())
-    write_document(spark, f"{folder}/metrics.json", metrics)
-    confusion = confusion_matrix(in_split(scored, "test"), LABEL_INDEX, "prediction", len(names))
-    write_table(confusion, f"{folder}/confusion_matrix")
-    return scored.select(
-        "line_id",
-        "uri",
-        "label",
-        "split",
-        "predicted_label",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-        metric_column(metrics, "test", "accuracy"),
+    scores = model.transform(rows).drop("features", VECTOR, "rawPrediction")
+    report = store_report(scores, folder, accuracy=accuracy(LABEL_INDEX), log_loss=_mean_log_loss())
+    test = in_split(report.predictions, "test")
+    write_table(
+        confusion_matrix(test, LABEL_INDEX, "prediction", len(names)), f"{folder}/confusion"
+    )
+    return report.with_metric("test", "accuracy").select(
+        "line_id", "uri", "label", "split", "predicted_label", _confidence(), "test_accuracy"
+    )
+
+
+def label_image_requests(spark: SparkSession, requests: str, model: str, folder: str) -> DataFrame:
+    """Answer JSON Lines of base64 image requests with a saved classifier.
+
+    An instance that is no readable photo gets neither a label nor a confidence.
+    """
+    instances = spark.read.json(requests, _REQUEST_LINES).select(
+        "line_id", F.posexplode("instances.content").alias("instance_index", "content")
+    )
+    features = colour_features(F.try_to_binary("content", F.lit("base64")))
+    described = materialize(instances.withColumn("features", features).drop("content"))
+    is_readable = F.col("features").isNotNull()
+    labelled = load_pipeline(model).transform(described.where(is_readable))
+    answers = labelled.select("line_id", "instance_index", "predicted_label", _confidence())
+    unreadable = described.where(~is_readable).drop("features")
+    return write_table(
+        answers.unionByName(unreadable, allowMissingColumns=True), f"{folder}/labels"
     )
 
 
@@ -141,3 +157,7 @@ def _best_classifier(
 
 def _mean_log_loss() -> Column:
     return F.avg(class_log_loss(F.col(LABEL_INDEX), vector_to_array("probability")))
+
+
+def _confidence() -> Column:
+    return F.array_max(vector_to_array("probability")).alias("confidence")

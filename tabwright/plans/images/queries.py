@@ -19,3 +19,12 @@ def image_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the photo classifier, and return its label for every photo."""
     sources = table_paths(data_dir, "image_manifest", "image_files")
     return photos.train_image_classifier(spark, *sources, run_folder(spark, "image_classifier"))
+
+
+def image_request_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the photo classifier, then answer the manifest's base64 requests with it."""
+    sources = table_paths(data_dir, "image_manifest", "image_files")
+    folder = run_folder(spark, "image_labels")
+    photos.train_image_classifier(spark, *sources, folder)
+    photos.write_image_requests(spark, *sources, folder)
+    return photos.label_image_requests(spark, f"{folder}/requests", f"{folder}/model", folder)

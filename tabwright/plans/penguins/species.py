@@ -9,14 +9,14 @@ from tabwright.functions.randomness import DEFAULT_SEED
 from tabwright.ml.encoders import FeatureEncoder, FeatureRoles, fit_encoder
 from tabwright.ml.forest import fit_forest, out_of_bag_curve
 from tabwright.ml.labels import LABEL_INDEX, LabelIndex
+from tabwright.ml.reports import store_report
 from tabwright.ml.stages import save_and_reload
 from tabwright.ml.trees import prepare_rows
-from tabwright.operators.metrics import accuracy, metric_column, split_metrics
+from tabwright.operators.metrics import accuracy
 from tabwright.operators.splits import in_split, split_at_random
 from tabwright.runtime import spread
 from tabwright.sources.schemas import PENGUIN_MEASURES, PENGUIN_RECORDS
 from tabwright.sources.tables import read_source, write_tables
-from tabwright.storage import write_document
 
 KEY = ["record_id"]
 FEATURES = FeatureRoles((*PENGUIN_MEASURES, "survey_year"), ("island", "sex"))
@@ -43,10 +43,9 @@ def train_species_forest(
     stages = [encoder, *fit_forest(train, len(names), trees, seed=seed), naming]
 
     scored = save_and_reload(stages, f"{folder}/model").transform(birds)
-    metrics = split_metrics(scored, accuracy=accuracy(LABEL_INDEX))
-    write_document(spark, f"{folder}/metrics.json", metrics)
-    test_accuracy = metric_column(metrics, "test", "accuracy")
-    return scored.select(*KEY, LABEL_INDEX, "split", "probabilities", "prediction", test_accuracy)
+    scores = scored.select(*KEY, LABEL_INDEX, "split", "probabilities", "prediction")
+    report = store_report(scores, folder, accuracy=accuracy(LABEL_INDEX))
+    return report.with_metric("test", "accuracy")
 
 
 def species_out_of_bag_curve(

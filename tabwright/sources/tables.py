@@ -27,24 +27,26 @@ def table_paths(data_dir: str, *names: str) -> list[str]:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the known tables of a data folder, with its declared schema."""
-    return read_source(spark, table_path(data_dir, name), TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_source(spark: SparkSession, source: str, schema: str) -> DataFrame:
-    """Read a job's input with a declared schema.
+    """Read a job's input with a declared schema, and fail if it lacks a declared column.
 
     ``table:NAME`` is a catalog table, ``csv:PATH`` are CSV files with headers, ``text:PATH``
     are text files as numbered lines, and anything else is Parquet. A path may be a file, a
     folder, or a pattern such as ``events_*`` that joins many shards into one table.
     """
     kind, _, location = source.partition(":")
-    if kind == "table":
-        return spark.table(location).to(StructType.fromDDL(schema))
+    declared = StructType.fromDDL(schema)
     if kind == "csv":
-        return read_csv(spark, location, schema)
+        return read_csv(spark, location, declared)
     if kind == "text":
-        return read_text_lines(spark, location).to(StructType.fromDDL(schema))
-    return spark.read.schema(schema).parquet(source)
+        return read_text_lines(spark, location).select(declared.names)
+    found = spark.table(location) if kind == "table" else spark.read.parquet(source)
+    if absent := set(declared.names) - {name.lower() for name in found.columns}:
+        raise ValueError(f"{source} lacks the columns {sorted(absent)}.")
+    return found.to(declared) if kind == "table" else spark.read.schema(declared).parquet(source)
 
 
 def run_sql(

@@ -13,16 +13,18 @@ from tabwright.operators.ordering import Numbered, Order, number_as_stored
 from tabwright.runtime import materialize, parallel_map
 from tabwright.storage import claim_output
 
+# A quote inside a field is doubled, as in RFC 4180, and no other character escapes anything.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write CSV from which :func:`read_csv` gets back every value.
 
     Null is an empty field, the empty string is ``""``, and no white space is trimmed.
     """
-    df.write.mode("overwrite").csv(
+    df.write.mode("overwrite").options(**_QUOTING).csv(
         claim_output(df.sparkSession, path),
         header=header,
-        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         # A lone null would otherwise be a blank line, which readers skip.
@@ -33,15 +35,22 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: str | StructType | None = None, header: bool = True
 ) -> DataFrame:
-    """Read CSV files and fail on a row that does not fit. Without a schema, types are inferred."""
-    reader = spark.read.options(header=header, escape='"', mode="FAILFAST")
+    """Read CSV files, and fail on a header or a row that does not fit the schema.
+
+    Without a schema, types are inferred. Text may span lines, so a file with text columns is read
+    by a single task, and if it has no header, its lines must end with a bare line feed.
+    """
+    reader = spark.read.options(header=header, mode="FAILFAST", **_QUOTING)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if any(isinstance(field.dataType, StringType) for field in struct):
-        # Text may span lines. Naming a null marker that never occurs keeps "" apart from null.
+        # Naming a null marker that never occurs keeps "" apart from null.
         reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, schema=struct)
+        if not header:
+            # Spark would take the first line break it meets, even inside a text, as the line end.
+            reader = reader.option("lineSep", "\n")
+    return reader.csv(path, schema=struct, enforceSchema=False)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:

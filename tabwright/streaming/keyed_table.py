@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ SNAPSHOT_EVERY = 16
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, changed by the numbered batches of one stream.
+    """A table with one row per key, changed by every batch of one stream in turn.
 
     Each batch writes only its changed rows, into a folder of its own, and readers take the newest
     version of each key. Half-written folders are ignored, and a replayed batch writes the same
@@ -32,9 +31,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before a given batch."""
-        batches = self._batches_to_read(before)
+        if before is None:
+            before = max(map(int, finished_outputs(self.spark, self.folder)), default=-1) + 1
+        batches = _batches_since_snapshot(before)
         versions = self._versions(batches)
         newest = versions if len(batches) < 2 else self._newest(versions)
         return newest.where(~F.col("_removed")).select(self._columns)
@@ -47,7 +48,7 @@ class KeyedTable:
             (F.lit(False) if remove is None else remove).alias("_removed"),
         )
         if batch_id % SNAPSHOT_EVERY == 0:
-            if earlier := self._batches_to_read(batch_id):
+            if earlier := _batches_since_snapshot(batch_id):
                 versions = self._newest(self._versions(earlier).unionByName(versions))
             versions = versions.where(~F.col("_removed"))
         write_table(versions, f"{self.folder}/{batch_id}")
@@ -70,11 +71,6 @@ class KeyedTable:
     def _values(self) -> list[str]:
         return [name for name in self._columns if name not in self.keys]
 
-    def _batches_to_read(self, before: float) -> list[int]:
-        finished = [n for n in map(int, finished_outputs(self.spark, self.folder)) if n < before]
-        snapshot = max((n for n in finished if n % SNAPSHOT_EVERY == 0), default=0)
-        return [n for n in finished if n >= snapshot]
-
     def _versions(self, batches: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, _batch bigint, _removed boolean"
         if not batches:
@@ -84,3 +80,7 @@ class KeyedTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._values, "_batch", "_removed"), "_batch").alias("_row")
         return versions.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
+
+
+def _batches_since_snapshot(before: int) -> range:
+    return range(max(before - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, before)

@@ -43,7 +43,8 @@ def test_salting_refuses_joins_that_would_repeat_lookup_rows(facts, lookup):
     "limit, strategy",
     [(10_000, "BroadcastHashJoin"), (2_000, "ShuffledHashJoin"), (10, "SortMergeJoin")],
 )
-def test_a_lookup_is_broadcast_only_if_it_measures_small(facts, lookup, limit, strategy):
-    joined = lookup_join(facts, lookup, ["key"], "left", broadcast_bytes=limit)
+def test_only_a_small_lookup_is_broadcast(facts, lookup, limit, strategy, monkeypatch):
+    monkeypatch.setattr("tabwright.operators.joins.BROADCAST_BYTES", limit)
+    joined = lookup_join(facts, lookup, ["key"], "left")
     assert strategy in plan_of(joined)
     assert_same_rows(joined, facts.join(lookup, "key", "left"))

@@ -1,7 +1,8 @@
 import base64
 
 from tabwright.plans.images import photos, queries
-from tests.helpers import rows_of
+from tabwright.plans.images.expected_sql import IMAGE_REQUESTS
+from tests.helpers import rows_of, run_duckdb
 from tests.tables import read_table
 
 
@@ -35,3 +36,12 @@ def test_the_classifier_labels_unseen_photos_and_keeps_copies_together(spark, da
     assert scores.confidence.between(0, 1).all()
     with_bytes = scores.merge(read_table(data_dir, "image_files").to_pandas(), on="uri")
     assert with_bytes.groupby("file_bytes").split.nunique().max() == 1
+
+
+def test_requests_get_the_labels_of_their_photos(spark, data_dir):
+    answers = queries.image_request_labels(spark, data_dir).toPandas()
+    requests = run_duckdb(IMAGE_REQUESTS, data_dir).to_pandas().query("status == 'ok'")
+    both = answers.merge(requests, on="line_id")
+    assert len(both) == len(answers) == len(requests)
+    assert (both.predicted_label == both.label).mean() > 0.9
+    assert (both.predicted_label.isna() == both.confidence.isna()).all()

@@ -21,6 +21,12 @@ def test_sources_may_be_catalog_tables_csv_or_text(spark, tmp_path):
     assert lines == [(1, "a.csv", "n"), (2, "a.csv", ""), (3, "a.csv", "7")]
 
 
+def test_the_wrong_table_is_refused_rather_than_read_as_nulls(spark, tmp_path):
+    spark.range(1).toDF("ID").write.parquet(f"{tmp_path}/ids")
+    with pytest.raises(ValueError, match=r"lacks the columns \['name'\]"):
+        read_source(spark, f"{tmp_path}/ids", "id bigint, name string")
+
+
 def test_only_the_librarys_own_outputs_are_ever_replaced(spark, tmp_path):
     write_table(spark.range(3), f"{tmp_path}/ours")
     assert write_table(spark.range(2), f"{tmp_path}/ours").count() == 2

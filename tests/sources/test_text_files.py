@@ -44,6 +44,15 @@ def test_a_row_that_does_not_fit_fails_the_read(spark, tmp_path):
         text_files.read_csv(spark, str(tmp_path), "n int").collect()
 
 
+@pytest.mark.parametrize("schema", ["n int, m int", "n string, m int"])
+def test_headers_are_checked_also_in_windows_files(spark, tmp_path, schema):
+    (tmp_path / "right.csv").write_bytes("N,m\r\n1,2\r\n".encode("utf-8-sig"))
+    (tmp_path / "swapped.csv").write_text("m,n\n2,1\n")
+    assert text_files.read_csv(spark, f"{tmp_path}/right.csv", schema).first().m == 2
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        text_files.read_csv(spark, f"{tmp_path}/swapped.csv", schema).collect()
+
+
 def test_positions_hold_across_files_splits_and_byte_order_marks(spark, tmp_path):
     (tmp_path / "x").mkdir()
     for part in range(12):

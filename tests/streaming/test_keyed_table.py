@@ -44,6 +44,7 @@ def test_a_half_written_batch_is_not_seen(spark, table, tmp_path):
 def test_readers_start_from_the_last_snapshot(spark, table):
     table.upsert(changes(spark, a=1, b=1, c=1), 0)
     table.upsert(changes(spark, b=0), 1, remove=F.lit(True))
-    table.upsert(changes(spark, c=2), SNAPSHOT_EVERY)
-    assert rows_of(table.read()) == [("a", 1), ("c", 2)]
+    for batch_id in range(2, SNAPSHOT_EVERY + 1):
+        table.upsert(changes(spark, c=batch_id), batch_id)
+    assert rows_of(table.read()) == [("a", 1), ("c", SNAPSHOT_EVERY)]
     assert all(f"/table/{SNAPSHOT_EVERY}/" in path for path in table.read().inputFiles())

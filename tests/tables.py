@@ -1,5 +1,6 @@
 """Altered copies of the sample tables. The damage done here is made up for the tests."""
 
+import math
 import os
 
 import numpy as np
@@ -15,6 +16,16 @@ NEVER_NULL = {
     *("line_id", "line_text", "file_name", "uri", "file_bytes"),
 }
 WITHOUT_KEY = {"app_events", "web_sessions", "scoring_requests"}
+EXTREMES = {
+    "event_timestamp": [0, -1, 4_102_444_800_000_000],
+    "elevation": [2**31 - 1],
+    "vertical_distance_to_hydrology": [-(2**31), 2**31 - 1],
+    "cover_type": [0, 8, -1],
+    "mean_area": [math.inf, -math.inf, math.nan, -1.0],
+    "diagnosis": [2],
+    "species": ["", " ", "Ashbrow "],
+    "bill_length_mm": [math.nan, math.inf],
+}
 
 
 def read_table(folder, name):
@@ -31,9 +42,14 @@ def copy_tables(source, target, alter):
 
 
 def damaged(name, table):
-    """Put nulls wherever they may be. In a log, copies of one row then make up a third."""
+    """Plant extreme values, and nulls wherever they may be. A third of a log is one row."""
     random, size = np.random.default_rng(11), table.num_rows
     for place, column in enumerate(table.column_names):
+        if column in EXTREMES:
+            values = table[column].to_pylist()
+            for value in EXTREMES[column] * 2:
+                values[random.integers(size)] = value
+            table = table.set_column(place, column, pa.array(values, table[column].type))
         if column not in NEVER_NULL:
             holes = pa.array(np.arange(size), mask=random.random(size) < 0.4 / table.num_columns)
             table = table.set_column(place, column, table[column].take(holes))

@@ -25,6 +25,12 @@ def test_json_changes_only_the_named_parts_of_a_default():
     assert search.space == SEARCH_SPACE | {"num_neurons": Range(4, 16, step=1)}
 
 
+def test_a_mistyped_setting_is_named(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["train-purchase-network", *PATHS, "--spec", '{"epoch": 2}'])
+    assert "unexpected keyword argument 'epoch'" in capsys.readouterr().err
+
+
 def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     paths = ["--source", table_path(tiny_dir, "trial_logs"), "--folder", str(tmp_path)]
