@@ -10,6 +10,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, get_type_hints
 
@@ -95,6 +96,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
     result_path = arguments.pop("save_result")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tabwright").setLevel(logging.INFO)
     result = job(build_session(job.__name__), **arguments)
     table = result.predictions if isinstance(result, Answers) else result
     if isinstance(table, DataFrame):

@@ -21,6 +21,9 @@ from tabwright.runtime import cached
 
 # Rows that the model fits more closely than this all get the same, largest weight.
 _SMALLEST_ERROR = 1e-6
+# A reweighted step still lowers the error at any length below twice its own. Long steps halve
+# the number of passes.
+_STEP_LENGTH = 1.8
 
 
 class Epoch(NamedTuple):
@@ -86,10 +89,11 @@ def _run_pass(shards: Shards, weights: np.ndarray | None) -> tuple[float, float
         return sums
 
     train_error, validation_error, *equations = shards.add_up(sums_of_shard).tolist()
+    solved = _solve(np.reshape(equations, (size, size + 1)))
     return (
         train_error / shards.train_rows,
         validation_error / shards.validation_rows if shards.validation_rows else None,
-        _solve(np.reshape(equations, (size, size + 1))),
+        solved if weights is None else weights + _STEP_LENGTH * (solved - weights),
     )
 
 

@@ -46,24 +46,22 @@ class FeatureRoles:
 
 
 class Scaling(Enum):
-    """The aggregates that give the centre and the unit of a numeric feature."""
+    """The SQL aggregates that give the centre and the unit of a numeric feature."""
 
-    SAMPLE_DEVIATION = ("avg", "stddev_samp")
-    POPULATION_DEVIATION = ("avg", "stddev_pop")
-    MAXIMUM = (None, "max")
+    SAMPLE_DEVIATION = ("avg({})", "stddev_samp({})")
+    POPULATION_DEVIATION = ("avg({})", "stddev_pop({})")
+    MAXIMUM = ("0", "max({})")
 
 
 def fit_scales(train: DataFrame, columns: Sequence[str], scaling: Scaling) -> Scales:
     """The centre and unit of each column's finite values, from one pass; 0 where undefined."""
     if not columns:
         return {}
-    figures = train.select([finite(name).alias(name) for name in columns]).select(
-        [
-            F.struct(*[F.call_function(f, quoted(name)) if f else F.lit(0) for f in scaling.value])
-            for name in columns
-        ]
+    centre, unit = scaling.value
+    figures = train.select([finite(name).alias(name) for name in columns]).selectExpr(
+        *[f"struct({centre.format(quoted(n))}, {unit.format(quoted(n))})" for n in columns]
     )
-    return {name: (c or 0.0, unit or 0.0) for name, (c, unit) in zip(columns, figures.first())}
+    return {name: (row[0] or 0.0, row[1] or 0.0) for name, row in zip(columns, figures.first())}
 
 
 def scaled(scales: Mapping[str, Sequence[float]]) -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tabwright.sources.tables import write_table
 from tabwright.storage import write_document
 
+_log = logging.getLogger(__name__)
+
 
 class Report(NamedTuple):
     """The stored predictions, and for each ``split`` that occurs its ``rows`` and metrics."""
@@ -34,4 +37,5 @@ def store_report(scored: DataFrame, folder: str, **aggregates: Column) -> Report
     by_split = predictions.groupBy("split").agg(F.struct(F.count("*").alias("rows"), *named))
     metrics = {split: figures.asDict() for split, figures in by_split.collect()}
     write_document(scored.sparkSession, f"{folder}/metrics.json", metrics)
+    _log.info("Metrics by split: %s", metrics)
     return Report(predictions, metrics)

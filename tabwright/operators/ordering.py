@@ -83,7 +83,12 @@ def running_totals(
 
 
 def _split_groups(blocks: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """What precedes each piece of a group that spans blocks: at most two rows per block."""
+    """What precedes each piece of a group that spans blocks: at most two rows per block.
+
+    A lone block splits no group, which saves small tables three stages.
+    """
+    if blocks.rdd.getNumPartitions() == 1:
+        blocks = blocks.limit(0)
     pieces = blocks.groupBy("_block", "_group").agg(*[F.sum(a).alias(a) for a in amounts])
     group = Window.partitionBy("_group")
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

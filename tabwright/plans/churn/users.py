@@ -1,8 +1,8 @@
 """Per-user labels and features from the event log.
 
 The log is read twice: once to find each user's first engagement, and once to count what they did
-up to a day after it. Both passes aggregate before they shuffle, so an id that many devices share
-is no burden on any one task.
+up to a day after it. The first pass aggregates before it shuffles, and the second spreads a
+frequent user over many tasks, so an id that many devices share is no burden on any one of them.
 """
 
 from __future__ import annotations
