@@ -13,6 +13,7 @@ from tabwright.runtime import materialize
 from tabwright.sources.tables import load_table, table_path, table_paths
 from tabwright.storage import run_folder
 
+# The search here is a short one; the job defaults to 128 trials.
 SEARCH_BUDGET = 16
 
 

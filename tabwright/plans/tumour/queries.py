@@ -11,8 +11,9 @@ from tabwright.plans.tumour import boosting, linear, samples
 from tabwright.sources.tables import load_table, table_path, table_paths
 from tabwright.storage import run_folder
 
+# The search here is a short one; the job defaults to far more trials and rounds.
 SEARCH_BUDGET = 4
-SEARCH_ROUNDS = 30
+SEARCH_ROUNDS = 20
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
