@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, lengthened until it clashes with none of the ``taken`` column names."""
+    folded = {other.lower() for other in taken}
+    while name.lower() in folded:
+        name += "_"
+    return name
+
+
 def double_sql(value: float) -> str:
     """SQL text for exactly this floating-point number."""
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"

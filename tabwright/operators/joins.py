@@ -1,16 +1,15 @@
-"""Many-to-one joins that stay balanced when a single key holds a large part of the rows."""
+"""Joins to lookup tables that stay balanced when a single key holds a large part of the rows."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tabwright.functions.scalars import quoted, total
-from tabwright.runtime import materialize, shuffle_partitions, small_frame
+from tabwright.functions.scalars import quoted, total, unused_name
+from tabwright.runtime import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 200_000
@@ -23,12 +22,18 @@ _BYTES_PER_FIELD = 16
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach a computed table with one row per key to the many rows of ``facts``.
+    """Compute ``lookup`` once, and attach it to ``facts`` with a :func:`measured_join`."""
+    return measured_join(facts, materialize(lookup), keys, how)
 
-    The lookup is computed once and measured. If it is small it is broadcast and ``facts`` is
-    never shuffled; otherwise the two meet in a :func:`salted_join`.
+
+def measured_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Attach a stored table with one or a few rows per key to the many rows of ``facts``.
+
+    The lookup is measured first. If it is small it is broadcast and ``facts`` is never shuffled;
+    otherwise the two meet in a :func:`salted_join`.
     """
-    lookup = materialize(lookup)
     size = _measured_bytes(lookup)
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
@@ -45,47 +50,44 @@ def salted_join(
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
     hint: str | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left join that deals the rows of frequent keys out to several tasks.
 
-    Each lookup row of a frequent key is repeated once per slice. The slice of a fact row is
-    taken from its input partition, so identical rows spread out too and a retried task makes
-    the same choice. Which keys count as frequent affects the balance only, never the result.
+    Each lookup row of a frequent key is repeated once per slice. The slice of a fact row follows
+    from its input partition and its ``spread_by`` columns, so identical rows spread out too and a
+    retried task makes the same choice. Which keys count as frequent affects the balance only,
+    never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     keys = list(keys)
-    hot = _hot_keys(facts, keys, rows_per_slice)
-    if hot is not None:
-        slices = F.coalesce("_slices", F.lit(1))
-        facts = _with_slice(facts, hot, keys, F.spark_partition_id() % slices)
+    salt = unused_name("_slice", [*facts.columns, *lookup.columns])
+    hot = _hot_keys(facts, keys, rows_per_slice).toDF(salt)
+    if not hot.isEmpty():
+        slices = F.coalesce(F.col(salt)["slices"], F.lit(1))
+        draw = F.spark_partition_id() + (F.hash(*spread_by).cast("long") if spread_by else 0)
+        facts = _with_slice(facts, hot, keys, F.pmod(draw, slices))
         lookup = _with_slice(lookup, hot, keys, F.explode(F.sequence(F.lit(0), slices - 1)))
-        keys.append("_slice")
-    return facts.join(lookup.hint(hint) if hint else lookup, keys, how).drop("_slice")
+        keys.append(salt)
+    return facts.join(lookup.hint(hint) if hint else lookup, keys, how).drop(salt)
 
 
 def _with_slice(side: DataFrame, hot: DataFrame, keys: list[str], number: Column) -> DataFrame:
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    marked = side.join(F.broadcast(hot), same_key, "left")
-    return marked.select(*side.columns, number.alias("_slice"))
+    (salt,) = hot.columns
+    same_key = [F.col(quoted(key)).eqNullSafe(F.col(salt)["key"][key]) for key in keys]
+    return side.join(F.broadcast(hot), same_key, "left").withColumn(salt, number)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame | None:
+def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
     """The most frequent keys, each with the number of slices it needs, judged from a sample."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
     sampled_per_slice = rows_per_slice * fraction
-    counts = facts.select(keys).sample(fraction, seed=0).groupBy(keys).count()
-    frequent = counts.where(F.col("count") > sampled_per_slice).orderBy(F.desc("count"))
-    rows = [
-        (*row[:-1], math.ceil(row[-1] / sampled_per_slice))
-        for row in frequent.limit(MAX_HOT_KEYS).collect()
-    ]
-    if not rows:
-        return None
-    schema = StructType()
-    for key in keys:
-        schema.add(f"_hot_{key}", facts.schema[key].dataType)
-    return small_frame(facts.sparkSession, rows, schema.add("_slices", "integer"))
+    sample = facts.select(F.struct(*map(quoted, keys)).alias("key")).sample(fraction, seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") > sampled_per_slice)
+    slices = F.ceil(F.col("count") / sampled_per_slice).alias("slices")
+    hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return materialize(hottest.select(F.struct("key", slices)))
 
 
 def _measured_bytes(df: DataFrame) -> float:

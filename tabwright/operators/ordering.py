@@ -1,25 +1,23 @@
 """Row numbers and running totals over whole tables, without a table-wide window.
 
 Every operator here cuts the order into blocks, works inside each block, and adds what the
-earlier blocks hold. Only one figure per block ever leaves the executors.
+earlier blocks hold. Nothing but the carry between neighbouring tasks is broadcast unmeasured.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.randomness import Key, Seed, seeded_hash
-from tabwright.runtime import collect_bounded, materialize, shuffle_partitions, small_frame
+from tabwright.operators.joins import measured_join
+from tabwright.runtime import materialize, shuffle_partitions
 
 Order = Sequence[str | Column]
 
-MAX_BLOCKS = 2_000_000
-
 _RANDOM_BLOCKS_PER_TASK = 64
 _MOST_BLOCK_BITS = 15
 
@@ -83,12 +81,7 @@ def running_totals(
 
 
 def _split_groups(blocks: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """What precedes each piece of a group that spans blocks: at most two rows per block.
-
-    A lone block splits no group, which saves small tables three stages.
-    """
-    if blocks.rdd.getNumPartitions() == 1:
-        blocks = blocks.limit(0)
+    """What precedes each piece of a group that spans blocks: at most two rows per block."""
     pieces = blocks.groupBy("_block", "_group").agg(*[F.sum(a).alias(a) for a in amounts])
     group = Window.partitionBy("_group")
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,13 +96,9 @@ def _split_groups(blocks: DataFrame, amounts: Sequence[str]) -> DataFrame:
 
 def _line_up_blocks(df: DataFrame, runs: DataFrame) -> Numbered:
     """Shift each block's consecutive ``_id`` values to follow those of the blocks before it."""
-    blocks = collect_bounded(runs.orderBy("_block"), MAX_BLOCKS, "blocks")
-    starts = list(accumulate((block["_rows"] for block in blocks), initial=0))
-    shifts = [
-        (block.asDict(recursive=True)["_block"], start - block["_first"])
-        for block, start in zip(blocks, starts)
-    ]
-    schema = f"_block {runs.schema['_block'].dataType.simpleString()}, _shift bigint"
-    shifted = df.join(F.broadcast(small_frame(df.sparkSession, shifts, schema)), "_block")
+    totals = materialize(running_totals(materialize(runs), ["_block"], ["_rows"]))
+    shift = F.col("_rows_through") - F.col("_rows") - F.col("_first")
+    shifted = measured_join(df, totals.select("_block", shift.alias("_shift")), ["_block"])
     rows = shifted.withColumn("position", F.col("_id") + F.col("_shift"))
-    return Numbered(rows.drop("_block", "_id", "_shift"), starts[-1])
+    (size,) = totals.select("_rows_total").first() or (0,)
+    return Numbered(rows.drop("_block", "_id", "_shift"), size)
