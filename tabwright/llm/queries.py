@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.decontamination import find_contamination
+from tabwright.llm.embedding_dedup import find_similar_vectors
+from tabwright.llm.extraction import extract_main_text, infer_wrappers
+from tabwright.llm.language import fit_languages, identify_languages
+from tabwright.llm.near_dedup import Likeness, find_near_duplicates
 from tabwright.llm.packing import pack_examples, packing_manifest
+from tabwright.llm.quality import fit_quality, score_quality
 from tabwright.llm.sharding import assign_shards
 from tabwright.llm.texts import digest
 from tabwright.llm.token_store import read_tokens, write_tokens
@@ -15,6 +20,7 @@ from tabwright.sources.tables import table_path
 from tabwright.storage import run_folder
 
 SHARDS = 8
+CLOSE_COPIES = Likeness(words=3, similarity=0.85)
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 
@@ -35,6 +41,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates within its label, and its group."""
+    return find_similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token store, and report each document as it reads back."""
     folder = run_folder(spark, "tokens")
@@ -64,6 +75,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, from a model that the corpus trains without labels."""
+    documents = _table(spark, data_dir, "documents")
+    return score_quality(documents, fit_quality(documents)).select("doc_id", "quality", "kept")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into training sequences, and report where each piece of it lies."""
     encoder = TextEncoder(spark, tokenizer_path(PACKING_TOKENIZER))
@@ -71,5 +88,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(sequences).drop("token_ids")
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of close copies that each document belongs to."""
+    return find_near_duplicates(_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document. A fixed quarter is held out from learning, to judge it by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    predicted = identify_languages(documents, fit_languages(documents.where(~F.col("held_out"))))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the template around it."""
+    pages = _table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, infer_wrappers(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

@@ -33,6 +33,10 @@ class Words:
         """A 64-bit hash of each word, the same in every batch."""
         return hash_strings(self.vocabulary)[self.codes]
 
+    def echoes(self) -> np.ndarray:
+        """For each word, whether the next word of its text is the same."""
+        return (self.codes == np.roll(self.codes, -1)) & (self.room() > 1)
+
     def room(self) -> np.ndarray:
         """For each word, how many words its text has from there on."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.codes))
