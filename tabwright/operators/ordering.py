@@ -6,7 +6,7 @@ earlier blocks hold. Nothing but the carry between neighbouring tasks is broadca
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,11 +35,16 @@ def number_in_order(df: DataFrame, order: Order) -> Numbered:
     return number_as_stored(blocks, F.spark_partition_id())
 
 
-def number_as_stored(df: DataFrame, block: Column) -> Numbered:
-    """Number rows by ``block`` and then as they come. A block is one run in one partition."""
+def number_as_stored(
+    df: DataFrame, block: Column, rank: Callable[[Column], Column] = lambda block: block
+) -> Numbered:
+    """Number rows by ``rank(block)``, then ``block``, then as they come.
+
+    A block is one run of rows in one partition.
+    """
     marked = materialize(df.withColumns({"_block": block, "_id": F.monotonically_increasing_id()}))
     runs = marked.groupBy("_block").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-    return _line_up_blocks(marked, runs)
+    return _line_up_blocks(marked, runs, rank(F.col("_block")))
 
 
 def number_at_random(df: DataFrame, key: Key, seed: Seed, strata: Sequence[str] = ()) -> Numbered:
@@ -54,7 +59,7 @@ def number_at_random(df: DataFrame, key: Key, seed: Seed, strata: Sequence[str]
     drawn = df.withColumns({"_draw": draw, "_block": stratum + F.shiftright(draw, 64 - bits)})
     runs = drawn.groupBy("_block").agg(F.count("*").alias("_rows"), F.lit(1).alias("_first"))
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy("_draw", *key))
-    return _line_up_blocks(drawn.withColumn("_id", in_block).drop("_draw"), runs)
+    return _line_up_blocks(drawn.withColumn("_id", in_block).drop("_draw"), runs, F.col("_block"))
 
 
 def running_totals(
@@ -94,11 +99,12 @@ def _split_groups(blocks: DataFrame, amounts: Sequence[str]) -> DataFrame:
     ).where(F.col("_pieces") > 1)
 
 
-def _line_up_blocks(df: DataFrame, runs: DataFrame) -> Numbered:
+def _line_up_blocks(df: DataFrame, runs: DataFrame, rank: Column) -> Numbered:
     """Shift each block's consecutive ``_id`` values to follow those of the blocks before it."""
-    totals = materialize(running_totals(materialize(runs), ["_block"], ["_rows"]))
+    ranked = materialize(runs.withColumn("_rank", rank).withColumnRenamed("_block", "_run"))
+    totals = materialize(running_totals(ranked, ["_rank", "_run"], ["_rows"]))
     shift = F.col("_rows_through") - F.col("_rows") - F.col("_first")
-    shifted = measured_join(df, totals.select("_block", shift.alias("_shift")), ["_block"])
+    shifted = measured_join(df, totals.select("_run", shift).toDF("_block", "_shift"), ["_block"])
     rows = shifted.withColumn("position", F.col("_id") + F.col("_shift"))
     (size,) = totals.select("_rows_total").first() or (0,)
     return Numbered(rows.drop("_block", "_id", "_shift"), size)

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tabwright.functions.scalars import quoted
 from tabwright.operators.ordering import Numbered, Order, number_as_stored
 from tabwright.runtime import materialize, parallel_map
 from tabwright.storage import claim_output
 
 # A quote inside a field is doubled, as in RFC 4180, and no other character escapes anything.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_NUMBER_WIDTH = 20
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
@@ -33,26 +35,37 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    header: bool = True,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read CSV files, and fail on a header or a row that does not fit the schema.
 
-    Without a schema, types are inferred. Text may span lines, so a file with text columns is read
-    by a single task, and if it has no header, its lines must end with a bare line feed.
+    Without a schema, types are inferred. Declare ``single_line`` if no text holds a line break:
+    large files are then split over tasks. Otherwise a file with text columns is read by a single
+    task, and if it has no header, its lines must end with a bare line feed.
     """
     reader = spark.read.options(header=header, mode="FAILFAST", **_QUOTING)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if any(isinstance(field.dataType, StringType) for field in struct):
+    if _text_columns(struct):
         # Naming a null marker that never occurs keeps "" apart from null.
-        reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
-        if not header:
+        reader = reader.options(multiLine=not single_line, nullValue=uuid.uuid4().hex)
+        if not (header or single_line):
             # Spark would take the first line break it meets, even inside a text, as the line end.
             reader = reader.option("lineSep", "\n")
     return reader.csv(path, schema=struct, enforceSchema=False)
 
 
+def fits_single_lines(df: DataFrame) -> bool:
+    """Whether no text in ``df`` holds a line break, so that its CSV has one line for each row."""
+    texts = F.concat_ws("", *map(quoted, _text_columns(df.schema)))
+    return df.where(texts.rlike(r"[\r\n]")).isEmpty()
+
+
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
     """Store one JSON object per row, with nulls spelled out, and return what was stored."""
     df.write.mode("overwrite").json(claim_output(df.sparkSession, path), ignoreNullFields=False)
@@ -67,14 +80,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_in_file_order(scan: DataFrame) -> Numbered:
-    """Number the rows of a file scan by file and by place in it; ``part9`` precedes ``part10``."""
-    path = F.col("_metadata.file_path")
-    file_split = F.struct(
-        F.length(path).alias("length"),
-        path.alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-    )
-    return number_as_stored(scan, file_split)
+    """Number the rows of a file scan by path and by place in the file.
+
+    Runs of digits in a path compare as numbers, so ``part9`` precedes ``part10``.
+    """
+    file_split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return number_as_stored(scan, file_split, lambda split: _natural_key(split["file_path"]))
 
 
 def write_aligned_csv(df: DataFrame, order: Order, outputs: Mapping[str, Sequence[str]]) -> None:
@@ -89,3 +100,13 @@ def pair_by_position(features: DataFrame, labels: DataFrame) -> DataFrame:
     if left.size != right.size:
         raise ValueError(f"Cannot pair {left.size} feature rows with {right.size} label rows.")
     return left.rows.join(right.rows, "position").drop("position")
+
+
+def _text_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, StringType)]
+
+
+def _natural_key(path: Column) -> Column:
+    """The path with every run of digits padded to the same width."""
+    padded = F.regexp_replace(path, "([0-9]+)", "0" * _NUMBER_WIDTH + "$1")
+    return F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")

@@ -21,6 +21,18 @@ def test_every_text_survives_csv(spark, tmp_path, header):
     assert rows_of(text_files.read_csv(spark, str(tmp_path), df.schema, header)) == rows_of(df)
 
 
+def test_a_single_line_file_with_texts_is_read_by_several_tasks(spark, tmp_path):
+    rows = [(text, number) for number, text in enumerate(AWKWARD_TEXTS[:-1] * 20)]
+    df = spark.createDataFrame(rows, "text string, number long").coalesce(1)
+    one_line = df.where(~df.text.contains("\n").eqNullSafe(True))
+    assert text_files.fits_single_lines(one_line) and not text_files.fits_single_lines(df)
+    text_files.write_csv(one_line, str(tmp_path))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        read = text_files.read_csv(spark, str(tmp_path), df.schema, single_line=True)
+        assert read.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert rows_of(read) == rows_of(one_line)
+
+
 def test_every_text_survives_json_lines(spark, tmp_path):
     df = spark.createDataFrame([(text,) for text in AWKWARD_TEXTS], "text string")
     assert rows_of(text_files.write_json_lines(df, str(tmp_path))) == rows_of(df)
@@ -67,6 +79,16 @@ def test_positions_hold_across_files_splits_and_byte_order_marks(spark, tmp_path
     assert rows_of(paired) == [(n, n) for n in range(1200)]
 
 
+def test_files_pair_up_whatever_the_length_of_their_names(spark, tmp_path):
+    names = {"x": ["00_north", "01_east", "2_far_south", "10_w"], "y": ["00", "01", "02", "10"]}
+    for column, files in names.items():
+        (tmp_path / column).mkdir()
+        for number, name in enumerate(files):
+            (tmp_path / column / f"{name}.csv").write_text(f"{column}\n{number}\n")
+    scans = [text_files.read_csv(spark, f"{tmp_path}/{name}", f"{name} int") for name in names]
+    assert rows_of(text_files.pair_by_position(*scans)) == [(n, n) for n in range(4)]
+
+
 def test_files_of_different_length_cannot_be_paired(spark, tmp_path):
     (tmp_path / "x.csv").write_text("x\n1\n2\n")
     (tmp_path / "y.csv").write_text("y\n1\n")
