@@ -22,13 +22,16 @@ from tabwright.plans.churn.streams import serve_churn_requests, track_users
 from tabwright.plans.cover.boosting import serve_cover_trees, train_cover_model
 from tabwright.plans.cover.cells import bin_cover_features
 from tabwright.plans.cover.linear import serve_cover_requests
+from tabwright.plans.curves.boosting import trace_boosting
 from tabwright.plans.fuel import networks as fuel_networks
+from tabwright.plans.fuel.batch_scoring import score_standardized_cars
 from tabwright.plans.fuel.linear import serve_fuel_requests
 from tabwright.plans.fuel.records import explore_fuel_records, ingest_fuel_records
 from tabwright.plans.images import photos
 from tabwright.plans.penguins import species
 from tabwright.plans.purchase import logistic as purchase_logistic
 from tabwright.plans.purchase import networks as purchase_networks
+from tabwright.plans.purchase.reports import rank_buyers, read_buyer_ranking, report_sessions
 from tabwright.plans.requests.jobs import unpack_requests
 from tabwright.plans.trials.jobs import gate_releases, normalize_histories
 from tabwright.plans.tumour import boosting as tumour_boosting
@@ -57,6 +60,9 @@ JOBS: tuple[Callable[..., Any], ...] = (
     purchase_networks.search_purchase_network,
     purchase_networks.explain_purchase_network,
     purchase_networks.serve_purchase_network,
+    report_sessions,
+    rank_buyers,
+    read_buyer_ranking,
     ingest_fuel_records,
     explore_fuel_records,
     fuel_networks.train_fuel_network,
@@ -64,6 +70,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     fuel_networks.compare_fuel_models,
     fuel_networks.serve_fuel_network,
     serve_fuel_requests,
+    score_standardized_cars,
     bin_cover_features,
     train_cover_model,
     serve_cover_trees,
@@ -73,6 +80,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     tumour_boosting.search_tumour_model,
     tumour_boosting.serve_tumour_trees,
     serve_tumour_requests,
+    trace_boosting,
     species.index_species,
     species.train_species_forest,
     species.species_out_of_bag_curve,

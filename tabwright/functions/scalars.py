@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add
@@ -36,6 +37,18 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def looked_up(key: Column, table: Mapping[str, Any], value_type: str) -> Column:
+    """The value that a constant table has for a text, or null.
+
+    Spark searches a map from its start, so the table is hashed into many maps of a few entries.
+    """
+    buckets = [{} for _ in range(len(table) // 4 + 1)]
+    for text, value in table.items():
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+    bucket = (F.crc32(key) % len(buckets)).cast("int")
+    return constant(buckets, f"array<map<string,{value_type}>>")[bucket][key]
+
+
 def computed_once(**columns: Column) -> Column:
     """Add costly columns in a way that Spark evaluates only once per row.
 

@@ -13,12 +13,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.randomness import Key
 from tabwright.ml.encoders import FeatureEncoder
 from tabwright.ml.linear import LinearModel
-from tabwright.ml.shards import Block, Shards, build_shards
+from tabwright.ml.shards import Block, Shards, shards_in_place
 from tabwright.runtime import cached
 
+CONVERGED = 1e-5
+
 # Rows that the model fits more closely than this all get the same, largest weight.
 _SMALLEST_ERROR = 1e-6
 # A reweighted step still lowers the error at any length below twice its own. Long steps halve
@@ -45,33 +46,39 @@ def fit_absolute_error(
     df: DataFrame,
     label: str,
     features: Sequence[str],
-    key: Key,
     is_validation: Column | None = None,
     epochs: int = 100,
-    tolerance: float = 1e-5,
+    tolerance: float | None = None,
 ) -> AbsoluteErrorFit:
-    """Fit ``label`` from complete rows, starting from least squares.
+    """Fit ``label`` from complete rows, starting from least squares. No row is shuffled.
 
-    A step is taken only if it lowers the training error by the share ``tolerance``. After the
-    first refused step every epoch would refuse the same one, so the rest need no pass.
+    Every epoch tries one step on all rows. A step that would raise the training error is not taken,
+    and the next epoch tries half of it. With a ``tolerance``, the fit ends at the first epoch that
+    lowers the error by less than that share.
     """
     held_out = F.lit(False) if is_validation is None else is_validation
     rows = df.withColumn("split", F.when(held_out, "validation").otherwise("train"))
-    encoded = FeatureEncoder.unscaled(features).transform(rows)
-    shards = build_shards(encoded, label, key, precision=np.float64)
-    history = []
+    shards = shards_in_place(FeatureEncoder.unscaled(features).transform(rows), label)
+    history: list[Epoch] = []
     if shards.train_rows == 0:
         return AbsoluteErrorFit(0, history)
 
     with cached(shards.blocks):
-        *_, weights = _run_pass(shards, None)
+        *_, tried = _run_pass(shards, None)
+        kept, lowest = tried, np.inf
         while len(history) < epochs:
-            model = LinearModel(float(weights[0]), dict(zip(features, weights[1:].tolist())))
-            train_mae, validation_mae, weights = _run_pass(shards, weights)
-            if history and train_mae >= history[-1].train_mae * (1 - tolerance):
+            train_mae, validation_mae, following = _run_pass(shards, tried)
+            if train_mae <= lowest:
+                model = LinearModel(float(tried[0]), dict(zip(features, tried[1:].tolist())))
+                history.append(Epoch(model, train_mae, validation_mae))
+                kept, tried = tried, following
+            else:
+                history.append(history[-1])
+                tried = (kept + tried) / 2
+            if tolerance is not None and train_mae >= lowest * (1 - tolerance):
                 break
-            history.append(Epoch(model, train_mae, validation_mae))
-    return AbsoluteErrorFit(shards.train_rows, history + history[-1:] * (epochs - len(history)))
+            lowest = history[-1].train_mae
+    return AbsoluteErrorFit(shards.train_rows, history)
 
 
 def _run_pass(shards: Shards, weights: np.ndarray | None) -> tuple[float, float | None, np.ndarray]:

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabwright.functions.scalars import constant, finite, quoted
+from tabwright.functions.scalars import finite, looked_up, quoted
 from tabwright.ml.stages import FittedStage
-from tabwright.runtime import side_by_side
+from tabwright.runtime import collect_bounded, side_by_side
+
+MAX_DENSE_CATEGORIES = 1000
 
 Scales = dict[str, tuple[float, float]]
 Vocabularies = dict[str, list[str]]
@@ -98,11 +100,21 @@ def fit_vocabularies(train: DataFrame, columns: Sequence[str], size: int) -> Voc
     return vocabularies
 
 
+def full_vocabularies(train: DataFrame, columns: Sequence[str], limit: int) -> Vocabularies:
+    """All values of each column, most frequent first. Over ``limit`` in all are an error."""
+    vocabularies = {name: [] for name in columns}
+    if columns:
+        counts = category_counts(train, columns).where(F.col("category").isNotNull())
+        found = collect_bounded(counts, limit, f"categories in {', '.join(columns)}")
+        for row in sorted(found, key=lambda row: (-row.row_count, row.category)):
+            vocabularies[row.feature].append(row.category)
+    return vocabularies
+
+
 def slot_of(name: str, vocabulary: Sequence[str]) -> Column:
     """A value's place in the vocabulary, from 1. Slot 0 takes null, rare and unseen values."""
-    words = constant(list(vocabulary), "array<string>")
-    place = F.array_position(words, F.col(quoted(name)).cast("string"))
-    return F.coalesce(place, F.lit(0)).cast("int")
+    slots = {word: slot for slot, word in enumerate(vocabulary, start=1)}
+    return F.coalesce(looked_up(F.col(quoted(name)).cast("string"), slots, "int"), F.lit(0))
 
 
 class FeatureEncoder(FittedStage):
@@ -166,6 +178,17 @@ def fit_encoder(
     return FeatureEncoder.of(scales, vocabularies, slots)
 
 
+def fit_full_encoder(train: DataFrame, roles: FeatureRoles) -> FeatureEncoder:
+    """An encoder that gives every category a slot, for up to ``MAX_DENSE_CATEGORIES`` of them."""
+    scales, vocabularies = side_by_side(
+        train.sparkSession,
+        lambda: fit_scales(train, roles.numeric, Scaling.POPULATION_DEVIATION),
+        lambda: full_vocabularies(train, roles.categorical, MAX_DENSE_CATEGORIES),
+    )
+    slots = 1 + max(map(len, vocabularies.values()), default=0)
+    return FeatureEncoder.of(scales, vocabularies, slots)
+
+
 def bin_encoder(lowest_values: Mapping[str, Sequence[float]], suffix: str = "_bin") -> Bucketizer:
     """A stage that numbers each feature's bins, given the lowest value in each of them.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
 from tabwright.functions.probability import sigmoid
-from tabwright.functions.scalars import constant, double_sql, flag, quoted, total
+from tabwright.functions.scalars import double_sql, flag, looked_up, quoted, total
 from tabwright.ml.stages import as_lists, as_matrix
 from tabwright.runtime import collect_bounded, small_frame
 from tabwright.sources.schemas import MODEL_WEIGHTS
@@ -43,8 +43,8 @@ class LinearModel:
         if feature in self._numeric_in(schema):
             return F.expr(self._product_sql(feature, schema))
         if feature in self._categorical_in(schema):
-            weights = constant(self.categories[feature], "map<string,double>")
-            return F.coalesce(weights[F.col(quoted(feature))], F.lit(0.0))
+            weight = looked_up(F.col(quoted(feature)), self.categories[feature], "double")
+            return F.coalesce(weight, F.lit(0.0))
         return F.lit(0.0)
 
     def score(self, schema: StructType) -> Column:

@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import finite
-from tabwright.ml.encoders import FeatureRoles, Vocabularies, fit_vocabularies, slot_of
-from tabwright.ml.linear import LinearModel
+from tabwright.ml.encoders import FeatureRoles, Vocabularies, full_vocabularies, slot_of
+from tabwright.ml.linear import MAX_WEIGHTS, LinearModel
 from tabwright.ml.stages import nominal
 
-# Rarer categories of a feature share the base level with null and unseen ones.
-MAX_CATEGORIES = 1000
-
 
 def fit_logistic(
     train: DataFrame,
@@ -29,14 +26,15 @@ def fit_logistic(
 
     ``penalty`` is a ridge penalty on standardised weights. It is counted in rows, so it steadies
     small tables and fades on large ones. ``weight`` names a column of row counts. Unless both
-    labels occur, the model is a constant.
+    labels occur, the model is a constant. Every category gets a weight, and a model that would
+    need more than ``MAX_WEIGHTS`` is an error.
     """
     rows = F.col(weight) if weight else F.lit(1)
     size, positives = (n or 0 for n in train.agg(F.sum(rows), F.sum(rows * F.col(label))).first())
     if positives in (0, size):
         return LinearModel(intercept=math.log((positives + 0.5) / (size - positives + 0.5)))
 
-    found = fit_vocabularies(train, roles.categorical, MAX_CATEGORIES)
+    found = full_vocabularies(train, roles.categorical, MAX_WEIGHTS - len(roles.numeric) - 1)
     vocabularies = {name: words for name, words in found.items() if words}
     design = _design_matrix(train.withColumn("_rows", rows), roles.numeric, vocabularies)
     fitted = LogisticRegression(

@@ -1,9 +1,8 @@
-"""Fixed-length colour features of PNG images, computed where the bytes lie."""
+"""Fixed-length colour features of images, computed where the pixels lie."""
 
 from __future__ import annotations
 
-import struct
-import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,68 +13,35 @@ _GRID = 3
 _COLOUR_LEVELS = 4
 FEATURE_COUNT = 3 * _GRID**2 + _COLOUR_LEVELS**3
 
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# Bytes per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
-_PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-_PALETTE = 3
+# From a file's bytes to its 8-bit RGB pixels by row and column, or to None if it is no image.
+Decoder = Callable[[bytes], np.ndarray | None]
 
 
 def colour_features(image: Column) -> Column:
-    """Mean colours on a coarse grid, then a colour histogram; null if the file is unreadable."""
+    """Mean colours on a coarse grid, then a colour histogram, of an image that Spark decoded."""
 
     @F.arrow_udf("array<double>")
-    def describe_images(files: pa.Array) -> pa.Array:
-        decoded = (decode_png(data.as_py() or b"") for data in files)
-        features = [None if pixels is None else _describe(pixels) for pixels in decoded]
+    def describe_images(heights: pa.Array, widths: pa.Array, data: pa.Array) -> pa.Array:
+        features = []
+        for height, width, values in zip(heights.to_pylist(), widths.to_pylist(), data):
+            pixels = np.frombuffer(values.as_buffer(), np.uint8).reshape(height, width, -1)
+            # Spark gives one grey channel, or blue, green and red with or without alpha.
+            features.append(_describe(pixels[..., [2, 1, 0] if pixels.shape[2] > 1 else [0] * 3]))
         return pa.array(features, pa.list_(pa.float64()))
 
-    return describe_images(image)
-
-
-def decode_png(data: bytes) -> np.ndarray | None:
-    """The RGB pixels of an 8-bit PNG without interlacing; ``None`` for anything else."""
-    if not data.startswith(_PNG_SIGNATURE):
-        return None
-    try:
-        chunks = _chunks(data)
-        width, height, depth, kind, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if depth != 8 or interlaced or not width * height:
-            return None
-        channels = _PNG_CHANNELS[kind]
-        stride = 1 + width * channels
-        raw = zlib.decompressobj().decompress(chunks[b"IDAT"], height * stride)
-        lines = np.frombuffer(raw, np.uint8).reshape(height, stride)
-        pixels = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, channels))
-        if kind == _PALETTE:
-            return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[..., 0]]
-        return pixels[..., :3] if channels >= 3 else pixels[..., [0, 0, 0]]
-    except (LookupError, ValueError, OverflowError, struct.error, zlib.error):
-        return None
+    return describe_images(image["height"], image["width"], image["data"])
 
 
-def _chunks(data: bytes) -> dict[bytes, bytearray]:
-    chunks, start = {}, len(_PNG_SIGNATURE)
-    while start < len(data):
-        length, name = struct.unpack_from(">I4s", data, start)
-        chunks.setdefault(name, bytearray()).extend(data[start + 8 : start + 8 + length])
-        start += length + 12
-    return chunks
+def decoded_colour_features(file_bytes: Column, decoder: Decoder) -> Column:
+    """:func:`colour_features` through a caller's own decoder; null where it finds no image."""
 
+    @F.arrow_udf("array<double>")
+    def describe_files(files: pa.Array) -> pa.Array:
+        decoded = (decoder(data.as_py() or b"") for data in files)
+        features = [None if pixels is None else _describe(pixels) for pixels in decoded]
+        return pa.array(features, pa.list_(pa.float64()))
 
-def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Undo PNG's prediction from the left and upper neighbours, one anti-diagonal at a time."""
-    if not filters.any():
-        return residuals
-    height, width, channels = residuals.shape
-    padded = np.zeros((height + 1, width + 1, channels), np.int16)
-    for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, up, corner = near = np.array([padded[y + 1, x], padded[y, x + 1], padded[y, x]])
-        paeth = np.abs(left + up - corner - near).argmin(axis=0).choose(near)
-        guess = filters[y, None].choose([0, left, up, (left + up) // 2, paeth])
-        padded[y + 1, x + 1] = (residuals[y, x] + guess) % 256
-    return padded[1:, 1:].astype(np.uint8)
+    return describe_files(file_bytes)
 
 
 def _describe(pixels: np.ndarray) -> np.ndarray:

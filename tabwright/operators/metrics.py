@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +69,18 @@ def roc_auc(
     return levels.groupBy(*groups).agg(area.alias("roc_auc"))
 
 
+def confusion_counts(scored: DataFrame, label: str, prediction: str) -> DataFrame:
+    """``row_count`` for every ``actual`` and ``predicted`` class that occur together."""
+    cells = scored.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted"))
+    return cells.agg(F.count("*").alias("row_count"))
+
+
 def confusion_matrix(scored: DataFrame, label: str, prediction: str, classes: int) -> DataFrame:
-    """``row_count`` for every ``actual`` and ``predicted`` class, zeros included."""
-    counts = scored.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
-        F.count("*").alias("row_count")
+    """:func:`confusion_counts` with the zeros filled in, for a handful of ``classes``."""
+    layout = scored.sparkSession.range(0, classes**2, numPartitions=1).selectExpr(
+        f"int(id div {classes:d}) AS actual", f"int(id % {classes:d}) AS predicted"
     )
-    cells = product(range(classes), repeat=2)
-    layout = small_frame(scored.sparkSession, cells, "actual int, predicted int")
+    counts = confusion_counts(scored, label, prediction)
     return layout.join(counts, ["actual", "predicted"], "left").fillna(0, "row_count")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import constant
@@ -17,16 +17,17 @@ from tabwright.operators.drift import WINDOW_KEYS, TrainingBins, Windows
 from tabwright.plans.churn.models import MODEL_NAME
 from tabwright.plans.churn.streams import ENDPOINT, churn_instances
 from tabwright.plans.churn.users import SERVED_FEATURES, training_set
-from tabwright.runtime import cached, materialize, side_by_side
+from tabwright.runtime import cached, collect_bounded, materialize, side_by_side
 from tabwright.sources.requests import readable
 from tabwright.sources.schemas import APP_EVENTS
 from tabwright.sources.tables import read_source, write_table
 from tabwright.storage import read_document, write_document
 from tabwright.streaming.keyed_table import KeyedTable
 from tabwright.streaming.requests import request_stream
-from tabwright.streaming.runner import StreamOptions, run_stream
+from tabwright.streaming.runner import StreamOptions
 
 DISTANCES = "window_start timestamp, feature string, check_name string, distance double"
+MAX_WINDOWS_PER_BATCH = 100_000
 
 
 @dataclass(frozen=True)
@@ -86,12 +87,13 @@ def profile_churn_requests(
     baseline = _StoredBaseline(spark, events, folder, settings)
     bins, counts = baseline.bins(), _count_table(spark, folder)
 
-    def count_batch(requests: DataFrame, batch_id: int) -> None:
-        instances = readable(churn_instances(requests))
-        counts.add(drift.bin_counts(instances, settings.windows, bins), batch_id)
+    def count_batch(parsed: DataFrame, batch_id: int) -> None:
+        amounts = materialize(drift.bin_counts(readable(parsed), settings.windows, bins))
+        starts = _window_starts(amounts, F.col("window_start"))
+        counts.add(amounts, batch_id, _in_windows(starts))
 
-    requests = request_stream(spark, source, ENDPOINT, options)
-    run_stream(spark, requests.writeStream.foreachBatch(count_batch), folder, options)
+    instances = request_stream(spark, source, ENDPOINT, churn_instances, options)
+    instances.run(count_batch, folder, options)
     return counts.read()
 
 
@@ -112,8 +114,8 @@ def monitor_churn_requests(
     baseline = _StoredBaseline(spark, events, folder, settings)
     model = load_model(spark, weights, MODEL_NAME)
     monitor = _Monitor(spark, folder, settings, baseline.bins(), baseline.attributions(model))
-    instances = churn_instances(request_stream(spark, source, ENDPOINT, options))
-    run_stream(spark, instances.writeStream.foreachBatch(monitor.take_batch), folder, options)
+    instances = request_stream(spark, source, ENDPOINT, churn_instances, options)
+    instances.run(monitor.take_batch, folder, options)
     return monitor.alerts.read()
 
 
@@ -182,32 +184,33 @@ class _Monitor:
 
     def take_batch(self, parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
-            start = F.unix_seconds(self._settings.windows.start())
-            first, last = parsed.agg(F.min(start), F.max(start)).first()
-            self._add_instances(parsed, batch_id)
-        reach = F.lit(last).cast("bigint") + self._settings.interval_seconds
-        affected = F.unix_seconds("window_start").between(F.lit(first), reach)
-        checked = materialize(self._all_checks().where(affected))
+            starts = _window_starts(parsed, self._settings.windows.start())
+            self._add_instances(parsed, batch_id, _in_windows(starts))
+        step = self._settings.interval_seconds
+        affected = starts | {start + step for start in starts}
+        compared = affected | {start - step for start in starts}
+        checked = materialize(self._checks(_in_windows(compared)).where(_in_windows(affected)))
         side_by_side(
             self._spark,
             lambda: self.distances.upsert(checked, batch_id),
             lambda: self.alerts.upsert(checked, batch_id, remove=~F.col("alert")),
         )
 
-    def _add_instances(self, parsed: DataFrame, batch_id: int) -> None:
+    def _add_instances(self, parsed: DataFrame, batch_id: int, within: Column) -> None:
         instances, windows = readable(parsed), self._settings.windows
         rejects = parsed.select("request_id", "instance_index", "reason").dropna(subset="reason")
+        counts = drift.bin_counts(instances, windows, self._bins)
         sums = self._attributions.window_sums(instances, self._settings)
         side_by_side(
             self._spark,
             lambda: write_table(rejects, f"{self._folder}/rejects/batch={batch_id}"),
-            lambda: self.counts.add(drift.bin_counts(instances, windows, self._bins), batch_id),
-            lambda: self.sums.add(sums, batch_id),
+            lambda: self.counts.add(counts, batch_id, within),
+            lambda: self.sums.add(sums, batch_id, within),
         )
 
-    def _all_checks(self) -> DataFrame:
-        counts = self.counts.read()
-        sums = self.sums.read()
+    def _checks(self, within: Column) -> DataFrame:
+        counts = self.counts.read().where(within)
+        sums = self.sums.read().where(within)
         windows = self._settings.windows
         checks = {
             "feature_skew": drift.feature_skew(counts, self._bins),
@@ -224,5 +227,16 @@ class _Monitor:
         return reduce(DataFrame.union, named)
 
 
+def _window_starts(rows: DataFrame, start: Column) -> set[int]:
+    """The windows that a batch touches, by the second at which they start."""
+    seconds = rows.select(F.unix_seconds(start)).distinct()
+    return {second for (second,) in collect_bounded(seconds, MAX_WINDOWS_PER_BATCH, "windows")}
+
+
+def _in_windows(starts: set[int]) -> Column:
+    listed = ", ".join(f"timestamp_seconds({start:d})" for start in sorted(starts))
+    return F.expr(f"window_start IN ({listed})") if starts else F.lit(False)
+
+
 def _count_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/bin_counts", drift.BIN_COUNTS, [*WINDOW_KEYS, "bin"])

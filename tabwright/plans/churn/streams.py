@@ -55,7 +55,7 @@ def serve_churn_requests(
     model = load_model(spark, weights, MODEL_NAME)
     model.require_inputs(SERVED_FEATURES.names)
     return answer_instances(
-        churn_instances(request_stream(spark, source, ENDPOINT, options)),
+        request_stream(spark, source, ENDPOINT, churn_instances, options),
         lambda instances: model.classify(instances, PREDICTION),
         [USER, "logit", "probability", PREDICTION],
         folder,

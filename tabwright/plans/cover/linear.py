@@ -13,7 +13,7 @@ from tabwright.operators.metrics import accuracy
 from tabwright.plans.cover.cells import KEY, LABEL
 from tabwright.sources.requests import positional_instances
 from tabwright.sources.schemas import COVER_FEATURES
-from tabwright.streaming.requests import Answers, answer_instances, request_stream
+from tabwright.streaming.requests import Answers, RequestStream, answer_instances, request_stream
 from tabwright.streaming.runner import StreamOptions
 
 ENDPOINT = "cover"
@@ -35,10 +35,13 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
-def cell_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
+def cell_stream(spark: SparkSession, source: str, options: StreamOptions) -> RequestStream:
     """The cells in cover requests, each a list of its id and its features."""
-    requests = request_stream(spark, source, ENDPOINT, options)
-    return positional_instances(requests, [*KEY, *COVER_FEATURES])
+
+    def parse(requests: DataFrame) -> DataFrame:
+        return positional_instances(requests, [*KEY, *COVER_FEATURES])
+
+    return request_stream(spark, source, ENDPOINT, parse, options)
 
 
 def serve_cover_requests(

@@ -90,3 +90,16 @@ FROM (
 FUEL_REQUEST_SCORES = f"""
 SELECT request_id, logit AS predicted_mpg FROM ({linear_scores(_REQUESTED_CARS, "fuel", FEATURES)})
 """
+
+_STANDARDIZED_CARS = f"""
+WITH cars AS MATERIALIZED ({_CARS})
+SELECT line_id, {_STANDARDIZED}
+FROM (
+    SELECT *, (origin = 1)::INT AS usa, (origin = 2)::INT AS europe, (origin = 3)::INT AS japan
+    FROM (SELECT * EXCLUDE (mpg) FROM ({FUEL_RECORDS})) WHERE COLUMNS(*) IS NOT NULL
+)
+"""
+STANDARDIZED_CAR_SCORES = f"""
+SELECT line_id, [{", ".join(FEATURES)}] AS features, logit AS predicted_mpg
+FROM ({linear_scores(_STANDARDIZED_CARS, "fuel", FEATURES)})
+"""

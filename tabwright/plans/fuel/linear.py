@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import recode
-from tabwright.ml.absolute_error import fit_absolute_error
+from tabwright.ml.absolute_error import CONVERGED, fit_absolute_error
 from tabwright.ml.encoders import scaled
 from tabwright.ml.linear import INTERCEPT, LinearModel, load_model
 from tabwright.operators.distributions import histograms
@@ -15,7 +15,7 @@ from tabwright.plans.fuel.preparation import read_scales
 from tabwright.plans.fuel.records import FEATURES, KEY, LABEL, MEASURES, REGIONS, with_region_flags
 from tabwright.runtime import materialize, small_frame
 from tabwright.sources.requests import flat_instances
-from tabwright.streaming.requests import Answers, answer_instances, request_stream
+from tabwright.streaming.requests import Answers, RequestStream, answer_instances, request_stream
 from tabwright.streaming.runner import StreamOptions
 
 ENDPOINT = "fuel"
@@ -24,7 +24,7 @@ MODEL_NAME = "fuel"
 
 def robust_coefficients(cars: DataFrame) -> DataFrame:
     """The weights, in each feature's own units, that predict mpg with least absolute error."""
-    train_rows, epochs = fit_absolute_error(cars, LABEL, FEATURES, KEY)
+    train_rows, epochs = fit_absolute_error(cars, LABEL, FEATURES, tolerance=CONVERGED)
     rows = [
         (feature, coefficient, train_rows, last.train_mae)
         for last in epochs[-1:]
@@ -37,7 +37,7 @@ def robust_coefficients(cars: DataFrame) -> DataFrame:
 def learning_curve(cars: DataFrame, feature: str = "horsepower", epochs: int = 100) -> DataFrame:
     """A one-feature model and its errors after each epoch; the last fifth of cars validates."""
     rows = split_tail(cars.select(*KEY, feature, LABEL), KEY)
-    fit = fit_absolute_error(rows, LABEL, [feature], KEY, F.col("is_validation"), epochs)
+    fit = fit_absolute_error(rows, LABEL, [feature], F.col("is_validation"), epochs)
     curve = [
         (number, model.intercept, model.slopes[feature], train_mae, validation_mae)
         for number, (model, train_mae, validation_mae) in enumerate(fit.epochs)
@@ -52,11 +52,15 @@ def residual_histogram(cars: DataFrame, model: LinearModel, bins: int = 25) -> D
     return histograms(materialize(residuals), ["residual"], bins).drop("feature")
 
 
-def car_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
+def car_stream(spark: SparkSession, source: str, options: StreamOptions) -> RequestStream:
     """The cars in fuel requests, each a flat list of six measures and a region name."""
-    cars = flat_instances(request_stream(spark, source, ENDPOINT, options), MEASURES, "region")
-    codes = {region: code for code, region in REGIONS.items()}
-    return with_region_flags(cars.withColumn("origin", recode(F.col("region"), codes)))
+
+    def parse(requests: DataFrame) -> DataFrame:
+        cars = flat_instances(requests, MEASURES, "region")
+        codes = {region: code for code, region in REGIONS.items()}
+        return with_region_flags(cars.withColumn("origin", recode(F.col("region"), codes)))
+
+    return request_stream(spark, source, ENDPOINT, parse, options)
 
 
 def serve_fuel_requests(

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.ml.absolute_error import fit_absolute_error
+from tabwright.ml.absolute_error import CONVERGED, fit_absolute_error
 from tabwright.ml.encoders import FeatureEncoder, FeatureRoles, Scaling, fit_encoder, fit_scales
 from tabwright.ml.linear import LinearModel
 from tabwright.ml.network import NetworkSpec, history_table, train_networks
@@ -36,7 +36,7 @@ NETWORK = NetworkSpec((64, 64), "mse", "rmsprop", epochs=1000, patience=10)
 WIDE_NETWORK = NetworkSpec(
     (128, 128), "mse", "rmsprop", learning_rate=0.01, batch_size=16, epochs=5
 )
-ROBUST_NETWORK = NetworkSpec((64, 64), "mae", epochs=100, patience=5, min_gain=0.002)
+ROBUST_NETWORK = NetworkSpec((64, 64), "mae", epochs=100)
 
 _ROBUST_LINE = replace(ROBUST_NETWORK, hidden=(), learning_rate=0.1)
 _HORSEPOWER_ONLY = (FEATURES.index("horsepower"),)
@@ -99,7 +99,7 @@ def response_curves(cars: DataFrame, highest: int = 250) -> DataFrame:
     shards = build_shards(encoder.transform(cars).withColumn("split", F.lit("train")), LABEL, KEY)
     epochs, (trained,) = side_by_side(
         spark,
-        lambda: fit_absolute_error(cars, LABEL, ["horsepower"], KEY).epochs,
+        lambda: fit_absolute_error(cars, LABEL, ["horsepower"], tolerance=CONVERGED).epochs,
         lambda: train_networks(shards, [ROBUST_NETWORK]),
     )
     line = epochs[-1].model if epochs else LinearModel()
@@ -134,7 +134,8 @@ def serve_fuel_network(
 def _train_and_report(
     cars: DataFrame, encoder: FeatureEncoder, spec: NetworkSpec, folder: str
 ) -> Report:
-    (trained,) = train_networks(build_shards(encoder.transform(cars), LABEL, KEY), [spec])
+    shards = build_shards(encoder.transform(cars), LABEL, KEY, spec.rows_per_shard)
+    (trained,) = train_networks(shards, [spec])
     scored = trained.store(encoder, folder).transform(cars)
     predictions = scored.select(*KEY, LABEL, "split", F.col("prediction").alias("predicted_mpg"))
     error = F.col("predicted_mpg") - F.col(LABEL)

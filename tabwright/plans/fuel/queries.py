@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.ml.linear import LinearModel, load_model
@@ -11,15 +9,13 @@ from tabwright.operators.correlation import correlation_matrix
 from tabwright.operators.distributions import densities, pair_counts
 from tabwright.operators.metrics import compare_regressors
 from tabwright.operators.splits import split_tail
-from tabwright.plans.fuel import linear, networks, preparation, records
+from tabwright.plans.fuel import batch_scoring, linear, networks, preparation, records
 from tabwright.runtime import materialize
 from tabwright.sources.delimited import ParsedLines
 from tabwright.sources.tables import load_table, table_path, table_paths
 from tabwright.storage import run_folder
 
 PLOTTED_COLUMNS = ("mpg", "cylinders", "displacement", "weight")
-# On large tables tiny gains keep early stopping going for hundreds of epochs.
-SHORT_TRAINING = replace(networks.NETWORK, epochs=100)
 
 
 def fuel_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +61,7 @@ def fuel_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the regression network, and return its prediction for every car."""
-    return networks.train_fuel_network(spark, *_job_paths(spark, data_dir), SHORT_TRAINING)
+    return networks.train_fuel_network(spark, *_job_paths(spark, data_dir))
 
 
 def max_scaled_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +102,12 @@ def fuel_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.residual_histogram(_cars(spark, data_dir), _model(spark, data_dir, "fuel_linear"))
 
 
+def custom_transform_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardise all records with a pandas routine, and score them with the released model."""
+    sources = table_paths(data_dir, "fuel_lines", "model_weights")
+    return batch_scoring.score_standardized_cars(spark, *sources, run_folder(spark, "fuel_batch"))
+
+
 def fuel_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the statistics of all complete records, then stream requests through the model."""
     requests, weights = table_paths(data_dir, "scoring_requests", "model_weights")
@@ -119,7 +121,7 @@ def fuel_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_network_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the regression network, then stream the fuel requests through the saved copy."""
     source, folder = _job_paths(spark, data_dir)
-    networks.train_fuel_network(spark, source, folder, SHORT_TRAINING)
+    networks.train_fuel_network(spark, source, folder)
     requests = table_path(data_dir, "scoring_requests")
     return networks.serve_fuel_network(spark, requests, f"{folder}/model", folder).predictions
 

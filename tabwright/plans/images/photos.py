@@ -2,6 +2,9 @@
 
 ``files`` is a table of ``uri`` and ``file_bytes``. With a ``uri_prefix`` it is a folder of image
 files instead, whose addresses are that prefix and their path within the folder.
+
+Spark decodes the photos: PNG, JPEG, GIF, BMP and TIFF. Since it reads only files, bytes from a table
+or a request are first written out as such, unless the caller brings a ``decoder`` of their own.
 """
 
 from __future__ import annotations
@@ -17,15 +20,19 @@ from pyspark.sql import functions as F
 from tabwright.functions.probability import class_log_loss
 from tabwright.functions.randomness import DEFAULT_SEED
 from tabwright.ml.labels import LABEL_INDEX, LabelIndex
-from tabwright.ml.pixels import colour_features
+from tabwright.ml.pixels import Decoder, colour_features, decoded_colour_features
 from tabwright.ml.reports import store_report
 from tabwright.ml.stages import VECTOR, FeatureVector, load_pipeline, nominal, save_and_reload
-from tabwright.operators.metrics import accuracy, confusion_matrix
+from tabwright.operators.joins import lookup_join
+from tabwright.operators.metrics import accuracy, confusion_counts
 from tabwright.operators.splits import TRAIN_VALIDATION_CUTS, in_split, split_exactly
 from tabwright.runtime import materialize, parallel_map, side_by_side, spread
 from tabwright.sources.images import (
     OK,
     base64_text,
+    content_digest,
+    describe_bytes,
+    describe_folder,
     fetch_images,
     parse_manifest,
     read_image_folder,
@@ -68,6 +75,7 @@ def train_image_classifier(
     uri_prefix: str | None = None,
     penalties: Sequence[float] = (0.001, 0.01, 0.1),
     seed: int = DEFAULT_SEED,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Train a classifier on the photos' colours, and predict a label for each manifest line.
 
@@ -75,7 +83,9 @@ def train_image_classifier(
     photo stay on one side, and validation picks among the ridge ``penalties``. Lines without a
     readable photo go to ``folder/skipped``.
     """
-    photos = _import_photos(*_read(spark, manifest, files, uri_prefix), folder)
+    entries, stored = _read(spark, manifest, files, uri_prefix)
+    described = _with_features(stored, decoder, None if uri_prefix is None else files)
+    photos = _import_photos(entries, described, folder)
     labels = LabelIndex.fit(photos, "label", order="line_id")
     names = labels.names()
     rows = split_exactly(labels.attach(photos), ["digest"], TRAIN_VALIDATION_CUTS, "test", seed)
@@ -87,15 +97,15 @@ def train_image_classifier(
     scores = model.transform(rows).drop("features", VECTOR, "rawPrediction")
     report = store_report(scores, folder, accuracy=accuracy(LABEL_INDEX), log_loss=_mean_log_loss())
     test = in_split(report.predictions, "test")
-    write_table(
-        confusion_matrix(test, LABEL_INDEX, "prediction", len(names)), f"{folder}/confusion"
-    )
+    write_table(confusion_counts(test, LABEL_INDEX, "prediction"), f"{folder}/confusion")
     return report.with_metric("test", "accuracy").select(
         "line_id", "uri", "label", "split", "predicted_label", _confidence(), "test_accuracy"
     )
 
 
-def label_image_requests(spark: SparkSession, requests: str, model: str, folder: str) -> DataFrame:
+def label_image_requests(
+    spark: SparkSession, requests: str, model: str, folder: str, decoder: Decoder | None = None
+) -> DataFrame:
     """Answer JSON Lines of base64 image requests with a saved classifier.
 
     An instance that is no readable photo gets neither a label nor a confidence.
@@ -103,8 +113,8 @@ def label_image_requests(spark: SparkSession, requests: str, model: str, folder:
     instances = spark.read.json(requests, _REQUEST_LINES).select(
         "line_id", F.posexplode("instances.content").alias("instance_index", "content")
     )
-    features = colour_features(F.try_to_binary("content", F.lit("base64")))
-    described = materialize(instances.withColumn("features", features).drop("content"))
+    sent = instances.withColumn("file_bytes", F.try_to_binary("content", F.lit("base64")))
+    described = materialize(_with_features(sent.drop("content"), decoder).drop("digest"))
     is_readable = F.col("features").isNotNull()
     labelled = load_pipeline(model).transform(described.where(is_readable))
     answers = labelled.select("line_id", "instance_index", "predicted_label", _confidence())
@@ -123,13 +133,22 @@ def _read(
     return entries, read_image_folder(spark, files, uri_prefix)
 
 
-def _import_photos(entries: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Each file is reduced to its features where it lies, so no image is ever shuffled."""
-    described = spread(files).select(
-        "uri",
-        F.xxhash64("file_bytes").alias("digest"),
-        colour_features(F.col("file_bytes")).alias("features"),
-    )
+def _with_features(
+    files: DataFrame, decoder: Decoder | None, source_folder: str | None = None
+) -> DataFrame:
+    """Replace ``file_bytes`` by a ``digest`` and by ``features``, null if it is no photo."""
+    digested = files.withColumn("digest", content_digest("file_bytes"))
+    if decoder:
+        features = decoded_colour_features(F.col("file_bytes"), decoder)
+        return spread(digested).withColumn("features", features).drop("file_bytes")
+    if source_folder:
+        described = describe_folder(files.sparkSession, source_folder, colour_features)
+    else:
+        described = describe_bytes(files, colour_features)
+    return lookup_join(digested.drop("file_bytes"), described, ["digest"], "left")
+
+
+def _import_photos(entries: DataFrame, described: DataFrame, folder: str) -> DataFrame:
     fetched = materialize(fetch_images(entries, described))
     is_usable = F.col("features").isNotNull()
     status = F.col("status")

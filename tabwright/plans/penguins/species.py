@@ -6,7 +6,7 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.randomness import DEFAULT_SEED
-from tabwright.ml.encoders import FeatureEncoder, FeatureRoles, fit_encoder
+from tabwright.ml.encoders import FeatureEncoder, FeatureRoles, fit_full_encoder
 from tabwright.ml.forest import fit_forest, out_of_bag_curve
 from tabwright.ml.labels import LABEL_INDEX, LabelIndex
 from tabwright.ml.reports import store_report
@@ -21,8 +21,6 @@ from tabwright.sources.tables import read_source, write_tables
 KEY = ["record_id"]
 FEATURES = FeatureRoles((*PENGUIN_MEASURES, "survey_year"), ("island", "sex"))
 
-_SLOTS = 9
-
 
 def index_species(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Number the species in order of first appearance, and store the records with that index."""
@@ -63,5 +61,5 @@ def _read(spark: SparkSession, source: str) -> tuple[DataFrame, LabelIndex]:
 
 
 def _training_rows(train: DataFrame) -> tuple[FeatureEncoder, DataFrame]:
-    encoder = fit_encoder(train, FEATURES, slots=_SLOTS)
+    encoder = fit_full_encoder(train, FEATURES)
     return encoder, prepare_rows(encoder.transform(train), LABEL_INDEX, KEY)

@@ -73,6 +73,32 @@ WHERE period IS NOT NULL
 GROUP BY 1, 2, 3, 5, 6, totals.pageviews, 8, 9, 10, 11, 12
 """
 
+CHANNELS_BY_PERIOD = f"""
+SELECT period, coalesce(channelgrouping, '') AS channelgrouping, count(*) AS session_count,
+       count(DISTINCT fullvisitorid) AS total_visitors,
+       count(DISTINCT fullvisitorid) FILTER (totals.transactions IS NOT NULL) AS total_purchasers,
+       total_purchasers / total_visitors AS conversion_rate,
+       count(DISTINCT fullvisitorid) FILTER (totals.newvisits = 1) AS new_visitors,
+       count(DISTINCT fullvisitorid) FILTER (totals.newvisits = 1 AND will_buy_on_return_visit = 1)
+           AS return_buyers
+FROM web_sessions JOIN ({RETURN_BUYER_LABELS}) USING (fullvisitorid)
+JOIN (
+    VALUES ('train', '20160801', '20170430'), ('eval', '20170501', '20170630'),
+           ('score', '20170701', '20170801')
+) periods(period, first_day, last_day) ON visit_date BETWEEN first_day AND last_day
+GROUP BY 1, 2
+"""
+
+_TO_RANK = f"SELECT * FROM ({SESSION_FEATURES}) WHERE period = 'score'"
+BUYER_RANKING = f"""
+SELECT place, (place + 9) // 10 AS page, unique_session_id, logit, probability,
+       place > count(*) OVER () - 5 AS in_tail
+FROM (
+    SELECT *, row_number() OVER (ORDER BY round(logit, 9) DESC, unique_session_id) AS place
+    FROM ({linear_scores(_TO_RANK, "purchase", _NUMBERS, _TEXTS)})
+)
+"""
+
 SESSION_HISTOGRAMS = histograms(SESSION_FEATURES, _NUMBERS)
 SESSION_BOX_STATS = box_stats(SESSION_FEATURES, _NUMBERS)
 

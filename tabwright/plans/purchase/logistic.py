@@ -25,8 +25,8 @@ from tabwright.runtime import materialize, small_frame
 from tabwright.sources.requests import named_instances
 from tabwright.sources.schemas import WEB_SESSIONS, typed
 from tabwright.sources.tables import read_source, write_table, write_tables
-from tabwright.sources.text_files import read_csv, write_csv, write_json_lines
-from tabwright.streaming.requests import Answers, answer_instances, request_stream
+from tabwright.sources.text_files import fits_single_lines, read_csv, write_csv, write_json_lines
+from tabwright.streaming.requests import Answers, RequestStream, answer_instances, request_stream
 from tabwright.streaming.runner import StreamOptions
 
 ENDPOINT = "purchase"
@@ -114,8 +114,8 @@ def strongest_features(visits: DataFrame, model: LinearModel, count: int = 5) ->
 
 def export_visits_to_score(
     spark: SparkSession, source: str, folder: str, periods: Periods = PERIODS
-) -> None:
-    """Write the input of :func:`predict_visit_files`.
+) -> bool:
+    """Write the input of :func:`predict_visit_files`, and say whether it is ``single_line``.
 
     ``folder/visits`` gets the scoring period as headerless, unlabelled CSV, and
     ``folder/baseline`` the typical training visit that explanations start from.
@@ -124,17 +124,24 @@ def export_visits_to_score(
     unlabelled = in_period(visits, "score").select(SESSION, *FEATURES.names)
     write_csv(unlabelled, f"{folder}/visits", header=False)
     write_table(typical_row(in_period(visits, "train"), FEATURES), f"{folder}/baseline")
+    return fits_single_lines(unlabelled)
 
 
 def predict_visit_files(
-    spark: SparkSession, weights: str, source: str, baseline: str, target: str
+    spark: SparkSession,
+    weights: str,
+    source: str,
+    baseline: str,
+    target: str,
+    single_line: bool = False,
 ) -> DataFrame:
     """Score headerless CSV files of visits, and write JSON Lines with exact Shapley values.
 
-    They go to ``target/predictions``, in place of an earlier run's.
+    They go to ``target/predictions``, in place of an earlier run's. ``single_line`` declares that
+    no text holds a line break, so that large files can be split.
     """
     model = load_model(spark, weights, MODEL_NAME)
-    visits = read_csv(spark, source, UNLABELLED_VISITS, header=False)
+    visits = read_csv(spark, source, UNLABELLED_VISITS, header=False, single_line=single_line)
     typical = read_source(spark, baseline, _TYPICAL_VISIT)
     explainer = LinearExplainer.fit(model, typical, FEATURES.names)
     explained = model.classify(visits).select(
@@ -147,10 +154,13 @@ def predict_visit_files(
     return write_json_lines(explained, f"{target}/predictions")
 
 
-def visit_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
+def visit_stream(spark: SparkSession, source: str, options: StreamOptions) -> RequestStream:
     """The visits in purchase requests, whose values may come bare or in one-element lists."""
-    requests = request_stream(spark, source, ENDPOINT, options)
-    return named_instances(requests, FEATURES.numeric, FEATURES.categorical, unwrap_lists=True)
+
+    def parse(requests: DataFrame) -> DataFrame:
+        return named_instances(requests, FEATURES.numeric, FEATURES.categorical, unwrap_lists=True)
+
+    return request_stream(spark, source, ENDPOINT, parse, options)
 
 
 def serve_purchase_requests(

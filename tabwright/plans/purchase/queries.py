@@ -8,14 +8,11 @@ from tabwright.ml.linear import load_model
 from tabwright.operators.distributions import histograms
 from tabwright.operators.metrics import compare_classifiers
 from tabwright.operators.profile import box_stats
-from tabwright.plans.purchase import encoding, logistic, networks, shop, visits
+from tabwright.plans.purchase import encoding, logistic, networks, reports, shop, visits
 from tabwright.runtime import materialize
 from tabwright.sources.tables import load_table, table_path, table_paths
 from tabwright.storage import run_folder
 
-# The search here is a short one; the job defaults to 128 trials.
-SEARCH_BUDGET = 16
-
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of all visitors who made a purchase."""
@@ -57,6 +54,12 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.session_features(_sessions(spark, data_dir))
 
 
+def session_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the channel report, SQL with date parameters, for each of the three periods."""
+    source = table_path(data_dir, "web_sessions")
+    return reports.report_sessions(spark, source, run_folder(spark, "session_report"))
+
+
 def session_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each numeric visit feature in ten bins of equal width."""
     return histograms(materialize(session_features(spark, data_dir)), visits.FEATURES.numeric)
@@ -107,13 +110,19 @@ def purchase_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.strongest_features(materialize(session_features(spark, data_dir)), model)
 
 
+def buyer_ranking_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all scored visits by their chance of a return purchase, ten to a page."""
+    sources = table_paths(data_dir, "web_sessions", "model_weights")
+    return reports.rank_buyers(spark, *sources, run_folder(spark, "buyer_ranking"))
+
+
 def purchase_batch_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the visits to be scored as CSV, then score those files into explained JSON Lines."""
     source, weights = table_paths(data_dir, "web_sessions", "model_weights")
     folder = run_folder(spark, "purchase_batch")
-    logistic.export_visits_to_score(spark, source, folder)
+    single_line = logistic.export_visits_to_score(spark, source, folder)
     files, baseline = f"{folder}/visits", f"{folder}/baseline"
-    return logistic.predict_visit_files(spark, weights, files, baseline, folder)
+    return logistic.predict_visit_files(spark, weights, files, baseline, folder, single_line)
 
 
 def purchase_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +139,10 @@ def purchase_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_network_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a short search over the network's learning rate, width and batch size."""
+    """Search the network's learning rate, width and batch size."""
     source = table_path(data_dir, "web_sessions")
     folder = run_folder(spark, "purchase_search")
-    return networks.search_purchase_network(spark, source, folder, budget=SEARCH_BUDGET)
+    return networks.search_purchase_network(spark, source, folder)
 
 
 def purchase_network_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

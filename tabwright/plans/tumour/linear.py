@@ -17,7 +17,7 @@ from tabwright.plans.tumour.samples import KEY, LABEL, diagnosed
 from tabwright.sources.requests import positional_instances
 from tabwright.sources.schemas import TUMOUR_MEASURES
 from tabwright.storage import write_document
-from tabwright.streaming.requests import Answers, answer_instances, request_stream
+from tabwright.streaming.requests import Answers, RequestStream, answer_instances, request_stream
 from tabwright.streaming.runner import StreamOptions
 
 ENDPOINT = "tumour"
@@ -51,9 +51,13 @@ def score_with_portable_model(samples: DataFrame, path: str) -> DataFrame:
     return scored.select(*KEY, "probability", prediction.alias("prediction"))
 
 
-def sample_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
+def sample_stream(spark: SparkSession, source: str, options: StreamOptions) -> RequestStream:
     """The samples in tumour requests, each a list of the five measures."""
-    return positional_instances(request_stream(spark, source, ENDPOINT, options), TUMOUR_MEASURES)
+
+    def parse(requests: DataFrame) -> DataFrame:
+        return positional_instances(requests, TUMOUR_MEASURES)
+
+    return request_stream(spark, source, ENDPOINT, parse, options)
 
 
 def serve_tumour_requests(

@@ -11,10 +11,6 @@ from tabwright.plans.tumour import boosting, linear, samples
 from tabwright.sources.tables import load_table, table_path, table_paths
 from tabwright.storage import run_folder
 
-# The search here is a short one; the job defaults to far more trials and rounds.
-SEARCH_BUDGET = 4
-SEARCH_ROUNDS = 20
-
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the diagnosed samples to five shuffled folds that keep the class balance."""
@@ -44,12 +40,9 @@ def tumour_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumour_cross_validated_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a short cross-validated search over the settings of leaf-limited trees."""
+    """Run a cross-validated search over the settings of leaf-limited trees."""
     source = table_path(data_dir, "tumour_samples")
-    folder = run_folder(spark, "tumour_search")
-    return boosting.search_tumour_model(
-        spark, source, folder, budget=SEARCH_BUDGET, rounds=SEARCH_ROUNDS
-    )
+    return boosting.search_tumour_model(spark, source, run_folder(spark, "tumour_search"))
 
 
 def tumour_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

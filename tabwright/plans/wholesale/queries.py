@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.plans.wholesale import boosting, records
 from tabwright.sources.tables import load_table, table_path
 from tabwright.storage import run_folder
 
-# The searches here are short ones; the jobs default to far more trials and rounds.
-ADAPTIVE_BUDGET = 8
-SHORT_TRIALS = replace(boosting.SETTINGS, rounds=20)
-
 
 def wholesale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the CSV lines into typed records with a binary label, setting invalid lines aside."""
@@ -32,16 +26,12 @@ def wholesale_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wholesale_random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run four random trials side by side and mark the best."""
-    paths = _job_paths(spark, data_dir)
-    return boosting.search_channel_model_at_random(spark, *paths, settings=SHORT_TRIALS)
+    return boosting.search_channel_model_at_random(spark, *_job_paths(spark, data_dir))
 
 
 def wholesale_adaptive_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a short adaptive search, and compare its winner with default settings."""
-    paths = _job_paths(spark, data_dir)
-    return boosting.search_channel_model_adaptively(
-        spark, *paths, budget=ADAPTIVE_BUDGET, settings=SHORT_TRIALS
-    )
+    """Run an adaptive search, and compare its winner with default settings."""
+    return boosting.search_channel_model_adaptively(spark, *_job_paths(spark, data_dir))
 
 
 def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:

@@ -2,26 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.joins import salted_join
-from tabwright.storage import qualified
+from tabwright.runtime import small_frame
+from tabwright.storage import qualified, run_folder
 
 OK = "ok"
 MALFORMED = "malformed"
 MISSING_FILE = "missing_file"
 
 # Joined rows carry whole files, so an often listed address is split up early.
-_LINES_PER_SLICE = 5_000
+LINES_PER_SLICE = 5_000
 
 
 def read_image_folder(spark: SparkSession, folder: str, uri_prefix: str) -> DataFrame:
-    """All non-empty files below ``folder``; ``uri`` is the prefix and the path within it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    """All files below ``folder``; ``uri`` is the prefix and the path within it."""
+    files = _scan(spark, "binaryFile", folder)
+    # Spark lists empty files, but never reads a row from one.
+    listing = small_frame(spark, zip(files.inputFiles()), "location string")
+    unread = listing.select(_plain_path("location")).subtract(files.select("path"))
+    every = files.select("path", "content").union(unread.withColumn("content", F.lit(b"")))
     relative = F.substr("path", F.lit(len(qualified(spark, folder) + "/") + 1))
     uri = F.concat(F.lit(uri_prefix), relative)
-    return files.select(uri.alias("uri"), F.col("content").alias("file_bytes"))
+    return every.select(uri.alias("uri"), F.col("content").alias("file_bytes"))
+
+
+def content_digest(file_bytes: Column | str) -> Column:
+    return F.sha2(file_bytes, 256).alias("digest")
+
+
+def describe_folder(
+    spark: SparkSession, folder: str, describe: Callable[[Column], Column], trailer: int = 0
+) -> DataFrame:
+    """The ``digest`` and ``features`` of each distinct image that Spark's image source can read.
+
+    ``describe`` reduces a decoded image where it lies. The last ``trailer`` bytes of every file
+    are not part of its content.
+    """
+    location = F.col("_metadata.file_path").alias("location")
+    content = F.expr(f"substring(content, 1, length(content) - {trailer:d})")
+    digests = _scan(spark, "binaryFile", folder).select(location, content_digest(content))
+    decoded = _scan(spark, "image", folder).select(location, "image").where("image.height > 0")
+    described = decoded.select("location", describe(F.col("image")).alias("features"))
+    return digests.join(described, "location").drop("location").dropDuplicates(["digest"])
+
+
+def describe_bytes(files: DataFrame, describe: Callable[[Column], Column]) -> DataFrame:
+    """:func:`describe_folder` for a column ``file_bytes``.
+
+    Spark decodes only files, so each distinct content is first written to the shared folder as a
+    file of one line. Image formats ignore the line feed that follows their end.
+    """
+    folder = run_folder(files.sparkSession, "images")
+    contents = files.select("file_bytes").where(F.length("file_bytes") > 0).distinct()
+    as_lines = contents.select(F.col("file_bytes").cast("string"))
+    as_lines.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
+    return describe_folder(files.sparkSession, folder, describe, trailer=1)
 
 
 def parse_manifest(lines: DataFrame) -> DataFrame:
@@ -36,9 +76,8 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
 
 def fetch_images(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Add a ``status``, and the columns of its file, to every entry of a parsed manifest."""
-    fetched = salted_join(
-        manifest, files.withColumn("_found", F.lit(True)), ["uri"], "left", _LINES_PER_SLICE
-    )
+    found = files.withColumn("_found", F.lit(True))
+    fetched = salted_join(manifest, found, ["uri"], "left", LINES_PER_SLICE, spread_by=["line_id"])
     status = (
         F.when(F.col("uri").isNull(), MALFORMED).when(F.col("_found"), OK).otherwise(MISSING_FILE)
     )
@@ -49,3 +88,13 @@ def fetch_images(manifest: DataFrame, files: DataFrame) -> DataFrame:
 def base64_text(data: Column) -> Column:
     """Padded base64 on one line; Spark's own function breaks lines as e-mail does."""
     return F.replace(F.base64(data), F.lit("\r\n"))
+
+
+def _scan(spark: SparkSession, kind: str, folder: str) -> DataFrame:
+    return spark.read.format(kind).option("recursiveFileLookup", True).load(folder)
+
+
+def _plain_path(uri: str) -> Column:
+    """A listed URI as the ``path`` of a scan spells it: unescaped, without an empty authority."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(unescaped, "^([^:/]+):///", "$1:/").alias("path")

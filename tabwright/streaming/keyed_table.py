@@ -53,9 +53,12 @@ class KeyedTable:
             versions = versions.where(~F.col("_removed"))
         write_table(versions, f"{self.folder}/{batch_id}")
 
-    def add(self, amounts: DataFrame, batch_id: int) -> None:
-        """Add a batch's amounts to the stored ones, key by key."""
-        stored = self.read(before=batch_id).withColumn("_changed", F.lit(False))
+    def add(self, amounts: DataFrame, batch_id: int, within: Column | str = "true") -> None:
+        """Add a batch's amounts to the stored ones, key by key.
+
+        ``within`` is a condition on keys that all the amounts meet. No other stored row is read.
+        """
+        stored = self.read(before=batch_id).where(within).withColumn("_changed", F.lit(False))
         sums = (
             stored.unionByName(amounts.withColumn("_changed", F.lit(True)))
             .groupBy(*self.keys)

@@ -1,18 +1,30 @@
-"""Streams over the request log: answering requests, and logging a sample of them."""
+"""Streams over the request log: answering requests, and logging a sample of them.
+
+The log is delivered at least once, and the copies of a request are identical, so they share the
+hour they were received in. Handled ids are stored by that hour, and a batch reads those of its own
+hours only. A copy therefore counts once however late it comes, and the stream keeps no state.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.randomness import DEFAULT_SEED
 from tabwright.operators.splits import sample_rows
+from tabwright.runtime import cached, collect_bounded, side_by_side, small_frame
 from tabwright.sources.schemas import SCORING_REQUESTS
-from tabwright.streaming.runner import StreamOptions, append_to_table, read_stream
+from tabwright.sources.tables import write_table
+from tabwright.storage import claim_output, exists, finished_outputs
+from tabwright.streaming.runner import StreamOptions, read_stream, run_stream
+
+MAX_HOURS_PER_BATCH = 100_000
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Answers(NamedTuple):
@@ -22,53 +34,79 @@ class Answers(NamedTuple):
     rejects: DataFrame
 
 
-def distinct_requests(log: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """The log is delivered at least once; keep each request once, in a table or a stream."""
-    if log.isStreaming:
-        log = log.where(_first_among_neighbours("request_id"))
-    if forget_after:
-        watermarked = log.withWatermark("logged_at", forget_after)
-        return watermarked.dropDuplicatesWithinWatermark(["request_id"])
+@dataclass(frozen=True)
+class RequestStream:
+    """A stream of ``log`` entries, and how to ``parse`` those that have not been seen before."""
+
+    log: DataFrame
+    parse: Step
+
+    def run(
+        self, handle: Callable[[DataFrame, int], object], folder: str, options: StreamOptions
+    ) -> None:
+        """Call ``handle(parsed, batch_id)`` for each batch. A replayed batch has the same rows."""
+
+        def take_batch(entries: DataFrame, batch_id: int) -> None:
+            seen = claim_output(entries.sparkSession, f"{folder}/seen")
+            with cached(_unseen(entries, seen, batch_id)) as fresh:
+                ids = fresh.select("request_id", "hour", F.lit(batch_id).cast("long").alias("batch"))
+                by_hour = ids.hint("rebalance", "hour").write.partitionBy("hour")
+                side_by_side(
+                    entries.sparkSession,
+                    lambda: handle(self.parse(fresh.drop("hour")), batch_id),
+                    lambda: by_hour.parquet(seen, mode="append"),
+                )
+
+        writer = self.log.writeStream.foreachBatch(take_batch)
+        run_stream(self.log.sparkSession, writer, folder, options)
+
+    def store(self, finish: Step, folder: str, name: str, options: StreamOptions) -> DataFrame:
+        """Add ``finish(parsed)`` to the table ``folder/name`` exactly once, and return the table."""
+        spark, path = self.log.sparkSession, f"{folder}/{name}"
+        nothing = finish(self.parse(small_frame(spark, [], self.log.schema)))
+        self.run(lambda rows, n: write_table(finish(rows), f"{path}/batch={n}"), folder, options)
+        batches = [f"{path}/{batch}" for batch in finished_outputs(spark, path)]
+        return spark.read.schema(nothing.schema).parquet(*batches) if batches else nothing
+
+
+def distinct_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
-def endpoint_requests(log: DataFrame, endpoint: str, forget_after: str | None = None) -> DataFrame:
+def endpoint_requests(log: DataFrame, endpoint: str) -> DataFrame:
     """``request_id``, ``received_at`` and ``body`` of the distinct requests to one endpoint."""
-    own = distinct_requests(log.where(F.col("endpoint") == endpoint), forget_after)
-    return own.select("request_id", "received_at", "body")
+    return distinct_requests(_sent_to(log, endpoint))
 
 
 def request_stream(
-    spark: SparkSession, source: str, endpoint: str, options: StreamOptions
-) -> DataFrame:
+    spark: SparkSession, source: str, endpoint: str, parse: Step, options: StreamOptions
+) -> RequestStream:
     log = read_stream(spark, source, SCORING_REQUESTS, options)
-    return endpoint_requests(log, endpoint, options.forget_after)
+    return RequestStream(_sent_to(log, endpoint), parse)
 
 
 def answer_instances(
-    instances: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
+    instances: RequestStream,
+    score: Step,
     outputs: Sequence[str],
     folder: str,
     options: StreamOptions,
 ) -> Answers:
     """Score a stream of parsed instances and store the columns ``outputs`` for each.
 
-    Predictions and rejects are two partitions of one table. Every request is therefore read and
-    parsed once, and both are committed together.
+    Predictions and rejects are rows of one table. Every request is therefore read and parsed
+    once, and both are committed together.
     """
     is_good = F.col("reason").isNull()
-    rows = score(instances).select(
-        "request_id",
-        "instance_index",
-        *[F.when(is_good, F.col(name)).alias(name) for name in outputs],
-        "reason",
-        F.when(is_good, "prediction").otherwise("reject").alias("kind"),
-    )
-    stored = append_to_table(rows, folder, "answers", options, "kind")
+    keys = ["request_id", "instance_index"]
+
+    def answer(parsed: DataFrame) -> DataFrame:
+        results = [F.when(is_good, F.col(name)).alias(name) for name in outputs]
+        return score(parsed).select(*keys, *results, "reason")
+
+    stored = instances.store(answer, folder, "answers", options)
     return Answers(
-        stored.where("kind = 'prediction'").select("request_id", "instance_index", *outputs),
-        stored.where("kind = 'reject'").select("request_id", "instance_index", "reason"),
+        stored.where(is_good).select(*keys, *outputs), stored.where(~is_good).select(*keys, "reason")
     )
 
 
@@ -82,23 +120,32 @@ def log_request_sample(
 ) -> DataFrame:
     """Append a random share of all requests to a monitoring log.
 
-    The draw depends on the request id alone, so requests that are passed over need no state.
+    The draw depends on the request id alone, so requests that are passed over are not remembered.
     """
     log = read_stream(spark, source, SCORING_REQUESTS, options)
-    kept = distinct_requests(sample_rows(log, ["request_id"], rate, seed), options.forget_after)
+    kept = sample_rows(log, ["request_id"], rate, seed)
     entries = kept.select("request_id", "endpoint", "received_at", "body")
-    return append_to_table(entries, folder, "log", options)
+    return RequestStream(entries, _unchanged).store(_unchanged, folder, "log", options)
 
 
-def _first_among_neighbours(key: str) -> Column:
-    """True unless the key already occurred among the few thousand rows read along with it.
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
-    Spark thins out duplicates before the shuffle only for tables. Without this, a request that a
-    client repeats without end would send all its copies in a stream to one task.
-    """
 
-    @F.arrow_udf("boolean")
-    def is_first(keys: pa.Array) -> pa.Array:
-        return pa.array(~keys.to_pandas().duplicated())
+def _sent_to(log: DataFrame, endpoint: str) -> DataFrame:
+    return log.where(F.col("endpoint") == endpoint).select("request_id", "received_at", "body")
+
 
-    return is_first.asNondeterministic()(key)
+def _unseen(entries: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The distinct requests of a batch that no earlier batch held, each with its ``hour``."""
+    spark = entries.sparkSession
+    dated = entries.withColumn("hour", F.floor(F.unix_seconds("received_at") / 3600))
+    distinct = distinct_requests(dated)
+    if batch_id == 0:
+        return distinct
+    hours = collect_bounded(dated.select("hour").distinct(), MAX_HOURS_PER_BATCH, "hours")
+    folders = [path for (hour,) in hours if exists(spark, path := f"{seen}/hour={hour}")]
+    if not folders:
+        return distinct
+    earlier = spark.read.schema("request_id long, batch long").parquet(*folders)
+    return distinct.join(earlier.where(F.col("batch") < batch_id), "request_id", "left_anti")

@@ -24,13 +24,11 @@ class StreamOptions:
     """How a stream runs. By default it works off what has arrived and then stops.
 
     ``every``, like ``"1 minute"``, keeps it running instead. ``files_per_batch`` limits the size
-    of a batch. Request ids are remembered for good, which is exact at any lateness, unless
-    ``forget_after`` names a delay: that bounds the state, and drops entries logged longer ago.
+    of a batch.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    forget_after: str | None = None
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, options: StreamOptions) -> DataFrame:
@@ -57,13 +55,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def append_to_table(
-    rows: DataFrame, folder: str, name: str, options: StreamOptions, *partition_by: str
-) -> DataFrame:
-    """Append a stream to the Parquet table ``folder/name``, exactly once, and return the table."""
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
-    run_stream(spark, writer, folder, options)
-    return spark.read.schema(rows.schema).parquet(path)

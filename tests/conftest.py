@@ -34,6 +34,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def damaged_dir(tiny_dir, tmp_path_factory):
     return copy_tables(tiny_dir, tmp_path_factory.mktemp("damaged"), damaged)

@@ -12,6 +12,7 @@ from tabwright.ml.encoders import FeatureRoles
 from tabwright.ml.external import score_with_saved_model
 from tabwright.ml.linear import LinearModel, class_scores, load_model
 from tabwright.ml.logistic import fit_logistic
+from tabwright.ml.shards import Shards
 
 MODEL = LinearModel(0.5, {"x": 2.0, "word": 9.0, "absent": 9.0}, {"word": {"a": -0.5, "": 3.0}})
 
@@ -57,6 +58,19 @@ def test_logistic_regression_recovers_planted_weights_in_raw_units(spark):
     assert mean == pytest.approx(label.mean(), abs=1e-3)
 
 
+def test_even_the_rarest_of_many_categories_gets_its_own_weight(spark, monkeypatch):
+    counts = [(f"common {n}", label, 50) for n in range(1500) for label in (0, 1)]
+    counts += [("rare", 0, 8), ("rare", 1, 72)]
+    df = spark.createDataFrame(counts, "word string, label int, rows int")
+    roles = FeatureRoles(categorical=("word",))
+    scored = fit_logistic(df, "label", roles, weight="rows").classify(df)
+    chances = dict(scored.select("word", "probability").collect())
+    assert (chances["rare"], chances["common 1499"]) == pytest.approx((0.9, 0.5), abs=0.01)
+    monkeypatch.setattr("tabwright.ml.logistic.MAX_WEIGHTS", 1000)
+    with pytest.raises(ValueError, match="at most 999 categories"):
+        fit_logistic(df, "label", roles, weight="rows")
+
+
 @pytest.mark.parametrize("size", [0, 9])
 def test_one_label_or_none_gives_a_finite_constant(spark, size):
     df = spark.range(size).withColumn("label", F.lit(0))
@@ -64,7 +78,7 @@ def test_one_label_or_none_gives_a_finite_constant(spark, size):
     assert model == LinearModel(math.log(0.5 / (size + 0.5)))
 
 
-def test_the_absolute_error_fit_matches_the_best_line_through_two_points(spark):
+def test_the_absolute_error_fit_matches_the_best_line_through_two_points(spark, monkeypatch):
     random = np.random.default_rng(1)
     x = random.uniform(50, 200, 60)
     y = 40 - 0.15 * x + random.normal(size=60) + 500 * (random.random(60) < 0.1)
@@ -72,13 +86,16 @@ def test_the_absolute_error_fit_matches_the_best_line_through_two_points(spark):
     least = min(np.abs(np.polyval(line, x) - y).mean() for line in lines)
 
     df = spark.createDataFrame(pd.DataFrame({"x": x, "twice": 2 * x, "zero": 0.0, "y": y}))
-    size, epochs = fit_absolute_error(df, "y", ["x", "twice", "zero"], key=["x"])
+    passes, add_up = [], Shards.add_up
+    monkeypatch.setattr(Shards, "add_up", lambda *call: passes.append(1) or add_up(*call))
+    size, epochs = fit_absolute_error(df.coalesce(2), "y", ["x", "twice", "zero"])
+    assert len(passes) == 101
     errors = [epoch.train_mae for epoch in epochs]
     assert (size, len(epochs), errors) == (60, 100, sorted(errors, reverse=True))
     assert least <= errors[-1] <= 1.001 * least
     achieved = df.agg(F.avg(F.abs(epochs[-1].model.score(df.schema) - df.y))).first()[0]
     assert achieved == pytest.approx(errors[-1], rel=1e-12)
-    assert fit_absolute_error(df.limit(0), "y", ["x"], key=["x"]) == (0, [])
+    assert fit_absolute_error(df.limit(0), "y", ["x"]) == (0, [])
 
 
 def test_an_outside_model_is_loaded_once_per_task_and_sees_only_finite_rows(spark, tmp_path):

@@ -2,10 +2,10 @@ import struct
 import zlib
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from tabwright.ml.pixels import FEATURE_COUNT, colour_features, decode_png
+from tabwright.ml.pixels import FEATURE_COUNT, colour_features, decoded_colour_features
+from tabwright.sources.images import content_digest, describe_bytes, describe_folder
 
 
 def encode_png(pixels, colour_type, palette=b""):
@@ -21,9 +21,7 @@ def encode_png(pixels, colour_type, palette=b""):
             raw.append((own - [0, left, up, (left + up) // 2, paeth][y % 5]) % 256)
     packed = zlib.compress(raw)
     header = struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0)
-    chunks = [
-        b"IHDR" + header, b"PLTE" + palette, b"IDAT" + packed[:9], b"IDAT" + packed[9:], b"IEND"
-    ]
+    chunks = [b"IHDR" + header, *[b"PLTE" + palette] * bool(palette), b"IDAT" + packed, b"IEND"]
     framed = [struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks]
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
@@ -32,26 +30,42 @@ def noise(*shape):
     return np.random.default_rng(0).integers(0, 256, shape, dtype=np.uint8)
 
 
-@pytest.mark.parametrize("colour_type, channels", [(0, 1), (2, 3), (4, 2), (6, 4)])
-def test_all_filters_decode(colour_type, channels):
-    pixels = noise(11, 7, channels)
-    expected = pixels[..., :3] if channels > 2 else pixels[..., :1].repeat(3, axis=2)
-    np.testing.assert_array_equal(decode_png(encode_png(pixels, colour_type)), expected)
+def features_of(spark, files):
+    df = spark.createDataFrame(list(enumerate(files)), "number int, file_bytes binary")
+    digested = df.select("number", content_digest("file_bytes"))
+    described = digested.join(describe_bytes(df, colour_features), "digest", "left")
+    return [row.features for row in described.orderBy("number").collect()]
 
 
-def test_palettes_decode():
-    indexes, palette = noise(6, 9, 1), noise(256, 3)
-    decoded = decode_png(encode_png(indexes, 3, palette.tobytes()))
-    np.testing.assert_array_equal(decoded, palette[indexes[..., 0]])
+def test_spark_and_a_callers_decoder_see_the_same_colours(spark):
+    rgba, indexes, palette = noise(11, 7, 4), noise(11, 7, 1), noise(256, 3)
+    files = [encode_png(rgba, 6), encode_png(rgba[..., :3], 2)]
+    files.append(encode_png(indexes, 3, palette.tobytes()))
+    plain = [(rgb.tobytes(),) for rgb in (rgba[..., :3], rgba[..., :3], palette[indexes[..., 0]])]
+
+    def decode(data):
+        return np.frombuffer(data, np.uint8).reshape(11, 7, 3) if data else None
+
+    df = spark.createDataFrame([*plain, (None,)], "data binary")
+    wanted = [row[0] for row in df.select(decoded_colour_features(F.col("data"), decode)).collect()]
+    assert features_of(spark, [*files, None]) == wanted
 
 
 def test_broken_files_have_no_features_and_any_size_has_equally_many(spark):
     red = encode_png(np.array([[[255, 0, 0]]]), 2)
-    whole = encode_png(noise(20, 31, 3), 2)
+    whole, grey = encode_png(noise(20, 31, 3), 2), encode_png(noise(4, 2, 1), 0)
     # Made up for the test: empty, foreign and cut-off files.
-    files = [red, whole, None, b"", b"GIF89a", whole[:20], whole[:400]]
-    df = spark.createDataFrame([(data,) for data in files], "data binary")
-    dot, photo, *broken = (row[0] for row in df.select(colour_features(F.col("data"))).collect())
-    assert len(dot) == len(photo) == FEATURE_COUNT
+    files = [red, whole, grey, None, b"", b"GIF89a", whole[:20], whole[:400]]
+    dot, photo, shades, *broken = features_of(spark, files)
+    assert len(dot) == len(photo) == len(shades) == FEATURE_COUNT
     assert dot[:27] == [1, 0, 0] * 9
     assert broken == [None] * 5
+
+
+def test_a_jpeg_is_read_from_a_folder_and_from_a_table(spark, tmp_path):
+    (tmp_path / "blue.png").write_bytes(encode_png(np.full((16, 16, 3), [20, 90, 220]), 2))
+    codec, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    codec.write(codec.read(file(f"{tmp_path}/blue.png")), "jpg", file(f"{tmp_path}/blue.jpg"))
+    first, second = describe_folder(spark, str(tmp_path), colour_features).collect()
+    (from_table,) = features_of(spark, [(tmp_path / "blue.jpg").read_bytes()])
+    np.testing.assert_allclose([first.features, from_table], [second.features] * 2, atol=0.02)

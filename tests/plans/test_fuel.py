@@ -1,8 +1,11 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from tabwright.plans.fuel import expected_sql, queries
+from tabwright.plans.fuel import batch_scoring, expected_sql, networks, queries
 from tabwright.plans.fuel.records import FEATURES
+from tabwright.sources.tables import table_path, table_paths
 from tests.helpers import run_duckdb
 
 
@@ -49,6 +52,29 @@ def test_the_network_beats_the_median_by_far(spark, data_dir, cars, median_error
     assert (test.predicted_mpg - test.mpg).abs().mean() < 0.4 * median_error
 
 
+def test_the_network_is_as_good_with_many_shards(spark, data_dir, tmp_path, median_error):
+    spec = replace(networks.NETWORK, rows_per_shard=100, epochs=40)
+    source = table_path(data_dir, "fuel_lines")
+    scores = networks.train_fuel_network(spark, source, str(tmp_path), spec).toPandas()
+    test = scores[scores.split == "test"]
+    assert (scores.split == "train").sum() > 15 * spec.rows_per_shard
+    assert (test.predicted_mpg - test.mpg).abs().mean() < 0.45 * median_error
+
+
+def test_a_routine_may_return_any_number_of_rows(spark, tiny_dir, tmp_path):
+    def with_and_without_a_turbo(batch):
+        cars = batch[["line_id", "horsepower"]].dropna()
+        return cars.merge(cars.assign(horsepower=cars.horsepower + 50), how="outer")
+
+    source, weights = table_paths(tiny_dir, "fuel_lines", "model_weights")
+    job = spark, source, with_and_without_a_turbo, "line_id long, horsepower double", weights
+    scores = batch_scoring.score_transformed_cars(*job, str(tmp_path), "fuel_horsepower").toPandas()
+    by_car = scores.groupby("line_id").predicted_mpg
+    assert set(by_car.size()) == {2} and (by_car.max() - by_car.min()).std() < 1e-9
+    with pytest.raises(ValueError, match="weight"):
+        batch_scoring.score_transformed_cars(*job, str(tmp_path))
+
+
 def test_the_wide_network_follows_mpg(spark, data_dir, cars):
     scores = queries.max_scaled_network_job(spark, data_dir).toPandas()
     train = scores[scores.split == "train"]

@@ -2,6 +2,8 @@ import base64
 
 from tabwright.plans.images import photos, queries
 from tabwright.plans.images.expected_sql import IMAGE_REQUESTS
+from tabwright.runtime import default_settings
+from tabwright.sources.images import fetch_images
 from tests.helpers import rows_of, run_duckdb
 from tests.tables import read_table
 
@@ -10,10 +12,12 @@ def test_requests_from_a_text_manifest_and_a_folder_of_files(spark, tmp_path):
     # Made up for the test: bytes that are no image, and manifest lines with mistakes.
     contents = bytes(range(256)) * 2
     lines = [
-        "x://a/b c.png,rose", "", "test,x://a/b c.png, rose", "x://a/B c.png,rose", "u,", "a,b,c,d"
+        *("x://a/b c.png,rose", "", "test,x://a/b c.png, rose", "x://a/B c.png,rose", "u,"),
+        *("a,b,c,d", "x://a/é +%.png,void"),
     ]
     (tmp_path / "files" / "a").mkdir(parents=True)
     (tmp_path / "files" / "a" / "b c.png").write_bytes(contents)
+    (tmp_path / "files" / "a" / "é +%.png").touch()
     (tmp_path / "manifest.csv").write_text("\n".join(lines))
     result = photos.write_image_requests(
         spark, f"text:{tmp_path}/manifest.csv", f"{tmp_path}/files", f"{tmp_path}/out", "x://"
@@ -25,9 +29,20 @@ def test_requests_from_a_text_manifest_and_a_folder_of_files(spark, tmp_path):
         (4, "missing_file", "x://a/B c.png", "rose", None),
         (5, "malformed", None, None, None),
         (6, "malformed", None, None, None),
+        (7, "ok", "x://a/é +%.png", "void", ""),
     ]
 
 
+def test_one_hot_address_is_spread_even_from_a_manifest_in_one_partition(spark):
+    manifest = spark.range(0, 100_000, numPartitions=1)
+    manifest = manifest.selectExpr("id AS line_id", "if(id < 0, 'b', 'a') AS uri", "'x' AS label")
+    files = spark.createDataFrame([("a", b"bytes")], "uri string, file_bytes binary")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = fetch_images(manifest, files).selectExpr("status", "spark_partition_id() AS task")
+        sizes = tasks.groupBy("status", "task").count().toPandas()
+    assert set(sizes.status) == {"ok"} and sizes["count"].max() < sizes["count"].sum() / 2
+
+
 def test_the_classifier_labels_unseen_photos_and_keeps_copies_together(spark, data_dir):
     scores = queries.image_classifier_job(spark, data_dir).toPandas()
     held_out = scores[scores.split != "train"]

@@ -3,9 +3,19 @@ import json
 import numpy as np
 import pytest
 
-from tabwright.plans.purchase import expected_sql, logistic, networks, queries, shop, visits
+from tabwright.plans.purchase import (
+    expected_sql,
+    logistic,
+    networks,
+    queries,
+    reports,
+    shop,
+    visits,
+)
+from tabwright.runtime import materialize
 from tabwright.sources.schemas import WEB_SESSIONS
-from tabwright.sources.tables import table_path
+from tabwright.sources.tables import table_path, table_paths
+from tabwright.sources.text_files import fits_single_lines, write_csv
 from tests.helpers import area_under_curve, assert_binary_scores, plan_of, rows_of, run_duckdb
 
 
@@ -134,9 +144,48 @@ def test_the_network_job_splits_exactly_and_ranks_held_out_visits(
     assert spark.read.parquet(f"{tmp_path}/history").where("split = 'validation'").count() == 20
 
 
-def test_the_network_search_marks_its_lowest_loss(spark, data_dir):
-    trials = queries.purchase_network_search_job(spark, data_dir).toPandas()
-    assert trials.trial_id.tolist() == list(range(1, queries.SEARCH_BUDGET + 1))
+def test_the_network_learns_from_three_sets_of_files(spark, large_dir, tmp_path):
+    rows = materialize(queries.session_features(spark, large_dir))
+    columns = [visits.SESSION, *visits.FEATURES.names, visits.LABEL]
+    paths = {period: f"{tmp_path}/{period}" for period in ("train", "eval", "score")}
+    for period, path in paths.items():
+        write_csv(visits.in_period(rows, period).select(columns), path)
+    scores = networks.train_purchase_network_from_files(
+        spark, *paths.values(), f"{tmp_path}/out", single_line=fits_single_lines(rows)
+    ).toPandas()
+    assert len(scores) == visits.in_period(rows, "score").count()
+    assert area_under_curve(scores[visits.LABEL], scores.probability) > 0.75
+
+
+def test_report_dates_are_values_and_a_rerun_replaces_the_report(spark, tiny_dir, tmp_path):
+    job = spark, table_path(tiny_dir, "web_sessions"), f"{tmp_path}/report"
+    sql = "SELECT count(*) AS n FROM sessions WHERE visit_date BETWEEN :start_date AND :end_date"
+    reports.report_sessions(*job)
+    # Made up for the test: a date that tries to be SQL.
+    ranges = {"all": ("0", "9"), "attack": ("9' OR '1' = '1", "9")}
+    everything = spark.read.parquet(job[1]).count()
+    assert rows_of(reports.report_sessions(*job, sql, ranges)) == [("all", everything), ("attack", 0)]
+
+
+def test_any_page_and_the_tail_of_the_ranking_can_be_read(spark, data_dir, tmp_path):
+    sources, path = table_paths(data_dir, "web_sessions", "model_weights"), f"{tmp_path}/ranking"
+    whole = reports.rank_buyers(spark, *sources, path, page_size=7, tail=3).orderBy("place").collect()
+
+    def read(size, offset):
+        return reports.read_buyer_ranking(spark, path, size, offset).collect()
+
+    assert read(7, 14) == [row for row in whole if row.page == 3] == whole[14:21]
+    assert read(3, None) == [row for row in whole if row.in_tail] == whole[-3:]
+    assert (read(9, len(whole) - 2), read(9, len(whole))) == (whole[-2:], [])
+    assert read(len(whole) + 9, None) == whole
+
+
+def test_the_network_search_marks_its_lowest_loss(spark, large_dir):
+    trials = queries.purchase_network_search_job(spark, large_dir).toPandas()
+    labels = run_duckdb(expected_sql.SESSION_FEATURES, large_dir).to_pandas()
+    shares = labels.query("period == 'train'")[visits.LABEL].value_counts(normalize=True)
+    assert trials.validation_loss.min() < -(shares * np.log(shares)).sum()
+    assert trials.trial_id.tolist() == list(range(1, 129))
     assert trials.learning_rate.between(0.001, 0.1).all()
     assert trials.num_neurons.between(4, 128).all()
     assert set(trials.batch_size) == {128, 256}

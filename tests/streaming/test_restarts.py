@@ -94,12 +94,19 @@ def test_the_same_requests_are_sampled_whatever_the_batches(spark, data_dir, tmp
     assert sample.count() == pytest.approx(0.8 * requests.count(), rel=0.04)
 
 
-def test_a_bounded_memory_drops_copies_and_entries_beyond_it(spark, tmp_path):
+def test_late_entries_count_once_and_a_batch_reads_only_its_own_hours(spark, tmp_path):
     inbox = f"{tmp_path}/inbox"
-    options = StreamOptions(forget_after="2 days")
     os.makedirs(inbox)
-    for number, days in enumerate([[10], [20], [1, 19, 20]]):
+
+    def deliver(number, days):
         rows = [(day, "x", *[datetime(2024, 3, day, tzinfo=UTC)] * 2, None) for day in days]
         pq.write_table(small_frame(spark, rows, SCORING_REQUESTS).toArrow(), f"{inbox}/{number}")
-        log = log_request_sample(spark, inbox, f"{tmp_path}/out", rate=1, options=options)
-    assert rows_of(log.select("request_id")) == [(10,), (19,), (20,)]
+        log = log_request_sample(spark, inbox, f"{tmp_path}/out", rate=1)
+        return [request_id for (request_id,) in rows_of(log.select("request_id"))]
+
+    assert deliver(0, [10, 15, 15]) == [10, 15]
+    assert deliver(1, [20]) == [10, 15, 20]
+    # Made up for the test: a broken file, which would fail any batch that read its hour.
+    (sorted(tmp_path.glob("out/seen/hour=*"))[1] / "broken.parquet").write_bytes(b"PAR1")
+    assert deliver(2, [1, 10, 19, 20]) == [1, 10, 15, 19, 20]
+    assert not list(tmp_path.glob("out/checkpoint/state/*"))
