@@ -152,9 +152,10 @@ def _deal_out(rows: DataFrame, size: int, history: int) -> DataFrame:
     dealt = ranked.select(*rows.columns, F.explode(firsts).alias("first"))
 
     later = ranked.where((position == own) & (position > 0))
+    later = later.select("conversation", own.alias("first"))
     systems = ranked.where(is_system).select(rows.columns)
-    retained = lookup_join(later.select("conversation", own.alias("first")), systems, ["conversation"])
-    return dealt.unionByName(retained).withColumns({"known": position < first, "opens": position == 0})
+    dealt = dealt.unionByName(lookup_join(later, systems, ["conversation"]))
+    return dealt.withColumns({"known": position < first, "opens": position == 0})
 
 
 def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
@@ -172,8 +173,8 @@ def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
 
     def open_at(new: Column) -> Column:
         def affordable(start: Column) -> Column:
-            within_history = sums[new] - sums[start] <= budget.history_tokens
-            return within_history & (tokens(start, F.least(new + 1, F.size(turns))) <= budget.tokens)
+            fits = tokens(start, F.least(new + 1, F.size(turns))) <= budget.tokens
+            return fits & (sums[new] - sums[start] <= budget.history_tokens)
 
         starts = F.sequence(F.greatest(lead, new - budget.history_turns), new)
         start = F.coalesce(F.array_min(F.filter(starts, affordable)), new)

@@ -142,7 +142,7 @@ def _route(points: DataFrame, closeness: Closeness, block: int) -> DataFrame:
             for length, count in np.unique(kinds, axis=0).tolist():
                 part = batch.filter((kinds == (length, count)).all(axis=1)).drop_columns("count")
                 bits, tables = closeness.layout(count, block)
-                planes = np.random.default_rng([closeness.seed, 1]).normal(size=(length, tables * bits))
+                planes = _directions([closeness.seed, 1], length, tables * bits)
                 signs = (_matrix(part["vector"]) @ planes > 0).reshape(len(part), tables, bits)
                 cells = (signs @ (1 << np.arange(bits))).ravel()
                 bounds = np.arange(len(part) + 1) * tables
@@ -186,8 +186,7 @@ def _compare(tiles: DataFrame, closeness: Closeness) -> DataFrame:
         queries, targets = (np.flatnonzero(tile[side]) for side in ("is_query", "is_target"))
         vectors = _matrix(tile["vector"])
         squares = np.einsum("ij,ij->i", vectors, vectors)
-        shape = (vectors.shape[1], closeness.projections)
-        lines = np.random.default_rng([closeness.seed, 0]).normal(size=shape)
+        lines = _directions([closeness.seed, 0], vectors.shape[1], closeness.projections)
         positions = vectors @ lines / np.sqrt(squares)[:, None]
         collisions = count_collisions(positions[queries], positions[targets], closeness.reach)
 
@@ -213,6 +212,10 @@ def _compare(tiles: DataFrame, closeness: Closeness) -> DataFrame:
     return spread.groupBy("tile").applyInArrow(compare, "node long, other long, partners long")
 
 
+def _directions(seed: list[int], length: int, count: int) -> np.ndarray:
+    return np.random.default_rng(seed).normal(size=(length, count))
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Equally long vectors as rows of doubles, scaled by powers of two so that none overflows."""
     rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)

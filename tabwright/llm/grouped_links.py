@@ -48,8 +48,8 @@ def spanning_links(members: DataFrame, comparer: Comparer, tile_weight: int) ->
         marked = measured_join(unsettled, strays, ["group", "node"], "left")
         own_row = F.pmod(F.xxhash64("node", "group"), stray_tiles)
         as_host = F.transform(F.sequence(F.lit(0), stray_tiles - 1), lambda row: row * tiles + home)
-        as_stray = F.transform(everywhere, lambda host: own_row * tiles + host)
-        visits = F.when(F.isnull("stray_weight"), as_host).otherwise(F.array_union(as_host, as_stray))
+        as_stray = F.array_union(as_host, F.transform(everywhere, lambda at: own_row * tiles + at))
+        visits = F.when(F.isnull("stray_weight"), as_host).otherwise(as_stray)
         walked = walked.unionByName(_walk(marked, visits, comparer))
     return walked.where(F.col("node") != F.col("other")).select("node", "other")
 

@@ -10,7 +10,7 @@ harm; if two codewords are about equally near, the text is flagged as ambiguous.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -180,11 +180,9 @@ def _gram_shares(sample: DataFrame, languages: int) -> np.ndarray:
                 counts[language] = counts.get(language, 0) + seen
         for language, seen in counts.items():
             slots = np.flatnonzero(seen)
-            yield pa.record_batch({"cell": language * _SLOTS + slots, "uses": seen[slots]})
+            yield pa.record_batch({"cell": language * _SLOTS + slots, "amount": seen[slots]})
 
-    cells = sample.mapInArrow(count, "cell long, uses double").groupBy("cell").sum("uses").toArrow()
-    counts = np.zeros((languages, _SLOTS), np.float32)
-    counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    counts = _add_up(sample, count, (languages, _SLOTS))
     return counts / counts.sum(axis=1, keepdims=True) + _SMOOTHING / _SLOTS
 
 
@@ -197,9 +195,16 @@ def _reliability(sample: DataFrame, codewords: np.ndarray, weights: np.ndarray)
         for batch in small_batches(batches, "text"):
             truth = batch["language"].to_numpy()
             np.add.at(right, truth, _margins(batch["text"], shared.value) * codewords[truth] > 0)
-        yield pa.record_batch({"cell": np.arange(right.size), "right": right.ravel()})
+        yield pa.record_batch({"cell": np.arange(right.size), "amount": right.ravel()})
 
-    cells = sample.mapInArrow(count, "cell long, right double").groupBy("cell").sum("right").toArrow()
-    right = np.ones(codewords.shape)
-    right.flat[cells[0].to_numpy()] += cells[1].to_numpy()
+    right = 1 + _add_up(sample, count, codewords.shape)
     return right / right.mean(axis=1, keepdims=True)
+
+
+def _add_up(sample: DataFrame, count: Callable, shape: tuple[int, int]) -> np.ndarray:
+    """The matrix that sums the (cell, amount) rows which ``count`` makes of each partition."""
+    cells = sample.mapInArrow(count, "cell long, amount double").groupBy("cell").sum("amount")
+    places, sums = (values.to_numpy() for values in cells.toArrow().columns)
+    matrix = np.zeros(shape, np.float32)
+    matrix.flat[places] = sums
+    return matrix

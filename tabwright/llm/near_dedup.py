@@ -91,12 +91,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`find_near_duplicates`, with all its columns."""
     texts = _texts(documents, id_column, text_column)
-    groups = _groups(texts, _sketch(texts, likeness), likeness, tile_documents)
+    sketched = _sketch(texts, likeness)
+    groups = _groups(texts, sketched, likeness, tile_documents)
     key, group = (unused_name(name, documents.columns) for name in ("digest", "group"))
     verdicts = groups.select("digest", F.struct("component_id", "leads")).toDF(key, group)
     keyed = documents.withColumn(key, digest(whole_text(text_column)))
     marked = measured_join(keyed, verdicts, [key], "left")
     leads = F.col(group)["leads"] & column(id_column).eqNullSafe(F.col(group)["component_id"])
+    if sketched.groupBy("id", "digest").count().where(F.col("count") > 1).isEmpty():
+        return marked.where(F.isnull(group) | leads).drop(key, group)
+    # No condition tells repeated rows apart, so the leaders take a second pass and a shuffle.
     leaders = marked.where(leads).dropDuplicates([key])
     return marked.where(F.isnull(group)).unionByName(leaders).drop(key, group)
 
@@ -181,7 +185,8 @@ def _with_sets(texts: DataFrame, members: DataFrame, words: int) -> DataFrame:
             yield batch.drop_columns("text").append_column("payload", sets)
 
     fetched = lookup_join(texts.drop("id"), members, ["digest"]).drop("digest").distinct()
-    return materialize(fetched.mapInArrow(shingle, fetched.drop("text").schema.add("payload", "binary")))
+    schema = fetched.drop("text").schema.add("payload", "binary")
+    return materialize(fetched.mapInArrow(shingle, schema))
 
 
 def _by_sketches(floor: float, payloads: Sequence[bytes]) -> Similar:

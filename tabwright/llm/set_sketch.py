@@ -71,7 +71,7 @@ def choose_banding(similarity: float, miss_rate: float) -> Banding:
 
 
 def lowest_count(trials: int, chance: float, miss_rate: float) -> int:
-    """The largest number of successes that is missed with a probability of at most ``miss_rate``."""
+    """The most successes that ``trials`` fall short of at no more than ``miss_rate``."""
     below = 0.0
     for count in range(trials):
         below += math.comb(trials, count) * chance**count * (1 - chance) ** (trials - count)

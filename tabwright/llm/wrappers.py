@@ -110,7 +110,9 @@ def generalise(wrapper: Term, other: Term) -> Term:
     return wrapper
 
 
-def align(ours: Sequence[Term], theirs: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
+def align(
+    ours: Sequence[Term], theirs: Sequence[Term]
+) -> Iterator[tuple[Term | None, Term | None]]:
     """Pair up the terms of two sequences in order; a term without a partner comes with ``None``.
 
     A mismatch is first tried as a single pass through a group that the other side repeats.

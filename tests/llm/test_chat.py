@@ -15,7 +15,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 def conversation(conv_id, length, system=True):
     roles = (["system"] * system + ["user", "assistant"] * length)[:length]
     size = random.Random(conv_id).randrange
-    return [(conv_id, 3 * n, role, prose(f"{conv_id} {n}", size(25))) for n, role in enumerate(roles)]
+    return [(conv_id, 3 * n, roles[n], prose(f"{conv_id} {n}", size(25))) for n in range(length)]
 
 
 def read_back(windows):

@@ -13,6 +13,7 @@ from tabwright.llm.html_tokens import tokenize
 from tests.llm.corpora import frame, prose, table_rows
 
 PAGES = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <li> <h2> </h2> <br> x y".split()
 
 
 def wrapper_of(*pages):
@@ -56,7 +57,7 @@ def test_a_wrapper_stays_small_however_its_pages_differ():
         ("<article><p>yes<div class='top-ad'>no</div><p hidden>no<form>no</form></article>", "yes"),
         ("<main><p>yes</p><div id=comments><article><p>no no no</article></div></main>", "yes"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>yes</div></form><footer>no", "T\nyes"),
-        ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>", "a\nb\nc\nd\ne"),
+        ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</article>", "a\nb\nc\nd\ne"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
     ],
@@ -67,7 +68,7 @@ def test_a_page_on_its_own(page, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> </h2> <br> x y".split()))))
+@given(st.lists(st.lists(st.sampled_from(SOUP))))
 def test_folding_and_aligning_never_lose_or_reorder_a_block(soups):
     pages = ["<article>" + "".join(soup) for soup in soups] or [""]
     slots = [term for term in wrapper_of(*pages).walk() if term.tag == wrappers.SLOT]
@@ -84,7 +85,7 @@ def test_the_other_pages_of_a_host_reveal_its_template(spark):
     book = [prose(n, 20) for n in range(5000)]
     odd = [(None, None, "<p>alone", "alone"), (70, "no url", None, ""), (71, "//b.example", "", "")]
     odd += [(72, "//c.example", "<p>" + "<p>".join(book), "\n".join(book))]
-    odd += [(73, "//d.example", "<nav>menu</nav><div><h1>Same</h1><p>again</div>", "Same\nagain")] * 40
+    odd += [(73, "//d.example", "<nav>menu</nav><div><h1>Same</h1><p>again", "Same\nagain")] * 40
     pages = frame(spark, rows + [row[:3] for row in odd], PAGES, ["host", "wrapper", "text", "key"])
     learned = infer_wrappers(pages)
     assert sorted(row.host[0] for row in learned.collect()) == ["b", "c", "d", "h"]

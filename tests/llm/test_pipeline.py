@@ -6,6 +6,7 @@ from tests.llm.corpora import frame, table_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["kept", "ambiguous", "digest", "quality", "id"]
+FIRST_PLANTED_ID = 10_000
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tiny_dir):
@@ -21,7 +22,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tiny_dir):
         "near_dedup": [text, text, f"{text} Thin."],
         "decontamination": [item],
     }
-    ids = {name: -1 - number for number, name in enumerate(planted)}
+    ids = {name: number for number, name in enumerate(planted, start=FIRST_PLANTED_ID)}
     rows += [(ids[name], one, None, None, None) for name, texts in planted.items() for one in texts]
     rows.append((None, " ".join(reversed(text.split())), None, None, None))
 
@@ -30,7 +31,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tiny_dir):
         docs = materialize(stage(spark, docs, tiny_dir))
         expected -= {ids.get(name, 0)}
         found = {row.doc_id for row in docs.collect()}
-        assert {n for n in found if n is None or n < 0} == expected and clean <= found
+        assert {n for n in found if n is None or n >= FIRST_PLANTED_ID} == expected
+        assert clean <= found
         assert name == "packing" or docs.columns == corpus_pipeline.DOCUMENT_COLUMNS
 
 
