@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of the documents table, unchanged; any other column is dropped. Nulls outside
-the text never remove a row, and no rows give no rows. ``run`` stores every stage's result as
-Parquet in the shared folder, so a lost executor never repeats an earlier stage.
+last return the columns of the documents table, unchanged; any other column is dropped. Nulls
+outside the text never remove a row, and no rows give no rows. ``run`` stores every stage's result
+as Parquet in the shared folder, so a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
