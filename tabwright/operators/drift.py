@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import constant, flag, total
-from tabwright.operators.joins import lookup_join
+from tabwright.operators.joins import measured_join
 from tabwright.operators.quantiles import quantile_cuts
 from tabwright.runtime import materialize
 
@@ -75,7 +75,7 @@ def bin_counts(instances: DataFrame, windows: Windows, bins: TrainingBins) -> Da
     """
     labelled = instances.select(windows.start(), _bin_labels(bins.cuts))
     counted = materialize(labelled.groupBy(*WINDOW_KEYS, "bin").count())
-    matched = lookup_join(counted, bins.counts, ["feature", "bin"], "left")
+    matched = measured_join(counted, bins.counts, ["feature", "bin"], "left")
     unseen = F.col("bin").startswith(CATEGORY_MARK) & F.col("training_rows").isNull()
     final_bin = F.when(unseen, OTHER).otherwise(F.col("bin")).alias("bin")
     return matched.groupBy(*WINDOW_KEYS, final_bin).agg(F.sum("count").alias("instance_count"))

@@ -13,7 +13,7 @@ from tabwright.sources.tables import write_table
 
 @dataclass(frozen=True)
 class Ranking:
-    """Rows with a ``place`` from 1. Files hold runs of places, so a page skips nearly all of them."""
+    """Rows with a ``place`` from 1. Files hold runs of places, so a page reads few of them."""
 
     rows: DataFrame
 

@@ -179,7 +179,9 @@ def _instances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TrainingBins]:
-    training = materialize(churn_training_set(spark, data_dir).select(*_MONITOR.features))
+    rules = users.RULES.counting_only(_MONITOR.features)
+    rows = users.training_set(_events(spark, data_dir), rules)
+    training = materialize(rows.select(*_MONITOR.features))
     bins = TrainingBins.fit(training, _MONITOR.features)
     return materialize(drift.bin_counts(_instances(spark, data_dir), _MONITOR.windows, bins)), bins
 

@@ -7,7 +7,8 @@ frequent user over many tasks, so an id that many devices share is no burden on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,11 @@ class ChurnRules:
     def count_columns(self) -> tuple[str, ...]:
         return tuple(f"cnt_{name}" for name in self.counted_events)
 
+    def counting_only(self, columns: Collection[str]) -> ChurnRules:
+        """The same rules without the counts that ``columns`` leaves out, so fewer rows are read."""
+        wanted = tuple(name for name in self.counted_events if f"cnt_{name}" in columns)
+        return replace(self, counted_events=wanted or (self.engagement,))
+
 
 RULES = ChurnRules()
 SERVED_FEATURES = FeatureRoles((*RULES.count_columns, *CALENDAR), tuple(ATTRIBUTES))

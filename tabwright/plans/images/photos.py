@@ -3,8 +3,8 @@
 ``files`` is a table of ``uri`` and ``file_bytes``. With a ``uri_prefix`` it is a folder of image
 files instead, whose addresses are that prefix and their path within the folder.
 
-Spark decodes the photos: PNG, JPEG, GIF, BMP and TIFF. Since it reads only files, bytes from a table
-or a request are first written out as such, unless the caller brings a ``decoder`` of their own.
+Spark decodes the photos: PNG, JPEG, GIF, BMP and TIFF. Since it reads only files, bytes from a
+table or a request are first written out as such, unless the caller brings a ``decoder``.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.scalars import quoted
 from tabwright.ml.linear import load_model
 from tabwright.operators.metrics import LOGIT_DECIMALS
 from tabwright.operators.rankings import Ranking
@@ -48,10 +49,13 @@ def report_sessions(
     ``:end_date``, which are bound as values and never as text. The default ranges are the three
     modelling periods. The table at ``target`` is replaced, and has each range's name as ``period``.
     """
-    read_source(spark, source, WEB_SESSIONS).createOrReplaceTempView(view)
+    sessions = read_source(spark, source, WEB_SESSIONS)
+    # The name is local to the statement, so reports can run side by side in one Spark session.
+    body = sql.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    statement = f"WITH {quoted(view)} AS (SELECT * FROM {{rows}}) SELECT * FROM ({body}\n)"
     reports = []
     for name, (first, last) in (ranges or asdict(PERIODS)).items():
-        report = spark.sql(sql, args={"start_date": first, "end_date": last})
+        report = spark.sql(statement, {"start_date": first, "end_date": last}, rows=sessions)
         reports.append(report.select(F.lit(name).alias("period"), "*"))
     return write_table(reduce(DataFrame.union, reports), target)
 

@@ -49,7 +49,7 @@ class RequestStream:
         def take_batch(entries: DataFrame, batch_id: int) -> None:
             seen = claim_output(entries.sparkSession, f"{folder}/seen")
             with cached(_unseen(entries, seen, batch_id)) as fresh:
-                ids = fresh.select("request_id", "hour", F.lit(batch_id).cast("long").alias("batch"))
+                ids = fresh.selectExpr("request_id", "hour", f"{batch_id:d}L AS batch")
                 by_hour = ids.hint("rebalance", "hour").write.partitionBy("hour")
                 side_by_side(
                     entries.sparkSession,
@@ -61,7 +61,7 @@ class RequestStream:
         run_stream(self.log.sparkSession, writer, folder, options)
 
     def store(self, finish: Step, folder: str, name: str, options: StreamOptions) -> DataFrame:
-        """Add ``finish(parsed)`` to the table ``folder/name`` exactly once, and return the table."""
+        """Add ``finish(parsed)`` to the table ``folder/name`` exactly once, and return that."""
         spark, path = self.log.sparkSession, f"{folder}/{name}"
         nothing = finish(self.parse(small_frame(spark, [], self.log.schema)))
         self.run(lambda rows, n: write_table(finish(rows), f"{path}/batch={n}"), folder, options)
@@ -105,9 +105,8 @@ def answer_instances(
         return score(parsed).select(*keys, *results, "reason")
 
     stored = instances.store(answer, folder, "answers", options)
-    return Answers(
-        stored.where(is_good).select(*keys, *outputs), stored.where(~is_good).select(*keys, "reason")
-    )
+    predictions = stored.where(is_good).select(*keys, *outputs)
+    return Answers(predictions, stored.where(~is_good).select(*keys, "reason"))
 
 
 def log_request_sample(

@@ -164,12 +164,13 @@ def test_report_dates_are_values_and_a_rerun_replaces_the_report(spark, tiny_dir
     # Made up for the test: a date that tries to be SQL.
     ranges = {"all": ("0", "9"), "attack": ("9' OR '1' = '1", "9")}
     everything = spark.read.parquet(job[1]).count()
-    assert rows_of(reports.report_sessions(*job, sql, ranges)) == [("all", everything), ("attack", 0)]
+    report = reports.report_sessions(*job, sql, ranges)
+    assert rows_of(report) == [("all", everything), ("attack", 0)]
 
 
 def test_any_page_and_the_tail_of_the_ranking_can_be_read(spark, data_dir, tmp_path):
     sources, path = table_paths(data_dir, "web_sessions", "model_weights"), f"{tmp_path}/ranking"
-    whole = reports.rank_buyers(spark, *sources, path, page_size=7, tail=3).orderBy("place").collect()
+    whole = sorted(reports.rank_buyers(spark, *sources, path, page_size=7, tail=3).collect())
 
     def read(size, offset):
         return reports.read_buyer_ranking(spark, path, size, offset).collect()
