@@ -39,6 +39,7 @@ _MERGES_BETWEEN_BOUNDS = 1000
 _MERGE_FAN_IN = 64
 _DOMINANT_SHARE = 2 / 3
 _TEMPLATE_VARIETY = 0.25
+_RECORD_DISCOUNT = 0.1
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -148,25 +149,28 @@ def _adopt_totals(term: Term, known: Term) -> None:
 
 
 def _weight(term: Term) -> float:
-    """How much varied, unlinked text the slots below ``term`` hold on a page like this one."""
+    """How much varied, unlinked text the slots below ``term`` hold on a page like this one.
+
+    A repeated box of several parts is a list of records, such as comments, and counts for little.
+    """
     if term.tag == SLOT:
         return (term.chars - term.linked) / term.count * term.variety * len(term.blocks)
-    return sum(map(_weight, term.children))
-
-
-def _remove_furniture(term: Term, page_weight: float) -> None:
-    """Drop marked elements, except a box that only happens to enclose the article as well."""
+    is_record = term.repeated and term.tag in ("div", "li", "article") and len(term.children) > 1
+    return sum(map(_weight, term.children)) * (_RECORD_DISCOUNT if is_record else 1)
 
-    def is_furniture(child: Term) -> bool:
-        if child.tag not in FURNITURE_TAGS and FURNITURE_NAMES.isdisjoint(child.names):
-            return False
-        headed = any(inner.tag in ("h1", "main") for inner in child.walk())
-        return not (headed and 2 * _weight(child) > page_weight)
 
-    term.children = [child for child in term.children if not is_furniture(child)]
+def _remove_furniture(term: Term, page_weight: float, in_article: bool = False) -> None:
+    """Drop marked elements, but for an article's headline and a box around the article itself."""
+    kept = []
     for child in term.children:
-        _remove_furniture(child, page_weight)
-    term.children = [child for child in term.children if child.children or child.blocks]
+        if child.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(child.names):
+            heads = [inner for inner in child.walk() if inner.tag in ("h1", "main")]
+            if not (heads and 2 * _weight(child) > page_weight):
+                kept += heads[:1] if in_article and "header" in (child.tag, *child.names) else []
+                continue
+        _remove_furniture(child, page_weight, in_article or child.tag == "article")
+        kept += [child] if child.children or child.blocks else []
+    term.children = kept
 
 
 def _find_article(page: Term) -> Term:

@@ -27,8 +27,10 @@ def unmarked_page(number):
     body = "".join(f"<p>{block}" for block in blocks[1:])
     links = "".join(f"<li><a href='/{n}'>{prose(number + n, 6)}</a>" for n in range(2 + number % 3))
     offer = f"<div class=k>{prose(number % 3, 70)}</div>" * (number % 2)
+    replies = (prose(f"reply {number} {n}", 60) for n in range(number % 6))
+    talk = "".join(f"<div class=r><h4>Reader {number}</h4><p>{reply}</div>" for reply in replies)
     page = f"""<div><ul>{links}</ul></div>{offer}<div class="z"><div><h2>{blocks[0]}</h2>{body}
-        <div class=q>Tell a friend</div></div></div><div>{prose("small print", 90)}</div>"""
+        <div class=q>Tell a friend</div></div>{talk}</div><div>{prose("small print", 90)}</div>"""
     return page, "\n".join(blocks)
 
 
@@ -58,10 +60,11 @@ def test_a_wrapper_stays_small_however_its_pages_differ():
         ("<main><p>yes</p><div id=comments><article><p>no no no</article></div></main>", "yes"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>yes</div></form><footer>no", "T\nyes"),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</article>", "a\nb\nc\nd\ne"),
+        ("<header>no</header><article><header><h1>T</h1>no</header><p>all well", "T\nall well"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(9),
+    ids=lambda value: value[:20],
 )
 def test_a_page_on_its_own(page, text):
     assert main_text(page) == text
