@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.arrays import small_batches
+from tabwright.llm.arrays import pack, small_batches
 from tabwright.llm.texts import column, whole_text
 from tabwright.llm.tokenizer import ID, TEXT_BYTES_PER_CALL, TextEncoder
 
@@ -29,6 +29,7 @@ _SEGMENT_FIELDS = ("id", "start", "length", "loss_tokens", "example_tokens", "of
 _SEQUENCES = f"""sequence_id long, n_tokens long, n_loss_tokens long, token_ids binary,
     segments array<struct<{", ".join(f"{name}: long" for name in _SEGMENT_FIELDS)}>>"""
 _SEQUENCE_BITS = 33
+_OUTPUT_TOKENS = 2**19
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,10 @@ def pack_examples(
         while pool := list(islice(pieces, pool_pieces)):
             demands = np.array([(len(piece.ids), 1, piece.loss_tokens) for piece in pool])
             bins = fill_bins(demands, np.array(astuple(limits)))
-            sequences = [[pool[place] for place in places] for places in bins]
-            yield _sequence_rows(sequences, sequence_ids, limits.tokens, pad_id)
+            sequences = ([pool[place] for place in places] for places in bins)
+            while some := list(islice(sequences, _OUTPUT_TOKENS // limits.tokens + 1)):
+                yield _sequence_rows(some, sequence_ids, limits.tokens, pad_id)
+            pool.clear()
 
     texts = examples.select(
         column(id_column).cast("long").alias("id"),
@@ -175,7 +178,7 @@ def _sequence_rows(
             "sequence_id": list(islice(sequence_ids, len(sequences))),
             "n_tokens": [sum(len(piece.ids) for piece in pieces) for pieces in sequences],
             "n_loss_tokens": [sum(piece.loss_tokens for piece in pieces) for pieces in sequences],
-            "token_ids": [row.tobytes() for row in padded],
+            "token_ids": pack(padded.ravel(), np.arange(len(padded) + 1) * width),
             "segments": pa.array(layouts, pa.list_(segment)),
         }
     )
