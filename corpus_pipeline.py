@@ -17,6 +17,7 @@ from tabwright.llm.near_dedup import drop_near_duplicates
 from tabwright.llm.packing import pack_examples, packing_manifest
 from tabwright.llm.quality import fit_quality, score_quality
 from tabwright.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
+from tabwright.llm.settings import prefer_small_batches
 from tabwright.llm.tokenizer import TextEncoder, tokenizer_path
 from tabwright.sources.tables import table_path, write_table
 from tabwright.storage import run_folder
@@ -29,7 +30,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     The languages are learned from ``lang``. If no row has one, nothing can be judged and all stay.
     """
-    docs = docs.select(DOCUMENT_COLUMNS)
+    docs = _documents(docs)
     model = fit_languages(docs)
     if not model.languages:
         return docs
@@ -38,25 +39,25 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or blank, or that the corpus's own quality model rejects."""
-    docs = docs.select(DOCUMENT_COLUMNS)
+    docs = _documents(docs)
     return score_quality(docs, fit_quality(docs)).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of copies; blank texts all stay."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in which at least one word in twenty is benchmark text; blank texts stay."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), benchmark)
+    return drop_contaminated(_documents(docs), benchmark)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
     encoder = TextEncoder(spark, tokenizer_path(PACKING_TOKENIZER))
-    return packing_manifest(pack_examples(docs, encoder, PACKING_END_ID))
+    return packing_manifest(pack_examples(_documents(docs), encoder, PACKING_END_ID))
 
 
 STAGES = [
@@ -75,3 +76,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    """What every stage starts from, in a session that is set up for long texts."""
+    prefer_small_batches(docs.sparkSession)
+    return docs.select(DOCUMENT_COLUMNS)
