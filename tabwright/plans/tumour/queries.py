@@ -11,6 +11,9 @@ from tabwright.plans.tumour import boosting, linear, samples
 from tabwright.sources.tables import load_table, table_path, table_paths
 from tabwright.storage import run_folder
 
+# Full-length trials, but fewer than the job's 20: one trial can take thousands of rounds.
+SEARCH_BUDGET = 4
+
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the diagnosed samples to five shuffled folds that keep the class balance."""
@@ -42,7 +45,8 @@ def tumour_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumour_cross_validated_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a cross-validated search over the settings of leaf-limited trees."""
     source = table_path(data_dir, "tumour_samples")
-    return boosting.search_tumour_model(spark, source, run_folder(spark, "tumour_search"))
+    folder = run_folder(spark, "tumour_search")
+    return boosting.search_tumour_model(spark, source, folder, budget=SEARCH_BUDGET)
 
 
 def tumour_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ from tabwright.plans.wholesale import boosting, records
 from tabwright.sources.tables import load_table, table_path
 from tabwright.storage import run_folder
 
+# Three waves of full-length trials. The job's default of 100 trials runs some 40,000 Spark jobs.
+ADAPTIVE_BUDGET = 12
+
 
 def wholesale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the CSV lines into typed records with a binary label, setting invalid lines aside."""
@@ -30,8 +33,9 @@ def wholesale_random_search_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def wholesale_adaptive_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run an adaptive search, and compare its winner with default settings."""
-    return boosting.search_channel_model_adaptively(spark, *_job_paths(spark, data_dir))
+    """Run an adaptive search of twelve trials, and compare its winner with default settings."""
+    paths = _job_paths(spark, data_dir)
+    return boosting.search_channel_model_adaptively(spark, *paths, budget=ADAPTIVE_BUDGET)
 
 
 def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
