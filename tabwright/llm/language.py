@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.arrays import mix, offsets_of, owners, row_sets, row_sums, small_batches, unpack
+from tabwright.llm.arrays import mix, offsets_of, row_sets, row_sums, small_batches, unpack
 from tabwright.llm.scoring import with_text_columns
 from tabwright.llm.texts import column, draw, whole_text
 from tabwright.llm.words import NOT_LETTERS, split_words
@@ -170,19 +170,12 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 def _gram_shares(sample: DataFrame, languages: int) -> np.ndarray:
     """The smoothed share that each n-gram slot has in each language."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
-        for batch in small_batches(batches, "text"):
-            for language in batch["language"].unique().to_pylist():
-                grams = _Grams(batch["text"].filter(pc.equal(batch["language"], language)))
-                uses = np.bincount(grams.words, minlength=len(grams.per_word))
-                seen = np.bincount(grams.slots, uses[owners(offsets_of(grams.per_word))], _SLOTS)
-                counts[language] = counts.get(language, 0) + seen
-        for language, seen in counts.items():
-            slots = np.flatnonzero(seen)
-            yield pa.record_batch({"cell": language * _SLOTS + slots, "amount": seen[slots]})
-
-    counts = _add_up(sample, count, (languages, _SLOTS))
+    def count(_: int, texts: pa.Array) -> np.ndarray:
+        grams = _Grams(texts)
+        uses = np.bincount(grams.words, minlength=len(grams.per_word))
+        return np.bincount(grams.slots, np.repeat(uses, grams.per_word), _SLOTS)
+
+    counts = _sum_by_language(sample, count, (languages, _SLOTS))
     return counts / counts.sum(axis=1, keepdims=True) + _SMOOTHING / _SLOTS
 
 
@@ -190,21 +183,40 @@ def _reliability(sample: DataFrame, codewords: np.ndarray, weights: np.ndarray)
     """How often each bit is right for each language, scaled to a mean of 1 per language."""
     shared = sample.sparkSession.sparkContext.broadcast(weights)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        right = np.zeros(codewords.shape)
-        for batch in small_batches(batches, "text"):
-            truth = batch["language"].to_numpy()
-            np.add.at(right, truth, _margins(batch["text"], shared.value) * codewords[truth] > 0)
-        yield pa.record_batch({"cell": np.arange(right.size), "amount": right.ravel()})
+    def count(language: int, texts: pa.Array) -> np.ndarray:
+        return (_margins(texts, shared.value) * codewords[language] > 0).sum(axis=0)
 
-    right = 1 + _add_up(sample, count, codewords.shape)
+    right = 1 + _sum_by_language(sample, count, codewords.shape)
     return right / right.mean(axis=1, keepdims=True)
 
 
-def _add_up(sample: DataFrame, count: Callable, shape: tuple[int, int]) -> np.ndarray:
-    """The matrix that sums the (cell, amount) rows which ``count`` makes of each partition."""
-    cells = sample.mapInArrow(count, "cell long, amount double").groupBy("cell").sum("amount")
-    places, sums = (values.to_numpy() for values in cells.toArrow().columns)
+def _sum_by_language(
+    sample: DataFrame, count: Callable[[int, pa.Array], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """Add up the vectors ``count(language, texts)``. A task sends on one for each language."""
+
+    def summed(vectors: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for language, vector in vectors:
+            sums[language] = sums.get(language, 0) + vector.astype(np.uint32)
+        for language, vector in sums.items():
+            yield pa.record_batch({"language": [language], "sums": [vector.tobytes()]})
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in small_batches(batches, "text"):
+            for language in batch["language"].unique().to_pylist():
+                own = batch["text"].filter(pc.equal(batch["language"], language))
+                yield language, count(language, own)
+
+    def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for language, sums in zip(batch["language"].to_pylist(), batch["sums"]):
+                yield language, np.frombuffer(sums.as_buffer(), np.uint32)
+
+    parts = sample.mapInArrow(lambda rows: summed(counted(rows)), "language long, sums binary")
+    dealt = parts.repartition("language")
+    totals = dealt.mapInArrow(lambda rows: summed(received(rows)), parts.schema)
     matrix = np.zeros(shape, np.float32)
-    matrix.flat[places] = sums
+    for language, vector in received(totals.toArrow().to_batches()):
+        matrix[language] = vector
     return matrix
