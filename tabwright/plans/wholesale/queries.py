@@ -8,8 +8,8 @@ from tabwright.plans.wholesale import boosting, records
 from tabwright.sources.tables import load_table, table_path
 from tabwright.storage import run_folder
 
-# Three waves of full-length trials. The job's default of 100 trials runs some 40,000 Spark jobs.
-ADAPTIVE_BUDGET = 12
+# Two waves of full-length trials. The job's default of 100 trials runs some 40,000 Spark jobs.
+ADAPTIVE_BUDGET = 8
 
 
 def wholesale_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def wholesale_random_search_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def wholesale_adaptive_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run an adaptive search of twelve trials, and compare its winner with default settings."""
+    """Run an adaptive search of eight trials, and compare its winner with default settings."""
     paths = _job_paths(spark, data_dir)
     return boosting.search_channel_model_adaptively(spark, *paths, budget=ADAPTIVE_BUDGET)
 
