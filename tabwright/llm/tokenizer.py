@@ -24,7 +24,7 @@ MEMO_BYTES = 16 * 2**20
 TEXT_BYTES_PER_CALL = 4 * 2**20
 
 _PIECES_PER_CALL = 4096
-_PROBE = "It's  a naïve, étude.\n\n Déjà vu , été à 12 345.6\t ΟΔΟΣ 'll x..   漢字 a,b\n z "
+_PROBE = "It's  a naïve, étude.\n\n Déjà vu , été à 12 345.6\t ΟΔΟΣ 'll x..   漢字 a,b\n z.\nNew Word "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -58,7 +58,10 @@ class TextEncoder:
 
 
 class PieceMemo:
-    """The ids of up to ``MEMO_BYTES`` of pieces of text; when full, it starts afresh."""
+    """The ids of up to ``MEMO_BYTES`` of pieces of text.
+
+    When full, it keeps the half that it met first, which holds the most frequent pieces.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -66,21 +69,32 @@ class PieceMemo:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._pieces = pa.array([], pa.string())
+        self._ids, self._offsets = np.empty(0, ID), np.zeros(1, np.int64)
+
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([_PROBE])
-        self.cuts_words = all(token.special for token in added) and np.array_equal(
-            self._by_pieces(probe)[0], self._directly(probe)[0]
+        plain, folded = (
+            np.array_equal(self._by_pieces(probe, fold)[0], self._directly(probe)[0])
+            for fold in (False, True)
         )
+        self.cuts_words = plain and all(token.special for token in added)
+        self.ignores_case_and_spaces = folded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._by_pieces(texts) if self.cuts_words else self._directly(texts)
+        if self.cuts_words:
+            return self._by_pieces(texts, self.ignores_case_and_spaces)
+        return self._directly(texts)
 
-    def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_pieces(self, texts: pa.Array, fold: bool) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = unpack(texts)
         cuts = _word_cuts(data, bounds)
         pieces = pack(data, cuts, pa.string()).dictionary_encode()
-        entries = self._entries(pieces.dictionary)
+        if fold:
+            folded = _fold_ascii(pieces.dictionary).dictionary_encode()
+            entries = self._entries(folded.dictionary)[folded.indices.to_numpy()]
+        else:
+            entries = self._entries(pieces.dictionary)
         starts = self._offsets[entries]
         codes = pieces.indices.to_numpy()
         lengths = (self._offsets[entries + 1] - starts)[codes]
@@ -90,7 +104,9 @@ class PieceMemo:
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """Where the memo holds each of some distinct pieces, after adding those it lacks."""
         if self._pieces.nbytes > MEMO_BYTES:
-            self._forget()
+            half = len(self._pieces) // 2
+            self._pieces, self._offsets = self._pieces[:half], self._offsets[: half + 1]
+            self._ids = self._ids[: self._offsets[-1]]
         wanted = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted >= 0)
         entries = np.full(len(pieces), -1)
@@ -115,25 +131,27 @@ class PieceMemo:
             lengths.extend(map(len, ids))
         return np.concatenate(parts), offsets_of(np.array(lengths, np.int64))
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.string())
-        self._ids = np.empty(0, ID)
-        self._offsets = np.zeros(1, np.int64)
+
+def _fold_ascii(pieces: pa.Array) -> pa.Array:
+    folded = pc.ascii_lower(pc.ascii_ltrim(pieces, " "))
+    return pc.if_else(pc.string_is_ascii(pieces), folded, pieces)
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places that no token spans, among them the ends of all texts.
 
-    One kind lies before a space that touches a visible character, the other between an ASCII
-    letter and a comma, full stop or line feed.
+    They lie before a space that touches a visible character, after a line feed between two
+    visible characters, and between an ASCII letter and a comma, full stop or line feed.
     """
     # Printable ASCII, and the lead bytes of U+00C0 to U+07FF, where there is no white space.
     visible = ((data > 0x20) & (data < 0x7F)) | ((data >= 0xC3) & (data <= 0xDF))
     space = data == ord(" ")
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     stop = (data == ord(",")) | (data == ord(".")) | (data == ord("\n"))
+    ends = np.zeros(len(data) + 1, bool)
+    ends[bounds] = True
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (space[1:] & visible[:-1]) | (stop[1:] & letter[:-1])
-    cut[:-2] |= space[:-1] & visible[1:]
-    cut[bounds] = True
-    return np.flatnonzero(cut)
+    cut[:-2] |= space[:-1] & visible[1:] & ~ends[1:-1]
+    cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    return np.flatnonzero(cut | ends)

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tabwright.llm.tokenizer import PieceMemo, tokenizer_path
 from tests.llm.corpora import plain_encoder, prose
@@ -31,7 +31,7 @@ def test_pieces_give_the_ids_of_whole_texts(encoders, texts):
     assert encoded(memo, texts) == [plain(text) for text in texts]
 
 
-def test_a_full_memo_starts_afresh(encoders, monkeypatch):
+def test_a_full_memo_forgets_without_harm(encoders, monkeypatch):
     monkeypatch.setattr("tabwright.llm.tokenizer.MEMO_BYTES", 500)
     memo, plain = encoders
     for seed in range(5):
@@ -43,3 +43,11 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     memo = PieceMemo(spanning.to_str())
     assert not memo.cuts_words
     assert encoded(memo, ["a b", "b"]) == [[1], [0]]
+
+
+def test_the_next_text_does_not_cut_closing_spaces_apart():
+    indenting = Tokenizer(models.BPE({"a": 0, "Ġ": 1, "ĠĠ": 2}, [("Ġ", "Ġ")]))
+    indenting.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    memo = PieceMemo(indenting.to_str())
+    assert memo.cuts_words
+    assert encoded(memo, ["a  ", "a"]) == [[0, 2], [0]]
