@@ -18,21 +18,22 @@ from pyspark.sql import functions as F
 
 from tabwright.llm import wrappers
 from tabwright.llm.arrays import small_batches
-from tabwright.llm.html_tokens import tokenize
+from tabwright.llm.html_tokens import UNWANTED_NAMES, tokenize
 from tabwright.llm.texts import whole_text
-from tabwright.llm.wrappers import GROUP, SLOT, Term
+from tabwright.llm.wrappers import GROUP, PAGE, SLOT, Term
 from tabwright.operators.joins import lookup_join
 
 # Elements, and words in class, id and role attributes, that mark a page's furniture.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies footer header hidden masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sharing sidebar social sponsor sponsored subscribe widget".split()
+FURNITURE_NAMES = UNWANTED_NAMES | set(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies share sharing sidebar social sponsor subscribe widget".split()
 )
 # Elements that are part of a text rather than a box around one.
 PROSE_TAGS = {SLOT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()}
+# Elements whose entries, such as "yes" or "salt", often read the same in many articles.
+LISTING_TAGS = {"dl", "figure", "ol", "table", "ul"}
 
 _OPEN_HOSTS = 1000
 _MERGES_BETWEEN_BOUNDS = 1000
@@ -96,9 +97,10 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     article = _find_article(page)
     if not article.children:
         return ""
-    body = max((term for term in article.walk() if term.tag == SLOT), key=_weight)
-    blocks = [block for slot in _content_slots(article, body) for block in slot.blocks]
-    return "\n".join(text for _, text in sorted(blocks))
+    _remove_trailing_records(article)
+    body = max(_slots(article), key=_weight)
+    blocks = sorted(block for slot in _content_slots(article, body) for block in slot.blocks)
+    return "\n".join(text for _, text in _outside_headline(page, article) + blocks)
 
 
 def _hosted(pages: DataFrame, *others: str) -> DataFrame:
@@ -151,12 +153,32 @@ def _adopt_totals(term: Term, known: Term) -> None:
 def _weight(term: Term) -> float:
     """How much varied, unlinked text the slots below ``term`` hold on a page like this one.
 
-    A repeated box of several parts is a list of records, such as comments, and counts for little.
+    A list of records, such as comments, counts for little.
     """
     if term.tag == SLOT:
         return (term.chars - term.linked) / term.count * term.variety * len(term.blocks)
-    is_record = term.repeated and term.tag in ("div", "li", "article") and len(term.children) > 1
-    return sum(map(_weight, term.children)) * (_RECORD_DISCOUNT if is_record else 1)
+    return sum(map(_weight, term.children)) * (_RECORD_DISCOUNT if _is_record(term) else 1)
+
+
+def _is_record(term: Term) -> bool:
+    """Whether a box of several parts repeats, other than as sections under their subheadings."""
+    if not (term.repeated and term.tag in ("div", "li", "article") and len(term.children) > 1):
+        return False
+    opening = term.children[0]
+    return opening.tag not in ("h2", "h3") or not all(map(_is_varied_text, _slots(opening)))
+
+
+def _slots(term: Term) -> Iterator[Term]:
+    return (inner for inner in term.walk() if inner.tag == SLOT)
+
+
+def _is_varied_text(slot: Term) -> bool:
+    return slot.variety > 0.5 and 2 * slot.linked <= slot.chars
+
+
+def _start(term: Term) -> int:
+    """The number of the first block below ``term``."""
+    return min(number for slot in _slots(term) for number, _ in slot.blocks)
 
 
 def _remove_furniture(term: Term, page_weight: float, in_article: bool = False) -> None:
@@ -182,21 +204,64 @@ def _find_article(page: Term) -> Term:
     while page.tag != "article" and (parts := list(wrappers.ungrouped(page.children))):
         heaviest = max(parts, key=_weight)
         prose = [part for part in parts if part.tag in PROSE_TAGS]
-        varied = any(term.tag == SLOT and term.variety > 0.5 for p in prose for term in p.walk())
+        varied = any(slot.variety > 0.5 for part in prose for slot in _slots(part))
         if varied or heaviest in prose or _weight(heaviest) < _DOMINANT_SHARE * _weight(page):
             break
+        # Repeated boxes of bare text are paragraphs in all but name.
+        if heaviest.repeated and page.tag != PAGE and all(c.tag == SLOT for c in heaviest.children):
+            break
         page = heaviest
     return page
 
 
-def _content_slots(term: Term, body: Term, running_text: bool = False) -> Iterator[Term]:
+def _remove_trailing_records(article: Term) -> None:
+    """Drop the boxed records, such as unmarked comments, that follow all of the article's prose."""
+    records, running_text = set(), []
+
+    def sort_out(term: Term) -> None:
+        for child in term.children:
+            if child.tag != "li" and _is_record(child):
+                records.add(child)
+            elif child.tag == "p":
+                running_text.extend(filter(_is_varied_text, _slots(child)))
+            else:
+                sort_out(child)
+
+    sort_out(article)
+    if records and sum(map(_weight, running_text)) > sum(map(_weight, records)):
+        end = max(number for slot in running_text for number, _ in slot.blocks)
+        trailing = {record for record in records if _start(record) > end}
+        for term in article.walk():
+            term.children = [child for child in term.children if child not in trailing]
+
+
+def _outside_headline(page: Term, article: Term) -> list[tuple[int, str]]:
+    """The last headline before an article that has neither one of its own nor declared bounds."""
+    if article.tag == "article" or any(term.tag == "h1" for term in article.walk()):
+        return []
+    headlines = [slot for term in page.walk() if term.tag == "h1" for slot in _slots(term)]
+    blocks = sorted(block for slot in filter(_is_varied_text, headlines) for block in slot.blocks)
+    start = _start(article)
+    return [(number, text) for number, text in blocks if number < start][-1:]
+
+
+def _content_slots(
+    term: Term, body: Term, running_text: bool = False, listed: bool = False
+) -> Iterator[Term]:
     """The slots of the article, without link lists and the fixed wording of the template."""
     if term.tag == SLOT:
         mostly_links = 2 * term.linked > term.chars
-        fixed = term.variety < _TEMPLATE_VARIETY * body.variety
+        fixed = not listed and term.variety < _TEMPLATE_VARIETY * body.variety
         if running_text or not (mostly_links or fixed):
             yield term
     elif term.tag != GROUP:
         running_text = term.tag == "h1" or term.tag in PROSE_TAGS and not term.names
+        listed = listed or term.tag in LISTING_TAGS and (term.tag != "table" or _holds_data(term))
     for child in term.children:
-        yield from _content_slots(child, body, running_text)
+        yield from _content_slots(child, body, running_text, listed)
+
+
+def _holds_data(table: Term) -> bool:
+    """Whether a table has header cells or no paragraphs, unlike one that lays out a page."""
+    tags = {term.tag for term in table.walk()}
+    return "th" in tags or tags.isdisjoint({"h1", "p"})

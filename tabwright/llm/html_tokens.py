@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 MAX_DEPTH = 60
 
+# Words in class, id and role attributes that take even inline text out of a sentence.
+UNWANTED_NAMES = set("ad ads advert adverts advertisement advertising hidden sponsored".split())
+
 # Classes of elements in the HTML standard.
 _INLINE = set(
     "a abbr area b base bdi bdo big cite code col data del dfn em embed font i img input ins kbd "
@@ -17,6 +20,8 @@ _INLINE = set(
 )
 _NOT_SHOWN = "script style title textarea template noscript iframe svg select button".split()
 _BREAKS = {"br", "hr", "html", "head", "body"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_INLINE_BOXES = {"a", "ins", "small", "span"}
 _ENDED_BY_SIBLING = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -35,6 +40,10 @@ _ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>|\Z", re.IGNORECASE) for tag in _NOT_
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "category-social" do not say what their element is.
+_MODIFIER_CLASS = re.compile(
+    r"(?<![\w-])(?:(?:category|has|no|tag|with|without)[-_]|(?=[\w-]*?layout))[\w-]*", re.IGNORECASE
+)
 
 
 class Open(NamedTuple):
@@ -53,13 +62,16 @@ class Text(NamedTuple):
 
 CLOSE = None
 
+# The text before a tag, whether the tag closes, its name and its attributes.
+_Scanned = tuple[str, bool, str, str]
+
 
 def tokenize(page: str) -> Iterator[Open | Text | None]:
     """Yield ``Open``, ``Text`` and ``CLOSE`` for any input, closing what the page leaves open.
 
     Inline markup is dissolved into its block, a line break ends a block, and what browsers do not
-    show as text is skipped. Elements deeper than ``MAX_DEPTH`` still separate their texts, but
-    count as part of their ancestor.
+    show as text is skipped, as are inline adverts. Elements deeper than ``MAX_DEPTH`` still
+    separate their texts, but count as part of their ancestor.
     """
     stack: list[str] = []
     pieces: list[str] = []
@@ -69,7 +81,7 @@ def tokenize(page: str) -> Iterator[Open | Text | None]:
         yield from [CLOSE] * (min(len(stack), MAX_DEPTH) - depth)
         del stack[depth:]
 
-    for text, closing, tag, attributes in _scan(page):
+    for text, closing, tag, attributes in _without_unwanted_inlines(_scan(page)):
         if text:
             pieces.append(html.unescape(text))
             linked += in_link * len(pieces[-1].strip())
@@ -88,12 +100,11 @@ def tokenize(page: str) -> Iterator[Open | Text | None]:
                 yield from close_down_to(len(stack) - 1)
             stack.append(tag)
             if len(stack) <= MAX_DEPTH:
-                yield Open(tag, _names(attributes) if attributes else ())
+                yield Open(tag, _names(tag, attributes) if attributes else ())
     yield from close_down_to(0)
 
 
-def _scan(page: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each tag as (the text before it, whether it closes, its name, its attributes)."""
+def _scan(page: str) -> Iterator[_Scanned]:
     at = 0
     while found := _MARKUP.search(page, at):
         text, at = page[at : found.start()], found.end()
@@ -102,16 +113,31 @@ def _scan(page: str) -> Iterator[tuple[str, bool, str, str]]:
         if tag in _ENDS and not closing and not attributes.endswith("/"):
             at = _ENDS[tag].search(page, at).end()
         # Comments and unshown elements vanish without ending the block they are in.
-        yield text, bool(closing), tag if tag and tag not in _ENDS else "span", attributes
+        yield text, bool(closing), tag if tag and tag not in _ENDS else "wbr", attributes
     yield page[at:], True, "html", ""
 
 
-def _names(attributes: str) -> tuple[str, ...]:
+def _without_unwanted_inlines(scanned: Iterator[_Scanned]) -> Iterator[_Scanned]:
+    """Blank the text of hidden and advertising inline elements, at most to their block's end."""
+    unwanted, depth = "", 0
+    for text, closing, tag, attributes in scanned:
+        yield "" if depth else text, closing, tag, attributes
+        if tag not in _INLINE:
+            depth = 0
+        elif depth:
+            depth += (tag == unwanted) * (-1 if closing else 1)
+        elif tag in _INLINE_BOXES and not closing and not attributes.endswith("/"):
+            if attributes and not UNWANTED_NAMES.isdisjoint(_names(tag, attributes)):
+                unwanted, depth = tag, 1
+
+
+def _names(tag: str, attributes: str) -> tuple[str, ...]:
+    """The words that say what an element is. A heading's id only repeats its wording."""
     names = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role"):
-            names.update(word.lower() for word in _NAME_WORD.findall(value))
+        if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
+            names.update(word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", value)))
         elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value.lower()):
             names.add("hidden")
     return tuple(sorted(names))

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 
 from tabwright.llm import queries, wrappers
 from tabwright.llm.extraction import extract_main_text, infer_wrappers, main_text
-from tabwright.llm.html_tokens import tokenize
+from tabwright.llm.html_tokens import Text, tokenize
 from tests.llm.corpora import frame, prose, table_rows
 
 PAGES = "page_id long, url string, html string"
 SOUP = "<p> </p> <div> </div> <li> <h2> </h2> <br> x y".split()
+MARKED_SOUP = ["<span hidden>", *"<h1> </h1> <article> </article> <header> <table> <td>".split()]
 
 
 def wrapper_of(*pages):
@@ -70,6 +71,73 @@ def test_a_page_on_its_own(page, text):
     assert main_text(page) == text
 
 
+# Made-up templates. Each pair is a page and its article; the fields differ from page to page.
+TEMPLATES = {
+    "table": (
+        "<article><p>{a}<table><tr><th>Year<th>Open<tr><td>{year}<td>yes</table></article>",
+        "{a}|Year|Open|{year}|yes",
+    ),
+    "lists": (
+        "<article><p>{a}<ul><li>salt<li>eggs</ul><ol><li><a href=/>{c}</a></ol></article>",
+        "{a}|salt|eggs",
+    ),
+    "layout table": (
+        "<table><tr><td><a href=/>{c}</a><td><h1>{title}</h1><p>{a}<p>{b}<td>Small print</table>",
+        "{title}|{a}|{b}",
+    ),
+    "modifier classes": (
+        "<div class='has-sidebar sidebar-layout'><div class='post category-social'><h2>{title}</h2>"
+        "<p>{a}</div><div class=sidebar>{b}</div></div>",
+        "{title}|{a}",
+    ),
+    "heading ids": ("<article><p>{a}<h2 id=related-work>{c}</h2><p>{b}</article>", "{a}|{c}|{b}"),
+    "inline furniture": (
+        "<article><p><span style='display:none'>no <span>no</span><!-- --> no</span>{a}</p>"
+        "<ins class=ad>{c}<p>{b}</article>",
+        "{a}|{b}",
+    ),
+    "comments in the same box": (
+        "<div><h1>{title}</h1><div class=b><p>{a}<p>{b}</div><div class=c>{replies}</div></div>",
+        "{title}|{a}|{b}",
+    ),
+    "sections": (
+        "<div class=b><div class=s><h2>{title}</h2><p>{a}</div><div class=s><h2>{c}</h2><p>{b}"
+        "</div></div><div class=c>{title} {c}</div>",
+        "{title}|{a}|{c}|{b}",
+    ),
+    "boxes as paragraphs": (
+        "<div id=story><div class=t>{title}</div><div class=p>{a}</div><div class=p>{b}</div></div>"
+        "<div id=f>Small print</div>",
+        "{title}|{a}|{b}",
+    ),
+    "headline in its own box": (
+        "<div><h1>Site</h1></div><div class=t><h1>{title}</h1></div><div class=b><p>{a}<p>{b}",
+        "{title}|{a}|{b}",
+    ),
+}
+
+
+@pytest.mark.parametrize("name", TEMPLATES)
+def test_whole_articles_come_out_of_different_templates(name):
+    def fields(n):
+        sizes = {"title": 5, "a": 30, "b": 30, "c": 3}
+        said = [f"<div class=i><b>Reader</b><p>{prose(f'{n} {k}', 20)}</div>" for k in range(n % 4)]
+        texts = {field: prose(f"{n} {field}", size) for field, size in sizes.items()}
+        return {**texts, "year": 2000 + n % 3, "replies": "".join(said)}
+
+    pages, articles = ([part.format(**fields(n)) for n in range(80)] for part in TEMPLATES[name])
+    wrapper = wrapper_of(*pages)
+    assert [main_text(page, wrapper).replace("\n", "|") for page in pages] == articles
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(SOUP + MARKED_SOUP), max_size=40), min_size=1, max_size=4))
+def test_any_markup_gives_some_of_its_blocks_in_order(soups):
+    pages = ["".join(soup) for soup in soups]
+    blocks = iter(token.text for token in tokenize(pages[0]) if isinstance(token, Text))
+    assert all(line in blocks for line in main_text(pages[0], wrapper_of(*pages)).splitlines())
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(SOUP))))
 def test_folding_and_aligning_never_lose_or_reorder_a_block(soups):
