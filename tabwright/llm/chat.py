@@ -62,7 +62,9 @@ def format_windows(
     assistant text. ``count_tokens`` measures a text, and may instead name a column of exact
     counts; a control string is one token. No turn is cut, so one that is too long has a window of
     its own, marked ``over_budget``. A window starts afresh every ``section_turns`` turns, which
-    spreads a conversation of any length over tasks.
+    spreads a conversation of any length over tasks. ``section`` is the position at which that last
+    happened, and ``is_split`` marks conversations of several sections. The result is partitioned
+    by ``conv_id`` and ``section``, so grouping by both needs no further shuffle.
 
     Null texts and roles are empty, null turn numbers come last, and rows without a conv_id form
     one conversation. Tied turns are ordered by role and text, and repeated rows are repeated
@@ -124,6 +126,7 @@ def _sections(rows: DataFrame, size: int, history: int) -> DataFrame:
     lengths = rows.groupBy("conversation").agg(F.count("*").alias("length"))
     long = materialize(lengths.where(F.col("length") > size))
     start = {"first": F.lit(0).cast("long"), "known": F.lit(False), "opens": F.lit(True)}
+    start["is_split"] = F.lit(False)
     if long.isEmpty():
         dealt = rows.withColumns(start)
     else:
@@ -132,9 +135,11 @@ def _sections(rows: DataFrame, size: int, history: int) -> DataFrame:
         long_rows = marked.where(F.isnotnull("length")).drop("length")
         dealt = short.unionByName(_deal_out(long_rows, size, history))
     turn = F.struct("order", "role", "text", "tokens", "opens")
-    return dealt.groupBy("conversation", "first").agg(
+    keyed = dealt.select("*", "conversation.conv_id")
+    return keyed.groupBy("conv_id", "first").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.count_if("known").cast("int").alias("known"),
+        F.bool_or("is_split").alias("is_split"),
     )
 
 
@@ -155,7 +160,8 @@ def _deal_out(rows: DataFrame, size: int, history: int) -> DataFrame:
     later = later.select("conversation", own.alias("first"))
     systems = ranked.where(is_system).select(rows.columns)
     dealt = dealt.unionByName(lookup_join(later, systems, ["conversation"]))
-    return dealt.withColumns({"known": position < first, "opens": position == 0})
+    marks = {"known": position < first, "opens": position == 0, "is_split": F.lit(True)}
+    return dealt.withColumns(marks)
 
 
 def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
@@ -200,7 +206,8 @@ def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
     windows = F.aggregate(every_turn, F.array(open_at(F.greatest(known, lead))), place)
     summed = sections.select("*", computed_once(sums=prefix_sums, lead=has_system.cast("int")))
     planned = summed.select("*", computed_once(windows=windows))
-    return planned.select("conversation.conv_id", F.inline(F.transform("windows", closed)))
+    section = F.col("first").alias("section")
+    return planned.select("conv_id", section, "is_split", F.inline(F.transform("windows", closed)))
 
 
 def _render(spans: DataFrame, budget: Budget) -> DataFrame:
@@ -228,6 +235,8 @@ def _render(spans: DataFrame, budget: Budget) -> DataFrame:
     written = F.transform("parts", lambda part: F.concat(part.opener, part.text, part.closer))
     return spans.select("*", computed_once(parts=F.transform("turns", spell))).select(
         "conv_id",
+        "section",
+        "is_split",
         "first_turn",
         "n_repeated",
         "n_tokens",

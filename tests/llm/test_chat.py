@@ -65,6 +65,8 @@ def test_long_conversations_are_cut_into_sections_and_lose_nothing(spark):
     for window in windows.collect():
         has_system = window.conv_id % 2
         assert window.n_tokens <= 150
+        assert window.section == window.first_turn // 8 * 8
+        assert window.is_split == (window.conv_id > 8)
         assert window.text.startswith("<s>[SYS]") == has_system == window.text.count("[SYS]")
         assert window.first_turn == 0 or 1 <= window.n_repeated - has_system <= 2
 
@@ -83,5 +85,12 @@ def test_odd_turns_read_back(spark, section_turns):
     assert not any(control in text for control in CONTROL_STRINGS for text in escaped)
 
 
+def test_windows_can_be_grouped_by_section_without_a_shuffle(spark):
+    turns = frame(spark, conversation(1, 5) + conversation(2, 30), TURNS)
+    windows = format_windows(turns, section_turns=8)
+    grouped = windows.groupBy("conv_id", "section").agg(F.collect_list("text"))
+    assert plan_of(grouped).count("hashpartitioning") == plan_of(windows).count("hashpartitioning")
+
+
 def test_no_turns_give_no_windows(spark):
     assert format_windows(frame(spark, [], TURNS)).count() == 0
