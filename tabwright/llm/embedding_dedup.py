@@ -134,7 +134,10 @@ def count_collisions(queries: np.ndarray, targets: np.ndarray, reach: float) ->
 
 
 def _route(points: DataFrame, closeness: Closeness, block: int) -> DataFrame:
-    """Add ``cells``, the point's cell in each table of its space."""
+    """Add ``cells``, the point's cell in each table of its space.
+
+    The result is not stored: projecting again costs less than a second copy of all vectors.
+    """
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +154,7 @@ def _route(points: DataFrame, closeness: Closeness, block: int) -> DataFrame:
     slim = points.select("space", "node", "copies", "vector")
     sized = lookup_join(slim, points.groupBy("space").count(), ["space"])
     schema = slim.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    return materialize(sized.mapInArrow(route, schema))
+    return sized.mapInArrow(route, schema)
 
 
 def _tiles(routed: DataFrame, block: int) -> DataFrame:
