@@ -37,27 +37,27 @@ def event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each user's first and last engagement, and flag who bounced and who churned."""
-    return users.lifecycle(_profiles(spark, data_dir))
+    return _lifecycles(spark, data_dir)
 
 
 def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each user's country, operating system and language from their latest engagement."""
-    return users.demographics(_profiles(spark, data_dir))
+    return users.demographics(users.user_profiles(_events(spark, data_dir)))
 
 
 def churn_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count users by whether they bounced and whether they churned."""
-    return users.breakdown(_profiles(spark, data_dir))
+    return users.breakdown(_lifecycles(spark, data_dir))
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share who churned among the users who did not bounce."""
-    return users.churn_rate(_profiles(spark, data_dir))
+    return users.churn_rate(_lifecycles(spark, data_dir))
 
 
 def first_day_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's game events up to a day after their first engagement."""
-    return users.early_behavior(_events(spark, data_dir), _profiles(spark, data_dir))
+    return users.early_behavior(_events(spark, data_dir), _lifecycles(spark, data_dir))
 
 
 def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +165,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "app_events")
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.user_profiles(_events(spark, data_dir))
+def _lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.user_lifecycles(_events(spark, data_dir))
 
 
 def _model(spark: SparkSession, data_dir: str) -> LinearModel:

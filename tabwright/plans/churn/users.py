@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import flag
@@ -44,6 +44,8 @@ ATTRIBUTES = {
 }
 CALENDAR = ("month", "julianday", "dayofweek")
 
+_FIRST, _LAST = "user_first_engagement", "user_last_engagement"
+
 
 @dataclass(frozen=True)
 class ChurnRules:
@@ -74,30 +76,23 @@ RULES = ChurnRules()
 SERVED_FEATURES = FeatureRoles((*RULES.count_columns, *CALENDAR), tuple(ATTRIBUTES))
 
 
+def user_lifecycles(events: DataFrame, rules: ChurnRules = RULES) -> DataFrame:
+    """The first and last engagement of each engaged user, and the labels that follow from them."""
+    return _labelled(_engagements(events, rules).groupBy(USER).agg(*_whole_span()), rules)
+
+
 def user_profiles(events: DataFrame, rules: ChurnRules = RULES) -> DataFrame:
-    """Lifecycle and latest attributes of each engaged user, in one aggregation.
+    """Lifecycle and latest attributes of each engaged user. Works on a stream as well.
 
-    Works on a stream as well.
+    Spark sorts the rows among which it picks attributes. So a table is first reduced, by hashing,
+    to one row for each combination of attributes that a user has had.
     """
-    time = F.col("event_timestamp")
-    engagements = _attributable(events).where(F.col("event_name") == rules.engagement)
-    users = engagements.groupBy(USER).agg(
-        F.min(time).alias("user_first_engagement"),
-        F.max(time).alias("user_last_engagement"),
-        latest_values(time, {name: F.col(path) for name, path in ATTRIBUTES.items()}).alias("last"),
-    )
-    first = F.col("user_first_engagement")
-    last = F.col("user_last_engagement")
-    return users.select(
-        USER,
-        first,
-        last,
-        *calendar_parts(first),
-        (first + rules.observe_for).alias("ts_24hr_after_first_engagement"),
-        flag(last < first + rules.return_after).alias(LABEL),
-        flag(last <= first + rules.bounce_within).alias("bounced"),
-        *[f"last.{name}" for name in ATTRIBUTES],
-    )
+    spans = _engagements(events, rules)
+    if not events.isStreaming:
+        spans = spans.groupBy(USER, *ATTRIBUTES).agg(*_whole_span())
+    latest = latest_values(F.col(_LAST), {name: F.col(name) for name in ATTRIBUTES})
+    users = spans.groupBy(USER).agg(*_whole_span(), latest.alias("last"))
+    return _labelled(users, rules, *[f"last.{name}" for name in ATTRIBUTES])
 
 
 def lifecycle(profiles: DataFrame) -> DataFrame:
@@ -156,5 +151,30 @@ def training_set(events: DataFrame, rules: ChurnRules = RULES) -> DataFrame:
     return assemble_training_set(stayed, early_behavior(events, stayed, rules), rules)
 
 
+def _engagements(events: DataFrame, rules: ChurnRules) -> DataFrame:
+    """Every engagement with its attributes, as a span of time that starts and ends with it."""
+    engagements = _attributable(events).where(F.col("event_name") == rules.engagement)
+    sources = {**ATTRIBUTES, _FIRST: "event_timestamp", _LAST: "event_timestamp"}
+    return engagements.select(USER, *[F.col(path).alias(name) for name, path in sources.items()])
+
+
+def _whole_span() -> list[Column]:
+    return [F.min(_FIRST).alias(_FIRST), F.max(_LAST).alias(_LAST)]
+
+
+def _labelled(users: DataFrame, rules: ChurnRules, *others: str) -> DataFrame:
+    first, last = F.col(_FIRST), F.col(_LAST)
+    return users.select(
+        USER,
+        first,
+        last,
+        *calendar_parts(first),
+        (first + rules.observe_for).alias("ts_24hr_after_first_engagement"),
+        flag(last < first + rules.return_after).alias(LABEL),
+        flag(last <= first + rules.bounce_within).alias("bounced"),
+        *others,
+    )
+
+
 def _attributable(events: DataFrame) -> DataFrame:
     return events.where(F.col(USER).isNotNull() & F.col("event_timestamp").isNotNull())

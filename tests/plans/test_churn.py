@@ -52,6 +52,13 @@ def test_rules_can_be_changed(spark):
     assert rows_of(users.training_set(events, rules).select("cnt_buy", "churned")) == [(1, 1)]
 
 
+def test_a_user_who_returns_to_a_country_gets_that_one(spark):
+    stays = [(1, "Peru"), (2, "Chad"), (3, "Peru"), (3, None), (3, "Togo")]
+    rows = [("a", time, ENGAGED, (country,), None, "20240101") for time, country in stays]
+    row = users.user_profiles(spark.createDataFrame(rows, APP_EVENTS)).first()
+    assert (row.user_first_engagement, row.user_last_engagement, row.country) == (1, 3, "Peru")
+
+
 def test_lifecycles_read_three_columns_of_engagements_only(spark, tiny_dir):
     plan = plan_of(queries.user_lifecycle(spark, tiny_dir))
     assert "EqualTo(event_name,user_engagement)" in plan
