@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -144,6 +145,20 @@ def test_the_network_job_splits_exactly_and_ranks_held_out_visits(
     assert spark.read.parquet(f"{tmp_path}/history").where("split = 'validation'").count() == 20
 
 
+@pytest.mark.parametrize(
+    "tables, rows_per_shard, bar", [("data_dir", 128, 0.65), ("large_dir", 1024, 0.78)]
+)
+def test_the_network_ranks_visits_when_averaged_over_many_shards(
+    spark, request, tables, rows_per_shard, bar, tmp_path
+):
+    source = table_path(request.getfixturevalue(tables), "web_sessions")
+    spec = replace(networks.NETWORK, rows_per_shard=rows_per_shard)
+    scores = networks.train_purchase_network(spark, source, str(tmp_path), spec).toPandas()
+    held_out = scores[scores.split != "train"]
+    assert len(scores) - len(held_out) > 12 * spec.rows_per_shard
+    assert area_under_curve(held_out[visits.LABEL], held_out.probability) > bar
+
+
 def test_the_network_learns_from_three_sets_of_files(spark, large_dir, tmp_path):
     rows = materialize(queries.session_features(spark, large_dir))
     columns = [visits.SESSION, *visits.FEATURES.names, visits.LABEL]
