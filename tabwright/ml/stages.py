@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tabwright.runtime import parallel_map
-from tabwright.storage import claim_output, read_document, write_document
+from tabwright.storage import copy_folder, read_document, run_name, write_document
 
 VECTOR = "_vector"
 
@@ -38,41 +38,51 @@ class FeatureVector(FittedStage):
 def save_pipeline(stages: Sequence[Transformer], path: str) -> None:
     """Store encoders and model together, in place of an earlier run's.
 
-    MLlib's stages save themselves, side by side. ``model.json`` lists all stages and holds the
-    state of this library's own. It is void while they are written, so that a run that stops
-    halfway cannot leave a mix of two models.
+    MLlib's stages save themselves, side by side, into a fresh subfolder. ``model.json`` lists all
+    stages and holds the state of this library's own. It is written last, so a run that stops
+    before that leaves the earlier model whole.
     """
-    spark, listing = SparkSession.active(), f"{path}/model.json"
+    spark, version = SparkSession.active(), run_name("stages")
 
     def save(number: int) -> dict[str, Any]:
         stage = stages[number]
         entry = {"module": type(stage).__module__, "class": type(stage).__name__}
         if isinstance(stage, FittedStage):
             return {**entry, "state": stage.state}
-        stage.write().overwrite().save(claim_output(spark, f"{path}/stages/{number}"))
-        return entry
+        stage.save(f"{path}/{version}/{number}")
+        return {**entry, "folder": f"{version}/{number}"}
 
-    write_document(spark, listing, None)
-    write_document(spark, listing, parallel_map(spark, save, range(len(stages))))
+    write_document(spark, f"{path}/model.json", parallel_map(spark, save, range(len(stages))))
+
+
+def publish_pipeline(source: str, target: str) -> None:
+    """Copy a stored model, so that what is released is the very files that were evaluated."""
+    spark, version = SparkSession.active(), run_name("stages")
+    entries = _listed_stages(spark, source)
+
+    def copy(number: int) -> dict[str, Any]:
+        entry = entries[number]
+        if "folder" not in entry:
+            return entry
+        copy_folder(spark, f"{source}/{entry['folder']}", f"{target}/{version}/{number}")
+        return {**entry, "folder": f"{version}/{number}"}
+
+    write_document(spark, f"{target}/model.json", parallel_map(spark, copy, range(len(entries))))
 
 
 def load_pipeline(path: str) -> PipelineModel:
     """A model stored by :func:`save_pipeline`, ready to score tables and streams."""
     spark = SparkSession.active()
-    entries = read_document(spark, f"{path}/model.json")
-    if entries is None:
-        raise FileNotFoundError(f"{path} holds no completely saved model.")
 
-    def load(number: int) -> Transformer:
-        entry = entries[number]
+    def load(entry: dict[str, Any]) -> Transformer:
         if not entry["module"].startswith(_STAGE_PACKAGES):
             raise ValueError(f"{entry['module']} is not a source of model stages.")
         kind = getattr(importlib.import_module(entry["module"]), entry["class"])
         if issubclass(kind, FittedStage):
             return kind(**entry["state"])
-        return kind.load(f"{path}/stages/{number}")
+        return kind.load(f"{path}/{entry['folder']}")
 
-    return PipelineModel(parallel_map(spark, load, range(len(entries))))
+    return PipelineModel(parallel_map(spark, load, _listed_stages(spark, path)))
 
 
 def save_and_reload(stages: Sequence[Transformer], path: str) -> PipelineModel:
@@ -96,3 +106,10 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _listed_stages(spark: SparkSession, path: str) -> list[dict[str, Any]]:
+    entries = read_document(spark, f"{path}/model.json")
+    if entries is None:
+        raise FileNotFoundError(f"{path} holds no completely saved model.")
+    return entries

@@ -69,6 +69,14 @@ def claim_output(spark: SparkSession, path: str) -> str:
     return path
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of small files, such as a model's, to a place that does not exist yet."""
+    if exists(spark, target):
+        raise FileExistsError(f"{target} already exists and is left alone.")
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders of ``folder`` that a Spark write has completed."""
     file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
