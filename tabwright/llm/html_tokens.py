@@ -137,7 +137,7 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
-            names.update(word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", value)))
+            names.update(map(str.lower, _NAME_WORD.findall(_MODIFIER_CLASS.sub("", value))))
         elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value.lower()):
             names.add("hidden")
     return tuple(sorted(names))
