@@ -9,7 +9,7 @@ for furniture, nor a long advert for an article.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import count
 
 import pyarrow as pa
@@ -21,7 +21,8 @@ from tabwright.llm.arrays import small_batches
 from tabwright.llm.html_tokens import UNWANTED_NAMES, tokenize
 from tabwright.llm.texts import whole_text
 from tabwright.llm.wrappers import GROUP, PAGE, SLOT, Term
-from tabwright.operators.joins import lookup_join
+from tabwright.operators.joins import measured_join
+from tabwright.runtime import materialize, shuffle_partitions
 
 # Elements, and words in class, id and role attributes, that mark a page's furniture.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -36,7 +37,10 @@ PROSE_TAGS = {SLOT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split(
 LISTING_TAGS = {"dl", "figure", "ol", "table", "ul"}
 
 _OPEN_HOSTS = 1000
-_MERGES_BETWEEN_BOUNDS = 1000
+_OPEN_TERMS = 200_000
+_MERGES_BETWEEN_COUNTS = 1000
+# A larger wrapper is sent ahead of its pages rather than with each of them.
+_ATTACHED_BYTES = 2**15
 _MERGE_FAN_IN = 64
 _DOMINANT_SHARE = 2 / 3
 _TEMPLATE_VARIETY = 0.25
@@ -48,22 +52,24 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A ``wrapper`` for every ``host``, aligned from all its pages (url, html).
 
     Each task aligns the pages that it reads, and two rounds of merges combine the results. Only
-    wrappers are shuffled, so a host with a third of the pages is spread like any other.
+    wrappers are shuffled, so a host with a third of the pages is spread like any other. A wrapper
+    grows with the host's templates and keeps the totals of every slot that recurs.
     """
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _rows(batches, "html")
         return _combine((host, wrappers.page_wrapper(tokenize(html))) for host, html in found)
 
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterable[pa.RecordBatch], final: bool) -> Iterator[pa.RecordBatch]:
         found = _rows(batches, "wrapper")
-        return _combine((host, wrappers.load_wrapper(text)) for host, text in found)
+        return _combine(((host, wrappers.load_wrapper(text)) for host, text in found), final)
 
     hosted = _hosted(pages).where(F.col("host") != "")
     parts = hosted.mapInArrow(learn, "host string, wrapper string")
     for keys in (["host", F.spark_partition_id() % _MERGE_FAN_IN], ["host"]):
         dealt = parts.select("*", F.struct(*keys).alias("key")).repartition("key").drop("key")
-        parts = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(merge, parts.schema)
+        merged = partial(merge, final=len(keys) == 1)
+        parts = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(merged, parts.schema)
     return parts
 
 
@@ -84,8 +90,28 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
             texts = [main_text(html, wrapper and load(wrapper)) for html, wrapper in rows]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
-    wrapped = lookup_join(_hosted(pages, "page_id", "url"), host_wrappers, ["host"], "left")
-    return wrapped.mapInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
+    def extract_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "html"):
+            texts = []
+            for html, ahead in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist()):
+                if ahead:
+                    wrapper = wrappers.load_wrapper(ahead)
+                else:
+                    texts.append(main_text(html, wrapper))
+            found = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+            yield found.append_column("text", pa.array(texts, pa.string()))
+
+    schema = pages.select("page_id", "url").schema.add("text", "string")
+    hosted, stored = _hosted(pages, "page_id", "url"), materialize(host_wrappers)
+    is_large = F.octet_length("wrapper") > _ATTACHED_BYTES
+    large = stored.where(is_large)
+    if large.isEmpty():
+        return measured_join(hosted, stored, ["host"], "left").mapInArrow(extract, schema)
+    marks = {"is_large": is_large, "wrapper": F.when(~is_large, F.col("wrapper"))}
+    marked = measured_join(hosted, stored.withColumns(marks), ["host"], "left")
+    attached = marked.where("is_large IS NOT TRUE").mapInArrow(extract, schema)
+    runs = _behind_wrappers(marked.where("is_large").select(hosted.columns), large)
+    return attached.unionByName(runs.mapInArrow(extract_runs, schema))
 
 
 def main_text(html: str, wrapper: Term | None = None) -> str:
@@ -108,27 +134,41 @@ def _hosted(pages: DataFrame, *others: str) -> DataFrame:
     return pages.select(host.alias("host"), whole_text("html").alias("html"), *others)
 
 
+def _behind_wrappers(hosted: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    """Each host's pages dealt out to runs, every run led by a row with the host's ``wrapper``."""
+    run = F.pmod(F.xxhash64("page_id", "url"), F.lit(shuffle_partitions(hosted.sparkSession)))
+    dealt = hosted.withColumn("run", run)
+    leads = dealt.select("host", "run").distinct().join(host_wrappers.hint("merge"), "host")
+    rows = dealt.unionByName(leads, allowMissingColumns=True).repartition("host", "run")
+    return rows.sortWithinPartitions("host", "run", F.isnull("wrapper"))
+
+
 def _rows(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[tuple[str, str]]:
     for batch in small_batches(batches, name):
         yield from zip(batch["host"].to_pylist(), batch[name].to_pylist())
 
 
-def _combine(found: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
-    """Align wrappers by host in bounded memory. Rows sorted by host give one row for each."""
+def _combine(found: Iterable[tuple[str, Term]], final: bool = False) -> Iterator[pa.RecordBatch]:
+    """Align wrappers by host, and hand them on whenever they take up too much memory.
+
+    The ``final`` merge does so only between hosts, so rows sorted by host give one row for each.
+    """
     known: dict[str, Term] = {}
+    terms = 0
 
     def flushed() -> pa.RecordBatch:
-        dumped = [wrappers.dump_wrapper(wrapper) for wrapper in known.values()]
+        kept = map(wrappers.without_one_offs, known.values()) if final else known.values()
+        dumped = [wrappers.dump_wrapper(wrapper) for wrapper in kept]
         return pa.record_batch({"host": list(known), "wrapper": dumped})
 
     for step, (host, wrapper) in zip(count(1), found):
-        if host not in known and len(known) == _OPEN_HOSTS:
+        is_new = host not in known
+        if is_new and len(known) == _OPEN_HOSTS or terms > _OPEN_TERMS and (is_new or not final):
             yield flushed()
-            known.clear()
+            known, terms = {}, 0
         known[host] = wrappers.generalise(known[host], wrapper) if host in known else wrapper
-        if step % _MERGES_BETWEEN_BOUNDS == 0:
-            for grown in known.values():
-                wrappers.bound(grown)
+        if step % _MERGES_BETWEEN_COUNTS == 0:
+            terms = sum(1 for grown in known.values() for _ in grown.walk())
     if known:
         yield flushed()
 
@@ -140,6 +180,11 @@ def _adopt_totals(term: Term, known: Term) -> None:
         term.count, term.chars, term.linked = known.count, known.chars, known.linked
         term.hashes = known.hashes
         return
+    if wrappers.is_unordered(known.children):
+        for part in wrappers.ungrouped(term.children):
+            if partner := wrappers.member(known.children[0], part.key):
+                _adopt_totals(part, partner)
+        return
     for ours, theirs in wrappers.align(term.children, known.children):
         if ours and theirs:
             _adopt_totals(ours, theirs)

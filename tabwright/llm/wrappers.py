@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -18,7 +19,6 @@ from difflib import SequenceMatcher
 from tabwright.llm.html_tokens import CLOSE, Open, Text
 
 SLOT, GROUP, PAGE = "#text", "#group", "#page"
-MAX_TERMS = 500
 
 _LONGEST_GROUP = 4
 _LONGEST_SEQUENCE = 40
@@ -102,6 +102,9 @@ def generalise(wrapper: Term, other: Term) -> Term:
         wrapper.hashes = sorted({*wrapper.hashes, *other.hashes})[:_KEPT_HASHES]
         wrapper.blocks += other.blocks
         return wrapper
+    if is_unordered(wrapper.children) or is_unordered(other.children):
+        wrapper.children = [_any_order(wrapper.children + other.children)]
+        return wrapper
     terms = []
     for ours, theirs in align(wrapper.children, other.children):
         terms.append(generalise(ours, theirs) if ours and theirs else ours or theirs)
@@ -131,13 +134,13 @@ def align(
 
 
 def dump_wrapper(wrapper: Term) -> str:
-    """JSON for the wrapper, after :func:`bound` has been applied."""
+    """JSON for the wrapper, with the totals of every slot."""
 
     def fields(term: Term) -> list:
         totals = term.count, term.chars, term.linked, term.hashes
         return [*term.key, term.optional, term.repeated, *totals, term.children]
 
-    return json.dumps(bound(wrapper), default=fields, separators=(",", ":"))
+    return json.dumps(wrapper, default=fields, separators=(",", ":"))
 
 
 def load_wrapper(text: str) -> Term:
@@ -147,23 +150,33 @@ def load_wrapper(text: str) -> Term:
     return term(*json.loads(text))
 
 
-def bound(wrapper: Term) -> Term:
-    """Forget the least used slots of a wrapper with over ``MAX_TERMS`` terms.
+def without_one_offs(wrapper: Term) -> Term:
+    """Drop the terms of unordered groups that were seen once, such as boxes named after a page.
 
-    No text is lost by this: where a wrapper has no term, a page is judged by its own evidence.
+    Their page shows the same totals by itself. That is only known once all pages are merged.
     """
 
-    def survives(term: Term, uses: int) -> bool:
-        term.children = [child for child in term.children if survives(child, uses)]
-        return term.count > uses or bool(term.children)
+    def recurs(term: Term) -> bool:
+        return any(inner.count > 1 or inner.repeated for inner in term.walk())
 
-    uses = 1
-    while sum(1 for _ in wrapper.walk()) > MAX_TERMS:
-        survives(wrapper, uses)
-        uses *= 2
+    for term in wrapper.walk():
+        if term.tag != GROUP and is_unordered(term.children):
+            (group,) = term.children
+            group.children = list(filter(recurs, group.children))
     return wrapper
 
 
+def is_unordered(terms: Sequence[Term]) -> bool:
+    """Whether a sequence is just one group of distinct terms that may come in any order."""
+    return len(terms) == 1 and terms[0].tag == GROUP and not terms[0].shape
+
+
+def member(group: Term, key: tuple) -> Term | None:
+    """The term with this key in an unordered group, which keeps its terms sorted by key."""
+    at = bisect_left(group.children, key, key=lambda term: term.key)
+    return next((term for term in group.children[at : at + 1] if term.key == key), None)
+
+
 def ungrouped(terms: Iterable[Term]) -> Iterator[Term]:
     for term in terms:
         yield from ungrouped(term.children) if term.tag == GROUP else [term]
@@ -217,10 +230,16 @@ def _as_groups(terms: Sequence[Term], model: Sequence[Term]) -> list[Term]:
     return bracketed
 
 
-def _any_order(terms: Iterable[Term]) -> Term:
-    """``(a? b? c?)+``, which matches a sequence that has no short pattern without any union."""
-    distinct: dict[tuple, Term] = {}
-    for term in ungrouped(terms):
+def _any_order(terms: Sequence[Term]) -> Term:
+    """``(a? b? c?)+``, which matches a sequence that has no short pattern without any union.
+
+    If the first term is such a group it is extended, so that its size does not slow a merge.
+    """
+    group, *others = terms if is_unordered(terms[:1]) else [Term(GROUP, repeated=True), *terms]
+    for term in ungrouped(others):
         term.optional = True
-        distinct[term.key] = generalise(distinct[term.key], term) if term.key in distinct else term
-    return Term(GROUP, repeated=True, children=[distinct[key] for key in sorted(distinct)])
+        if known := member(group, term.key):
+            generalise(known, term)
+        else:
+            insort(group.children, term, key=lambda term: term.key)
+    return group

@@ -35,6 +35,15 @@ def unmarked_page(number):
     return page, "\n".join(blocks)
 
 
+def wide_page(number, template, boxes):
+    """A made-up page with a short article beside many fixed boxes and unmarked small print."""
+    names = (str(n).translate(str.maketrans("0123456789", "bcfghjklmn")) for n in range(boxes))
+    fixed = "".join(f"<div class={template}{name}>See {name}</div>" for name in names)
+    story = prose(f"story {number}", 12)
+    small_print = f"<div class={template}-z>{prose(template, 150)}</div>"
+    return f"{fixed}<div class={template}-y><p>{story}</div>{small_print}", story
+
+
 def test_mismatches_become_optional_and_repeated_terms():
     first = "<h1>A</h1><dl><dt>a<dd>1</dl><p>x"
     second = "<h1>B</h1><div class=x1>new</div><dl><dt>b<dd>2<dt>c<dd>3</dl><p>y<p>z"
@@ -46,8 +55,8 @@ def test_mismatches_become_optional_and_repeated_terms():
 def test_a_wrapper_stays_small_however_its_pages_differ():
     names = [prose(n, 1).translate(str.maketrans("0123456789", "bcfghjklmn")) for n in range(900)]
     pages = [f"<article><p>{name}</p><div class={name}>also</div></article>" for name in names]
-    wrapper = wrapper_of(*pages)
-    assert len(list(wrapper.walk())) <= wrappers.MAX_TERMS
+    wrapper = wrappers.without_one_offs(wrapper_of(*pages))
+    assert len(list(wrapper.walk())) <= 500
     assert main_text(pages[0], wrapper) == f"{names[0]}\nalso"
 
 
@@ -164,6 +173,25 @@ def test_the_other_pages_of_a_host_reveal_its_template(spark):
     assert found == Counter(wanted + [(*row[:2], row[3]) for row in odd])
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_large_and_rare_templates_keep_their_small_print_out(spark, partitions):
+    kinds = [("one", "x", 300)] * 30 + [("small", "x", 3)] * 30
+    kinds += [("many", "x", 200)] * 90 + [("many", "q", 200)] * 40 + [("many", "v", 400)] * 30
+    made = [wide_page(n, *kind[1:]) for n, kind in enumerate(kinds)] + [("<p>alone", "alone")]
+    urls = [f"//{host}.example/{n}" for n, (host, *_) in enumerate(kinds)] + [None]
+    rows = [(n, urls[n], page) for n, (page, _) in enumerate(made)]
+    pages = frame(spark, rows, PAGES, ["run", "is_large"], partitions)
+    found = extract_main_text(pages, infer_wrappers(pages)).collect()
+    assert sorted(row.page_id for row in found) == list(range(len(made)))
+    assert sum(row.text != made[row.page_id][1] for row in found) == 0
+
+
+def test_a_slot_seen_once_in_each_of_two_tasks_is_kept():
+    parts = [wrapper_of(wide_page(n, "x", 300)[0]) for n in range(2)]
+    merged = wrappers.without_one_offs(wrappers.generalise(*parts))
+    assert [term.count for term in merged.walk() if term.tag == wrappers.SLOT] == [2] * 302
+
+
 def test_no_pages_give_no_rows(spark):
     pages = frame(spark, [], PAGES)
     assert extract_main_text(pages, infer_wrappers(pages)).count() == 0
