@@ -119,12 +119,12 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     page = wrappers.page_wrapper(tokenize(html), keep_blocks=True)
     if wrapper:
         _adopt_totals(page, wrapper)
-    _remove_furniture(page, _weight(page))
+    _remove_furniture(page)
     article = _find_article(page)
     if not article.children:
         return ""
     _remove_trailing_records(article)
-    body = max(_slots(article), key=_weight)
+    body = max(_slots(article), key=_slot_weight)
     blocks = sorted(block for slot in _content_slots(article, body) for block in slot.blocks)
     return "\n".join(text for _, text in _outside_headline(page, article) + blocks)
 
@@ -173,36 +173,63 @@ def _combine(found: Iterable[tuple[str, Term]], final: bool = False) -> Iterator
         yield flushed()
 
 
-def _adopt_totals(term: Term, known: Term) -> None:
+def _adopt_totals(page: Term, wrapper: Term) -> None:
     """Give the slots of a page what the matching slots of its host's wrapper have seen."""
-    term.repeated |= known.repeated
-    if term.tag == SLOT:
-        term.count, term.chars, term.linked = known.count, known.chars, known.linked
-        term.hashes = known.hashes
-        return
+    pending = [(page, wrapper)]
+    while pending:
+        term, known = pending.pop()
+        term.repeated |= known.repeated
+        if term.tag == SLOT:
+            term.count, term.chars, term.linked = known.count, known.chars, known.linked
+            term.hashes = known.hashes
+        else:
+            pending += _matching_parts(term, known)
+
+
+def _matching_parts(term: Term, known: Term) -> Iterator[tuple[Term, Term]]:
     if wrappers.is_unordered(known.children):
         for part in wrappers.ungrouped(term.children):
             if partner := wrappers.member(known.children[0], part.key):
-                _adopt_totals(part, partner)
+                yield part, partner
         return
     for ours, theirs in wrappers.align(term.children, known.children):
         if ours and theirs:
-            _adopt_totals(ours, theirs)
+            yield ours, theirs
         elif ours:
             elsewhere = {other.key: other for other in wrappers.ungrouped(known.children)}
             for part in wrappers.ungrouped([ours]):
                 if part.key in elsewhere:
-                    _adopt_totals(part, elsewhere[part.key])
+                    yield part, elsewhere[part.key]
 
 
-def _weight(term: Term) -> float:
-    """How much varied, unlinked text the slots below ``term`` hold on a page like this one.
+def _weights(root: Term) -> dict[Term, float]:
+    """How much varied, unlinked text the slots below each term hold on a page like this one.
 
     A list of records, such as comments, counts for little.
     """
-    if term.tag == SLOT:
-        return (term.chars - term.linked) / term.count * term.variety * len(term.blocks)
-    return sum(map(_weight, term.children)) * (_RECORD_DISCOUNT if _is_record(term) else 1)
+    weights: dict[Term, float] = {}
+    for term in reversed(list(root.walk())):
+        if term.tag == SLOT:
+            weights[term] = _slot_weight(term)
+        else:
+            share = _RECORD_DISCOUNT if _is_record(term) else 1
+            weights[term] = sum(map(weights.get, term.children)) * share
+    return weights
+
+
+def _slot_weight(slot: Term) -> float:
+    return (slot.chars - slot.linked) / slot.count * slot.variety * len(slot.blocks)
+
+
+def _first_within(root: Term, *tags: str) -> dict[Term, Term]:
+    """For each term that is or holds an element with one of the ``tags``, the first such one."""
+    firsts: dict[Term, Term] = {}
+    for term in reversed(list(root.walk())):
+        if term.tag in tags:
+            firsts[term] = term
+        elif found := [firsts[child] for child in term.children if child in firsts]:
+            firsts[term] = found[0]
+    return firsts
 
 
 def _is_record(term: Term) -> bool:
@@ -226,31 +253,37 @@ def _start(term: Term) -> int:
     return min(number for slot in _slots(term) for number, _ in slot.blocks)
 
 
-def _remove_furniture(term: Term, page_weight: float, in_article: bool = False) -> None:
+def _remove_furniture(page: Term) -> None:
     """Drop marked elements, but for an article's headline and a box around the article itself."""
-    kept = []
-    for child in term.children:
-        if child.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(child.names):
-            heads = [inner for inner in child.walk() if inner.tag in ("h1", "main")]
-            if not (heads and 2 * _weight(child) > page_weight):
-                kept += heads[:1] if in_article and "header" in (child.tag, *child.names) else []
-                continue
-        _remove_furniture(child, page_weight, in_article or child.tag == "article")
-        kept += [child] if child.children or child.blocks else []
-    term.children = kept
+    weights, heads = _weights(page), _first_within(page, "h1", "main")
+    reached = [(page, False)]
+    for term, in_article in reached:
+        kept = []
+        for child in term.children:
+            if child.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(child.names):
+                if not (child in heads and 2 * weights[child] > weights[page]):
+                    if child in heads and in_article and "header" in (child.tag, *child.names):
+                        kept.append(heads[child])
+                    continue
+            kept.append(child)
+            reached.append((child, in_article or child.tag == "article"))
+        term.children = kept
+    for term, _ in reversed(reached):
+        term.children = [child for child in term.children if child.children or child.blocks]
 
 
 def _find_article(page: Term) -> Term:
     """Descend into the box that holds most of the weight, until there is prose beside it."""
+    weight = _weights(page).get
     for tag in ("main", "article"):
-        declared = max((term for term in page.walk() if term.tag == tag), key=_weight, default=None)
-        if declared and _weight(declared) >= (1 - _DOMINANT_SHARE) * _weight(page):
+        declared = max((term for term in page.walk() if term.tag == tag), key=weight, default=None)
+        if declared and weight(declared) >= (1 - _DOMINANT_SHARE) * weight(page):
             page = declared
     while page.tag != "article" and (parts := list(wrappers.ungrouped(page.children))):
-        heaviest = max(parts, key=_weight)
+        heaviest = max(parts, key=weight)
         prose = [part for part in parts if part.tag in PROSE_TAGS]
         varied = any(slot.variety > 0.5 for part in prose for slot in _slots(part))
-        if varied or heaviest in prose or _weight(heaviest) < _DOMINANT_SHARE * _weight(page):
+        if varied or heaviest in prose or weight(heaviest) < _DOMINANT_SHARE * weight(page):
             break
         # Repeated boxes of bare text are paragraphs in all but name.
         if heaviest.repeated and page.tag != PAGE and all(c.tag == SLOT for c in heaviest.children):
@@ -261,19 +294,16 @@ def _find_article(page: Term) -> Term:
 
 def _remove_trailing_records(article: Term) -> None:
     """Drop the boxed records, such as unmarked comments, that follow all of the article's prose."""
-    records, running_text = set(), []
-
-    def sort_out(term: Term) -> None:
-        for child in term.children:
+    records, running_text, pending = set(), [], [article]
+    while pending:
+        for child in pending.pop().children:
             if child.tag != "li" and _is_record(child):
                 records.add(child)
             elif child.tag == "p":
                 running_text.extend(filter(_is_varied_text, _slots(child)))
             else:
-                sort_out(child)
-
-    sort_out(article)
-    if records and sum(map(_weight, running_text)) > sum(map(_weight, records)):
+                pending.append(child)
+    if records and sum(map(_slot_weight, running_text)) > sum(map(_weights(article).get, records)):
         end = max(number for slot in running_text for number, _ in slot.blocks)
         trailing = {record for record in records if _start(record) > end}
         for term in article.walk():
@@ -290,23 +320,25 @@ def _outside_headline(page: Term, article: Term) -> list[tuple[int, str]]:
     return [(number, text) for number, text in blocks if number < start][-1:]
 
 
-def _content_slots(
-    term: Term, body: Term, running_text: bool = False, listed: bool = False
-) -> Iterator[Term]:
+def _content_slots(article: Term, body: Term) -> Iterator[Term]:
     """The slots of the article, without link lists and the fixed wording of the template."""
-    if term.tag == SLOT:
-        mostly_links = 2 * term.linked > term.chars
-        fixed = not listed and term.variety < _TEMPLATE_VARIETY * body.variety
-        if running_text or not (mostly_links or fixed):
-            yield term
-    elif term.tag != GROUP:
-        running_text = term.tag == "h1" or term.tag in PROSE_TAGS and not term.names
-        listed = listed or term.tag in LISTING_TAGS and (term.tag != "table" or _holds_data(term))
-    for child in term.children:
-        yield from _content_slots(child, body, running_text, listed)
-
-
-def _holds_data(table: Term) -> bool:
-    """Whether a table has header cells or no paragraphs, unlike one that lays out a page."""
-    tags = {term.tag for term in table.walk()}
-    return "th" in tags or tags.isdisjoint({"h1", "p"})
+    layouts, pending = _layout_tables(article), [(article, False, False)]
+    while pending:
+        term, running_text, listed = pending.pop()
+        if term.tag == SLOT:
+            mostly_links = 2 * term.linked > term.chars
+            fixed = not listed and term.variety < _TEMPLATE_VARIETY * body.variety
+            if running_text or not (mostly_links or fixed):
+                yield term
+        elif term.tag != GROUP:
+            running_text = term.tag == "h1" or term.tag in PROSE_TAGS and not term.names
+            listed = listed or term.tag in LISTING_TAGS and term not in layouts
+        pending += [(child, running_text, listed) for child in term.children]
+
+
+def _layout_tables(article: Term) -> set[Term]:
+    """The tables that lay out a page rather than hold data: with paragraphs but no header cells."""
+    tables = {term for term in article.walk() if term.tag == "table"}
+    if not tables:
+        return tables
+    return (tables & _first_within(article, "h1", "p").keys()) - _first_within(article, "th").keys()

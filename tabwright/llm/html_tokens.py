@@ -7,8 +7,6 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-MAX_DEPTH = 60
-
 # Words in class, id and role attributes that take even inline text out of a sentence.
 UNWANTED_NAMES = set("ad ads advert adverts advertisement advertising hidden sponsored".split())
 
@@ -70,15 +68,14 @@ def tokenize(page: str) -> Iterator[Open | Text | None]:
     """Yield ``Open``, ``Text`` and ``CLOSE`` for any input, closing what the page leaves open.
 
     Inline markup is dissolved into its block, a line break ends a block, and what browsers do not
-    show as text is skipped, as are inline adverts. Elements deeper than ``MAX_DEPTH`` still
-    separate their texts, but count as part of their ancestor.
+    show as text is skipped, as are inline adverts. Elements may be nested to any depth.
     """
     stack: list[str] = []
     pieces: list[str] = []
     linked, in_link = 0, False
 
     def close_down_to(depth: int) -> Iterator[None]:
-        yield from [CLOSE] * (min(len(stack), MAX_DEPTH) - depth)
+        yield from [CLOSE] * (len(stack) - depth)
         del stack[depth:]
 
     for text, closing, tag, attributes in _without_unwanted_inlines(_scan(page)):
@@ -99,8 +96,7 @@ def tokenize(page: str) -> Iterator[Open | Text | None]:
             while stack and (stack[-1] == "p" or stack[-1] in _ENDED_BY_SIBLING.get(tag, ())):
                 yield from close_down_to(len(stack) - 1)
             stack.append(tag)
-            if len(stack) <= MAX_DEPTH:
-                yield Open(tag, _names(tag, attributes) if attributes else ())
+            yield Open(tag, _names(tag, attributes) if attributes else ())
     yield from close_down_to(0)
 
 

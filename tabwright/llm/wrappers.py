@@ -5,6 +5,8 @@ of terms, and may be optional or repeated; there are no alternatives. One page g
 wrapper. Aligning two wrappers generalises both: texts that differ share a slot, and tags that
 differ become repeated groups if they recur and optional otherwise. Since alignment also adds up
 what the slots have seen, the pages of a host can be combined in any grouping.
+
+Unclosed tags nest deeper than Python can recurse, so elements are visited from lists of work.
 """
 
 from __future__ import annotations
@@ -59,9 +61,10 @@ class Term:
         return min(1.0, distinct / self.count)
 
     def walk(self) -> Iterator[Term]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (term := pending.pop())
+            pending += reversed(term.children)
 
     def __str__(self) -> str:
         inside = " ".join(map(str, self.children))
@@ -93,23 +96,7 @@ def page_wrapper(tokens: Iterable[Open | Text | None], keep_blocks: bool = False
 
 def generalise(wrapper: Term, other: Term) -> Term:
     """Widen ``wrapper`` so that it also matches all that ``other`` does, which is used up."""
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    if wrapper.tag == SLOT:
-        wrapper.count += other.count
-        wrapper.chars += other.chars
-        wrapper.linked += other.linked
-        wrapper.hashes = sorted({*wrapper.hashes, *other.hashes})[:_KEPT_HASHES]
-        wrapper.blocks += other.blocks
-        return wrapper
-    if is_unordered(wrapper.children) or is_unordered(other.children):
-        wrapper.children = [_any_order(wrapper.children + other.children)]
-        return wrapper
-    terms = []
-    for ours, theirs in align(wrapper.children, other.children):
-        terms.append(generalise(ours, theirs) if ours and theirs else ours or theirs)
-        terms[-1].optional |= not (ours and theirs)
-    wrapper.children = terms if len(terms) <= _LONGEST_SEQUENCE else [_any_order(terms)]
+    _merge_all([(wrapper, other)])
     return wrapper
 
 
@@ -134,20 +121,21 @@ def align(
 
 
 def dump_wrapper(wrapper: Term) -> str:
-    """JSON for the wrapper, with the totals of every slot."""
+    """JSON for the wrapper: a flat list of all terms, with their totals and numbers of children."""
 
     def fields(term: Term) -> list:
         totals = term.count, term.chars, term.linked, term.hashes
-        return [*term.key, term.optional, term.repeated, *totals, term.children]
+        return [*term.key, term.optional, term.repeated, *totals, len(term.children)]
 
-    return json.dumps(wrapper, default=fields, separators=(",", ":"))
+    return json.dumps(list(map(fields, wrapper.walk())), separators=(",", ":"))
 
 
 def load_wrapper(text: str) -> Term:
-    def term(tag: str, names: list[str], *rest) -> Term:
-        return Term(tag, tuple(names), *rest[:-1], [term(*child) for child in rest[-1]])
-
-    return term(*json.loads(text))
+    built: list[Term] = []
+    for tag, names, *rest, children in reversed(json.loads(text)):
+        inside = [built.pop() for _ in range(children)]
+        built.append(Term(tag, tuple(names), *rest, inside))
+    return built[0]
 
 
 def without_one_offs(wrapper: Term) -> Term:
@@ -196,6 +184,38 @@ def _group(terms: Sequence[Term]) -> Term:
     return Term(GROUP, shape=" ".join(term.tag for term in terms), children=list(terms))
 
 
+def _merge_all(pairs: list[tuple[Term, Term]]) -> None:
+    """Merge each pair in turn, and so level by level the pairs that this appends."""
+    for wrapper, other in pairs:
+        _merge(wrapper, other, pairs)
+
+
+def _merge(wrapper: Term, other: Term, later: list[tuple[Term, Term]]) -> None:
+    """Merge one level of two terms, groups included, and leave their matching parts for later."""
+    wrapper.optional |= other.optional
+    wrapper.repeated |= other.repeated
+    if wrapper.tag == SLOT:
+        wrapper.count += other.count
+        wrapper.chars += other.chars
+        wrapper.linked += other.linked
+        wrapper.hashes = sorted({*wrapper.hashes, *other.hashes})[:_KEPT_HASHES]
+        wrapper.blocks += other.blocks
+        return
+    if is_unordered(wrapper.children) or is_unordered(other.children):
+        wrapper.children = [_any_order(wrapper.children + other.children, later)]
+        return
+    terms = []
+    for ours, theirs in align(wrapper.children, other.children):
+        terms.append(ours or theirs)
+        if not (ours and theirs):
+            terms[-1].optional = True
+        elif ours.tag == GROUP:
+            _merge(ours, theirs, later)
+        else:
+            later.append((ours, theirs))
+    wrapper.children = terms if len(terms) <= _LONGEST_SEQUENCE else [_any_order(terms, later)]
+
+
 def _fold_repeats(terms: list[Term]) -> list[Term]:
     """Turn ``a a`` into ``a+``, ``a b a b`` into ``(a b)+``, and so on for longer runs."""
     for length in range(1, _LONGEST_GROUP + 1):
@@ -216,7 +236,11 @@ def _fold_repeats(terms: list[Term]) -> list[Term]:
             folded.append(_group(body) if length > 1 else body[0])
             folded[-1].repeated, start = True, end
         terms = folded
-    return terms if len(terms) <= _LONGEST_SEQUENCE else [_any_order(terms)]
+    if len(terms) > _LONGEST_SEQUENCE:
+        alike: list[tuple[Term, Term]] = []
+        terms = [_any_order(terms, alike)]
+        _merge_all(alike)
+    return terms
 
 
 def _as_groups(terms: Sequence[Term], model: Sequence[Term]) -> list[Term]:
@@ -230,7 +254,7 @@ def _as_groups(terms: Sequence[Term], model: Sequence[Term]) -> list[Term]:
     return bracketed
 
 
-def _any_order(terms: Sequence[Term]) -> Term:
+def _any_order(terms: Sequence[Term], later: list[tuple[Term, Term]]) -> Term:
     """``(a? b? c?)+``, which matches a sequence that has no short pattern without any union.
 
     If the first term is such a group it is extended, so that its size does not slow a merge.
@@ -239,7 +263,7 @@ def _any_order(terms: Sequence[Term]) -> Term:
     for term in ungrouped(others):
         term.optional = True
         if known := member(group, term.key):
-            generalise(known, term)
+            later.append((known, term))
         else:
             insort(group.children, term, key=lambda term: term.key)
     return group

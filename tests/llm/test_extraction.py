@@ -80,6 +80,21 @@ def test_a_page_on_its_own(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("depth", [60, 3000])
+@pytest.mark.parametrize("box", ["<div>", "<div class=wrap>", "<table><tr><td>"])
+def test_a_deep_page_loses_its_menu_and_footer(box, depth):
+    page = box * depth + "<nav>menu</nav><div class=ad>offer</div>"
+    page += "<article><h1>T</h1><p>yes</article><footer>small print</footer>"
+    assert main_text(page) == main_text(page, wrapper_of(page, page)) == "T\nyes"
+
+
+def test_a_deep_template_is_learned_without_any_marks():
+    made = [unmarked_page(number) for number in range(60)]
+    pages = ["<div>" * 1200 + page for page, _ in made]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(page, wrapper) for page in pages] == [text for _, text in made]
+
+
 # Made-up templates. Each pair is a page and its article; the fields differ from page to page.
 TEMPLATES = {
     "table": (
