@@ -44,10 +44,23 @@ class Budget:
 
 
 def estimate_tokens(text: Column) -> Column:
-    """One token for every four UTF-8 bytes, the usual rule of thumb for byte-level BPE."""
+    """One token for every four UTF-8 bytes, the usual rule of thumb for byte-level BPE.
+
+    It only suits common English. Where windows must fit, count with :func:`cautious_tokens`.
+    """
     return F.ceil(F.octet_length(text) / 4)
 
 
+def cautious_tokens(text: Column) -> Column:
+    """Half a token for each ASCII character, and a whole one for every other UTF-8 byte.
+
+    This errs high for byte-level BPE even on rare words, which take about 2.5 bytes a token. It is
+    not a bound: runs of digits or symbols can take a token for each byte.
+    """
+    other_bytes = F.octet_length(F.regexp_replace(text, r"\p{ASCII}+", ""))
+    return F.ceil((F.octet_length(text) + other_bytes) / 2)
+
+
 def format_windows(
     turns: DataFrame,
     budget: Budget = Budget(),
@@ -74,7 +87,7 @@ def format_windows(
     if not 0 <= budget.history_turns < section_turns:
         raise ValueError("A section must have more turns than the repeated history.")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    markers = F.when(role.isin(*MARKERS), 2).otherwise(3 + estimate_tokens(role))
+    markers = F.when(role.isin(*MARKERS), 2).otherwise(3 + cautious_tokens(role))
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("order"),

@@ -1,12 +1,20 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.llm.chat import CONTROL_STRINGS, Budget, escape, format_windows, parse_windows
+from tabwright.llm.chat import (
+    CONTROL_STRINGS,
+    Budget,
+    cautious_tokens,
+    escape,
+    format_windows,
+    parse_windows,
+)
 from tests.helpers import plan_of
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import frame, plain_encoder, prose, table_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -85,6 +93,17 @@ def test_odd_turns_read_back(spark, section_turns):
     assert not any(control in text for control in CONTROL_STRINGS for text in escaped)
 
 
+@pytest.mark.parametrize("tokenizer", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_windows_of_the_sample_conversations_fit_in_real_tokens(spark, data_dir, tokenizer):
+    rows = table_rows(data_dir, "conversations", "conv_id", "turn", "role", "text")
+    encode, controls = plain_encoder(tokenizer), "|".join(map(re.escape, CONTROL_STRINGS))
+    for window in format_windows(frame(spark, rows, TURNS), count_tokens=cautious_tokens).collect():
+        texts = re.split(controls, window.text)
+        tokens = sum(len(encode(text)) for text in texts) + len(texts) - 1
+        assert tokens <= window.n_tokens
+        assert tokens <= Budget().tokens or window.over_budget
+
+
 def test_windows_can_be_grouped_by_section_without_a_shuffle(spark):
     turns = frame(spark, conversation(1, 5) + conversation(2, 30), TURNS)
     windows = format_windows(turns, section_turns=8)
