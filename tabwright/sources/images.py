@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.joins import salted_join
-from tabwright.runtime import small_frame
+from tabwright.runtime import materialize, small_frame
+from tabwright.sources.thumbnails import STRIPS, stack_thumbnails
 from tabwright.storage import qualified, run_folder
 
 OK = "ok"
@@ -18,6 +19,8 @@ MISSING_FILE = "missing_file"
 # Joined rows carry whole files, so an often listed address is split up early.
 LINES_PER_SLICE = 5_000
 
+_LOCATION = "_metadata.file_path AS location"
+
 
 def read_image_folder(spark: SparkSession, folder: str, uri_prefix: str) -> DataFrame:
     """All files below ``folder``; ``uri`` is the prefix and the path within it."""
@@ -43,10 +46,7 @@ def describe_folder(
     ``describe`` reduces a decoded image where it lies. The last ``trailer`` bytes of every file
     are not part of its content.
     """
-    location = F.col("_metadata.file_path").alias("location")
-    content = F.expr(f"substring(content, 1, length(content) - {trailer:d})")
-    digests = _scan(spark, "binaryFile", folder).select(location, content_digest(content))
-    decoded = _scan(spark, "image", folder).select(location, "image").where("image.height > 0")
+    digests, decoded = _digests(spark, folder, trailer), _decoded(spark, folder)
     described = decoded.select("location", describe(F.col("image")).alias("features"))
     return digests.join(described, "location").drop("location").dropDuplicates(["digest"])
 
@@ -54,14 +54,16 @@ def describe_folder(
 def describe_bytes(files: DataFrame, describe: Callable[[Column], Column]) -> DataFrame:
     """:func:`describe_folder` for a column ``file_bytes``.
 
-    Spark decodes only files, so each distinct content is first written to the shared folder as a
-    file of one line. Image formats ignore the line feed that follows their end.
+    Spark decodes only files, so the distinct contents are first written to the shared folder.
+    A file costs far more than a thumbnail's pixels, so small PNG images share theirs.
     """
-    folder = run_folder(files.sparkSession, "images")
+    spark = files.sparkSession
     contents = files.select("file_bytes").where(F.length("file_bytes") > 0).distinct()
-    as_lines = contents.select(F.col("file_bytes").cast("string"))
-    as_lines.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
-    return describe_folder(files.sparkSession, folder, describe, trailer=1)
+    digested = contents.withColumn("digest", content_digest("file_bytes"))
+    stacked = materialize(digested.mapInArrow(stack_thumbnails, STRIPS))
+    singles, strips = stacked.where("parts IS NULL"), stacked.where("parts IS NOT NULL")
+    thumbnails = _cut_apart(strips).select("digest", describe(F.col("image")).alias("features"))
+    return describe_folder(spark, _write_files(singles), describe, trailer=1).union(thumbnails)
 
 
 def parse_manifest(lines: DataFrame) -> DataFrame:
@@ -90,6 +92,36 @@ def base64_text(data: Column) -> Column:
     return F.replace(F.base64(data), F.lit("\r\n"))
 
 
+def _write_files(contents: DataFrame) -> str:
+    """Write each content as a file of one line. Images ignore the line feed after their end."""
+    folder = run_folder(contents.sparkSession, "images")
+    as_lines = contents.select(F.col("file_bytes").cast("string"))
+    as_lines.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
+    return folder
+
+
+def _cut_apart(strips: DataFrame) -> DataFrame:
+    """The ``digest`` and the decoded ``image`` of every part of the strips."""
+    spark, folder = strips.sparkSession, _write_files(strips)
+    locations = _digests(spark, folder, trailer=1).dropDuplicates(["digest"])
+    listed = strips.select(content_digest("file_bytes"), "parts").join(locations, "digest")
+    # The size of the files says little about that of their pixels, so these are never broadcast.
+    joined = _decoded(spark, folder).join(listed.hint("shuffle_hash"), "location")
+    line = F.col("image.width") * F.col("image.nChannels")
+    data = F.substring("image.data", F.col("top") * line + 1, F.col("height") * line)
+    image = F.col("image").withField("height", F.col("height")).withField("data", data)
+    return joined.select("image", F.inline("parts")).select("digest", image.alias("image"))
+
+
+def _digests(spark: SparkSession, folder: str, trailer: int) -> DataFrame:
+    content = F.expr(f"substring(content, 1, length(content) - {trailer:d})")
+    return _scan(spark, "binaryFile", folder).select(F.expr(_LOCATION), content_digest(content))
+
+
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    return _scan(spark, "image", folder).selectExpr(_LOCATION, "image").where("image.height > 0")
+
+
 def _scan(spark: SparkSession, kind: str, folder: str) -> DataFrame:
     return spark.read.format(kind).option("recursiveFileLookup", True).load(folder)
 

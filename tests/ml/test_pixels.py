@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabwright.ml.pixels import FEATURE_COUNT, colour_features, decoded_colour_features
+from tabwright.sources import images
 from tabwright.sources.images import content_digest, describe_bytes, describe_folder
 
 
@@ -62,6 +63,31 @@ def test_broken_files_have_no_features_and_any_size_has_equally_many(spark):
     assert broken == [None] * 5
 
 
+def test_thumbnails_share_files_and_keep_their_own_colours(spark, tmp_path, monkeypatch):
+    random, kinds = np.random.default_rng(1), {0: 1, 2: 3, 4: 2, 6: 4}
+    files = [
+        encode_png(random.integers(0, 256, (height, width, channels)), kind)
+        for kind, channels in kinds.items()
+        for width in (2, 5)
+        for height in range(1, 7)
+    ]
+    # Made up for the test: top lines under each filter and an unknown one, and a line too many.
+    for lines in [*(bytes([n]) + random.bytes(6) for n in range(6)), bytes(14)]:
+        chunk = b"IDAT" + zlib.compress(lines)
+        framed = struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
+        files.append(files[12][:33] + framed + files[12][-12:])
+    (tmp_path / "apart").mkdir()
+    for number, data in enumerate(files):
+        (tmp_path / "apart" / f"{number}.png").write_bytes(data)
+    wanted = sorted(describe_folder(spark, f"{tmp_path}/apart", colour_features).collect())
+
+    folders = (f"{tmp_path}/staged/{number}" for number in range(9))
+    monkeypatch.setattr(images, "run_folder", lambda *_: next(folders))
+    df = spark.createDataFrame(list(zip(files)), "file_bytes binary").coalesce(1)
+    assert sorted(describe_bytes(df, colour_features).collect()) == wanted
+    assert len(wanted) >= 53 and len(list(tmp_path.glob("staged/*/part-*"))) <= 36
+
+
 def test_a_jpeg_is_read_from_a_folder_and_from_a_table(spark, tmp_path):
     (tmp_path / "blue.png").write_bytes(encode_png(np.full((16, 16, 3), [20, 90, 220]), 2))
     codec, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
